@@ -223,10 +223,15 @@ def advance_finality(store: ChainStore, tip: int | None,
 
 
 def table_difference(left: DataFrame, right: DataFrame) -> int:
-    """Rows in either table but not the other (0 when equal as multisets)."""
+    """Rows in either table but not the other (0 when equal as multisets).
+
+    A signed count per distinct row: one shuffle, NULLs compare equal.
+    """
     cols = [c for c in left.columns if c != BUCKET_COL]
-    a, b = left.select(*cols), right.select(*cols)
-    return a.exceptAll(b).count() + b.exceptAll(a).count()
+    signed = (left.select(*cols, F.lit(1).alias("_side"))
+              .unionByName(right.select(*cols, F.lit(-1).alias("_side"))))
+    diff = signed.groupBy(*cols).agg(F.sum("_side").alias("_n")).filter(F.col("_n") != 0)
+    return int(diff.agg(F.coalesce(F.sum(F.abs("_n")), F.lit(0))).first()[0])
 
 
 def replay_comparison(spark, blocks: DataFrame, transfers: DataFrame, once: Feeds, repeated: Feeds,
