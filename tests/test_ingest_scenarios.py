@@ -125,7 +125,8 @@ def test_flip_back_revives_rows_with_their_ids(spark, tmp_root):
     b_txs = [hx(f"txb{n}-{i}") for n in range(118, 125) for i in range(2)]
     assert t.filter(F.col("tx_hash").isin(b_txs)).count() > 0
     assert t.filter(F.col("tx_hash").isin(b_txs) & F.col("is_canonical")).count() == 0
-    assert t.filter(F.col("block_number").between(118, 120) & ~F.col("is_canonical")).count() == 0
+    revived_a = t.filter(F.col("block_number").between(118, 120) & ~F.col("tx_hash").isin(b_txs))
+    assert revived_a.count() == 6 and revived_a.filter(~F.col("is_canonical")).count() == 0
 
 
 def test_ancestor_search_window(spark):
