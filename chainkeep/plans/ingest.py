@@ -86,15 +86,16 @@ def _scalar(df: DataFrame):
     return None if row is None else row[0]
 
 
-def _check_rows(blocks: DataFrame | None, transfers: DataFrame | None) -> None:
-    """Stop the load when rows about to be written break a per-row table rule."""
-    found = []
-    if blocks is not None:
-        found.append(checks.block_violations(blocks).filter(F.col("rule") != "one_canonical"))
-    if transfers is not None:
-        found.append(checks.transfer_violations(transfers))
-    for v in found:
-        checks.raise_on_violations(v)
+def _check_rows(blocks: DataFrame, transfers: DataFrame) -> None:
+    """Stop the load when rows about to be written break a table rule.
+
+    The one-canonical-block-per-height rule is left to ``constraint_violations``:
+    a crash of an earlier writer may have left such heights behind, and
+    ingestion must still be able to repair the heights after them.
+    """
+    found = (checks.block_violations(blocks).filter(F.col("rule") != "one_canonical")
+             .unionByName(checks.transfer_violations(transfers)))
+    checks.raise_on_violations(found)
 
 
 def ingest_range(store: ChainStore, feeds: Feeds, start: int, end: int | None,
@@ -110,8 +111,8 @@ def ingest_range(store: ChainStore, feeds: Feeds, start: int, end: int | None,
     if start > hi:
         return outcome
     view = node_view(feeds.headers, F.lit(tip))
-    batch = materialize(view.filter(F.col("number").between(start, hi)))
-    first = _scalar(batch.agg(F.min("number")))
+    batch = materialize(view.filter(F.col("number").between(start, hi)), "ingest-batch")
+    first, top = batch.agg(F.min("number"), F.max("number")).first()
     if first is None:
         return outcome
 
@@ -120,28 +121,27 @@ def ingest_range(store: ChainStore, feeds: Feeds, start: int, end: int | None,
     if flagged is not None and flagged == first and recover:
         ancestor = find_common_ancestor(spark, view, store.blocks(first - 1002, first - 1), first)
         depth_found = first - ancestor
-        above_blocks = store.blocks(a=ancestor + 1)
-        above_transfers = store.transfers(a=ancestor + 1)
-        top_block = _scalar(above_blocks.agg(F.max("number")))
-        top_transfer = _scalar(above_transfers.agg(F.max("block_number")))
+        above_b = store.blocks(a=ancestor + 1).agg(F.count("*"), F.max("number")).first()
+        above_t = store.transfers(a=ancestor + 1).agg(F.count("*"), F.max("block_number")).first()
         outcome.recovery = Recovery(
             detected_at_height=first, ancestor=ancestor, depth=depth_found,
             deep=depth_found > DEEP_REORG_DEPTH,
-            orphaned_blocks=above_blocks.count(), orphaned_transfers=above_transfers.count())
-        batch = materialize(view.filter(F.col("number").between(ancestor + 1, hi)))
-        first = _scalar(batch.agg(F.min("number")))
+            orphaned_blocks=above_b[0], orphaned_transfers=above_t[0])
+        batch = batch.filter(F.col("number") > ancestor)
+        if ancestor + 1 < start:
+            batch = materialize(view.filter(F.col("number").between(ancestor + 1, hi)), "ingest-batch")
         stored_after = mutations.orphan_blocks(store.blocks(ancestor, hi), ancestor, now)
+        first, top = batch.agg(F.min("number"), F.max("number")).first()
         flagged = (None if first is None else
                    _scalar(detect_reorg(batch, stored_after).agg(F.min("number"))))
-        outcome.block_buckets = store.buckets_between(ancestor + 1, top_block) if top_block else []
-        outcome.transfer_buckets = (store.buckets_between(ancestor + 1, top_transfer)
-                                    if top_transfer else [])
+        outcome.block_buckets = store.buckets_between(ancestor + 1, above_b[1]) if above_b[1] else []
+        outcome.transfer_buckets = store.buckets_between(ancestor + 1, above_t[1]) if above_t[1] else []
     if first is None:
         last = None
     elif flagged is not None:
         last = flagged - 1
     else:
-        last = _scalar(batch.agg(F.max("number")))
+        last = top
     ingest = batch.filter(F.col("number") <= last) if last is not None and last >= first else None
 
     decoded = None
@@ -149,7 +149,7 @@ def ingest_range(store: ChainStore, feeds: Feeds, start: int, end: int | None,
         outcome.first, outcome.last = first, last
         outcome.blocks_ingested = ingest.count()
         logs = block_logs(ingest, feeds.logs.filter(F.col("block_number").between(first, last)))
-        decoded = materialize(decode_erc20_transfers(logs))
+        decoded = materialize(decode_erc20_transfers(logs), "ingest-decoded")
         keys = decoded.select(F.lower("tx_hash").alias("_tx"), F.col("log_index").alias("_li")).distinct()
         stored_keys = store.transfers().select(F.lower("tx_hash").alias("_tx"),
                                                F.col("log_index").alias("_li"), BUCKET_COL)

@@ -71,11 +71,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/chainkeep-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the reliable checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the shared folder; read it back.
 
-    Used before a table is overwritten from a plan that reads it, and to keep
-    long plans from being recomputed after an executor loss.
+    This cuts the lineage: it is used before a table is overwritten from a plan
+    that reads it, and so that a lost executor does not recompute a long plan.
+    A Parquet stage costs one job (a reliable RDD checkpoint of an unpersisted
+    plan costs two) and later reads of it prune columns and push filters.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
