@@ -92,7 +92,7 @@ def lag_alerts(ticks: DataFrame, safe_depth: int = DEFAULT_SAFE_DEPTH,
     Output ``run_id, seq, tip, checkpoint, lag``.
     """
     h = F.col("tip") - F.lit(safe_depth)
-    t = _with_prior_max(ticks.dropDuplicates(["seq"]), h, initial, seq_chunk)
+    t = _with_prior_max(ticks.dropDuplicates(["run_id", "seq"]), h, initial, seq_chunk)
     lag = F.col("tip") - F.col("checkpoint")
     return (t.filter((F.col("_h") > 0) & (F.col("_h") > F.col("prior_max"))
                      & F.col("checkpoint").isNotNull() & (lag > 2 * safe_depth))
