@@ -116,21 +116,24 @@ def log_format_rules() -> dict[str, Column]:
     }
 
 
-def validate_landed_feeds(headers: DataFrame, logs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+def validate_landed_feeds(headers: DataFrame, logs: DataFrame,
+                          header_key: tuple[str, ...] = ("observed_seq",),
+                          log_key: tuple[str, ...] = ("tx_hash", "log_index", "observed_seq"),
+                          ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Rule counts and a split of the feeds -> (counts, clean_headers, clean_logs, quarantine).
 
-    Counts have one row per table and rule, zeros included.  Rows breaking a
-    format rule go to the quarantine (``table_name, rule, row`` as JSON); the
-    other rows pass on unchanged.
+    Counts have one row per table and rule, zeros included.  ``repeat`` counts
+    every copy after the first; landed rows equal in their key columns
+    (``header_key``, ``log_key``) are copies of one another, so a distinct
+    count of the key, taken in the same single pass as the other rules, gives
+    it without shuffling whole rows.  Rows breaking a format rule go to the
+    quarantine (``table_name, row`` as JSON); the other rows pass on unchanged.
     """
-    h_total = headers.agg(F.count("*")).scalar()
-    h_distinct = headers.dropDuplicates().agg(F.count("*")).scalar()
-    header_counts = _counts(headers, "header_feed", [
-        ("hash_format", header_format_broken()),
-        ("tip_null", F.col("tip").isNull()),
-    ]).unionByName(headers.sparkSession.range(1).select(
-        F.lit("header_feed").alias("table_name"), F.lit("repeat").alias("rule"),
-        (h_total - h_distinct).cast("bigint").alias("rows")))
+    header_rules = [("hash_format", header_format_broken()), ("tip_null", F.col("tip").isNull())]
+    h = headers.agg(*[F.count_if(F.coalesce(c, F.lit(False))).alias(n) for n, c in header_rules],
+                    (F.count("*") - F.count_distinct(*header_key)).alias("repeat"))
+    header_counts = (h.unpivot([], [n for n, _ in header_rules] + ["repeat"], "rule", "rows")
+                     .select(F.lit("header_feed").alias("table_name"), "rule", F.col("rows").cast("bigint")))
 
     fmt = log_format_rules()
     known = headers.select(F.col("number").alias("_n"), F.lower("hash").alias("_h")).distinct()
@@ -138,18 +141,18 @@ def validate_landed_feeds(headers: DataFrame, logs: DataFrame) -> tuple[DataFram
                               "left")
                     .withColumn("_unmatched", F.col("block_hash").isNotNull() & F.col("_n").isNull())
                     .drop("_n", "_h"))
-    l_total = logs.agg(F.count("*")).scalar()
-    l_distinct = logs.dropDuplicates().agg(F.count("*")).scalar()
-    log_counts = _counts(flagged_logs, "log_feed", [
+    log_rules = [
         ("hash_format", fmt["hash_format"]),
         ("block_hash_null", F.col("block_hash").isNull()),
         ("address_case", F.col("address") != F.lower("address")),
         ("topics_format", fmt["topics_format"]),
         ("data_format", fmt["data_format"]),
         ("unmatched", F.col("_unmatched")),
-    ]).unionByName(headers.sparkSession.range(1).select(
-        F.lit("log_feed").alias("table_name"), F.lit("repeat").alias("rule"),
-        (l_total - l_distinct).cast("bigint").alias("rows")))
+    ]
+    lg = flagged_logs.agg(*[F.count_if(F.coalesce(c, F.lit(False))).alias(n) for n, c in log_rules],
+                          (F.count("*") - F.count_distinct(*log_key)).alias("repeat"))
+    log_counts = (lg.unpivot([], [n for n, _ in log_rules] + ["repeat"], "rule", "rows")
+                  .select(F.lit("log_feed").alias("table_name"), "rule", F.col("rows").cast("bigint")))
 
     header_bad = F.coalesce(header_format_broken(), F.lit(True))
     log_bad = F.coalesce(fmt["hash_format"] | fmt["topics_format"] | fmt["data_format"], F.lit(True))

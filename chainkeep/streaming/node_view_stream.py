@@ -21,6 +21,8 @@ from chainkeep.schemas import BUCKET_COL, DEFAULT_BUCKET_SIZE
 from chainkeep.session import materialize
 from chainkeep.sources.store import bucket_of
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 STATE_SCHEMA = T.StructType([
     T.StructField("number", T.LongType()),
     T.StructField("hash", T.StringType()),
@@ -75,7 +77,11 @@ def start_node_view_stream(spark: SparkSession, headers_stream: DataFrame, state
                            checkpoint_location: str, bucket_size: int = DEFAULT_BUCKET_SIZE,
                            available_now: bool = True,
                            processing_time: str | None = None) -> StreamingQuery:
-    """Start the streaming node view; the table at ``state_path`` holds its result."""
+    """Start the streaming node view; the table at ``state_path`` holds its result.
+
+    The per-height state lives in RocksDB, so it can outgrow executor memory.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     writer = (latest_per_height(headers_stream).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_location)
               .foreachBatch(lambda df, _batch_id: merge_updates(spark, df, state_path, bucket_size)))
