@@ -81,12 +81,13 @@ def is_decimal_string(col: Column) -> Column:
 
 
 def sum_decimal_strings(df: DataFrame, group_cols: list[str], value_col: str,
-                        out_col: str = "total_value") -> DataFrame:
+                        out_col: str = "total_value", count_col: str | None = None) -> DataFrame:
     """Exact per-group sum of a base-10 string column, as a base-10 string.
 
-    Returns one row per group with ``out_col``; groups whose values are all
-    NULL get ``'0'``.  Work per row is a few limbs; the shuffle carries
-    pre-aggregated (group, position) partial sums only.
+    Returns one row per group holding a non-NULL value, with ``out_col`` and,
+    when ``count_col`` is given, the number of values summed.  Work per row is
+    a few limbs; the shuffle carries pre-aggregated (group, position) partial
+    sums only.
     """
     v = F.col(value_col)
     n_limbs = F.greatest(F.ceil(F.length(v) / F.lit(_SUM_LIMB_DIGITS)), F.lit(1)).cast("int")
@@ -98,7 +99,8 @@ def sum_decimal_strings(df: DataFrame, group_cols: list[str], value_col: str,
     exploded = (df.filter(v.isNotNull())
                 .select(*group_cols, F.posexplode(limbs).alias("limb_pos", "limb")))
     per_position = (exploded.groupBy(*group_cols, "limb_pos")
-                    .agg(F.sum(F.col("limb").cast(T.DecimalType(38, 0))).alias("limb_sum")))
+                    .agg(F.sum(F.col("limb").cast(T.DecimalType(38, 0))).alias("limb_sum"),
+                         F.count("*").alias("values")))
     dec = T.DecimalType(38, 0)
     base = F.lit(_SUM_LIMB_BASE).cast(dec)
     start = F.struct(F.lit(0).cast(dec).alias("carry"), F.lit("").alias("digits"))
@@ -116,6 +118,8 @@ def sum_decimal_strings(df: DataFrame, group_cols: list[str], value_col: str,
         return F.when(text == "", F.lit("0")).otherwise(text)
 
     totals = (per_position.groupBy(*group_cols)
-              .agg(F.array_sort(F.collect_list(F.struct("limb_pos", "limb_sum"))).alias("limbs"))
-              .select(*group_cols, F.aggregate("limbs", start, step, finish).alias(out_col)))
+              .agg(F.array_sort(F.collect_list(F.struct("limb_pos", "limb_sum"))).alias("limbs"),
+                   F.sum(F.when(F.col("limb_pos") == 0, F.col("values"))).alias("_values"))
+              .select(*group_cols, F.aggregate("limbs", start, step, finish).alias(out_col),
+                      *([F.col("_values").cast("bigint").alias(count_col)] if count_col else [])))
     return totals

@@ -18,11 +18,8 @@ def canonical_value_total(transfers: DataFrame) -> DataFrame:
     canon = (transfers.filter(F.col("is_canonical"))
              .dropDuplicates(["tx_hash", "log_index"])
              .select("token_address", "value"))
-    counts = canon.groupBy("token_address").agg(F.count("*").alias("transfers"))
-    totals = sum_decimal_strings(canon, ["token_address"], "value", "total_value")
-    return (counts.join(totals, "token_address", "left")
-            .select("token_address", F.col("transfers").cast("bigint"),
-                    F.coalesce("total_value", F.lit("0")).alias("total_value")))
+    totals = sum_decimal_strings(canon, ["token_address"], "value", "total_value", count_col="transfers")
+    return totals.select("token_address", "transfers", "total_value")
 
 
 def finalized_transfers(transfers: DataFrame, blocks: DataFrame) -> DataFrame:

@@ -96,13 +96,15 @@ def latest_processed_block(blocks: DataFrame) -> DataFrame:
 def transfers_per_block(blocks: DataFrame, transfers: DataFrame) -> DataFrame:
     """Canonical transfers per canonical block, zero included.
 
-    Both sides are keyed by height: one shuffle by ``block_number`` serves the
+    Both sides are keyed by height: one shuffle by height per side serves the
     deduplication and the count, and the join reuses that partitioning.
     """
-    t = (transfers.filter(F.col("is_canonical")).select("block_number", "tx_hash", "log_index")
-         .repartition("block_number")
-         .dropDuplicates(["block_number", "tx_hash", "log_index"])
-         .groupBy(F.col("block_number").alias("number")).agg(F.count("*").alias("transfers")))
-    b = blocks.filter(F.col("is_canonical")).select("hash", "number").distinct()
+    t = (transfers.filter(F.col("is_canonical"))
+         .select(F.col("block_number").alias("number"), "tx_hash", "log_index")
+         .repartition("number")
+         .dropDuplicates(["number", "tx_hash", "log_index"])
+         .groupBy("number").agg(F.count("*").alias("transfers")))
+    b = (blocks.filter(F.col("is_canonical")).select("hash", "number")
+         .repartition("number").dropDuplicates(["number", "hash"]))
     return (b.join(t, "number", "left")
             .select("hash", "number", F.coalesce("transfers", F.lit(0)).cast("bigint").alias("transfers")))
