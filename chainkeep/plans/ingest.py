@@ -33,8 +33,8 @@ from pyspark.sql import functions as F
 from chainkeep.operators import checks, mutations
 from chainkeep.operators.chain import detect_reorg, find_common_ancestor, resume_range
 from chainkeep.operators.decode import decode_erc20_transfers, project_block_headers
-from chainkeep.schemas import (BUCKET_COL, DEEP_REORG_DEPTH, DEFAULT_INGESTION_DEPTH,
-                               DEFAULT_SAFE_DEPTH)
+from chainkeep.schemas import (ANCESTOR_SEARCH_DEPTH, BUCKET_COL, DEEP_REORG_DEPTH,
+                               DEFAULT_INGESTION_DEPTH, DEFAULT_SAFE_DEPTH)
 from chainkeep.session import materialize
 from chainkeep.sources.feeds import block_logs, chain_tip, node_view
 from chainkeep.sources.store import ChainStore
@@ -42,15 +42,37 @@ from chainkeep.sources.store import ChainStore
 
 @dataclass
 class Feeds:
-    """Landed node data in the header-feed and log-feed shapes."""
+    """Landed node data in the header-feed and log-feed shapes.
+
+    When the feeds are partitioned by height bucket (``height_bucket``
+    column, ``bucket_size`` heights per bucket), height filters also prune
+    partitions.
+    """
 
     headers: DataFrame
     logs: DataFrame
     tip: DataFrame | None = None   # one row ``tip``; by default the headers' last tip
+    bucket_size: int | None = None
 
     def tip_frame(self) -> DataFrame:
         return self.tip if self.tip is not None else chain_tip(self.headers)
 
+    def _from(self, df: DataFrame, col: str, lo: int, hi: int | None = None) -> DataFrame:
+        cond = F.col(col) >= lo
+        if hi is not None:
+            cond = cond & (F.col(col) <= hi)
+        if self.bucket_size and BUCKET_COL in df.columns:
+            cond = cond & (F.col(BUCKET_COL) >= lo // self.bucket_size)
+            if hi is not None:
+                cond = cond & (F.col(BUCKET_COL) <= hi // self.bucket_size)
+        return df.filter(cond)
+
+    def headers_from(self, lo: int) -> DataFrame:
+        return self._from(self.headers, "number", lo)
+
+    def logs_between(self, lo: int, hi: int) -> DataFrame:
+        return self._from(self.logs, "block_number", lo, hi)
+
     def tip_value(self) -> int | None:
         row = self.tip_frame().first()
         return None if row is None else int(row["tip"])
@@ -110,7 +132,8 @@ def ingest_range(store: ChainStore, feeds: Feeds, start: int, end: int | None,
     hi = tip - depth if end is None else min(end, tip - depth)
     if start > hi:
         return outcome
-    view = node_view(feeds.headers, F.lit(tip))
+    # The batch and the ancestor window below it are all the node view needed.
+    view = node_view(feeds.headers_from(start - ANCESTOR_SEARCH_DEPTH - 2), F.lit(tip))
     batch = materialize(view.filter(F.col("number").between(start, hi)), "ingest-batch")
     first, top = batch.agg(F.min("number"), F.max("number")).first()
     if first is None:
@@ -148,7 +171,7 @@ def ingest_range(store: ChainStore, feeds: Feeds, start: int, end: int | None,
     if ingest is not None:
         outcome.first, outcome.last = first, last
         outcome.blocks_ingested = ingest.count()
-        logs = block_logs(ingest, feeds.logs.filter(F.col("block_number").between(first, last)))
+        logs = block_logs(ingest, feeds.logs_between(first, last))
         decoded = materialize(decode_erc20_transfers(logs), "ingest-decoded")
         keys = decoded.select(F.lower("tx_hash").alias("_tx"), F.col("log_index").alias("_li")).distinct()
         stored_keys = store.transfers().select(F.lower("tx_hash").alias("_tx"),

@@ -5,10 +5,14 @@ micro-batch sees whatever landed of both.  ``foreachBatch`` then
 
 1. lands the batch's rows in landing tables partitioned by height bucket and
    micro-batch id (a replayed batch overwrites its own partitions only);
-2. runs ``restart_ingest`` against the landing tables, so blocks held back by
+2. keeps the last observed tip in a one-row state table versioned by
+   micro-batch id (batch ``k`` reads version ``k - 1``), so no batch rescans
+   all landed headers for it;
+3. runs ``restart_ingest`` against the landing tables, so blocks held back by
    the ingestion depth and replacement blocks below the checkpoint stay
-   available to later batches, and a reorg is recovered when it shows up;
-3. advances finality with the tip seen so far.
+   available to later batches, and a reorg is recovered when it shows up; it
+   reads only the height buckets from the ancestor window up;
+4. advances finality with the tip seen so far.
 
 The state of the job lives in the stored tables and the landing tables; no
 watermark or streaming deduplication is used, since either would drop the
@@ -21,6 +25,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from chainkeep.plans import ingest
@@ -37,6 +42,10 @@ def envelope(headers: DataFrame, logs: DataFrame) -> DataFrame:
     return h.unionByName(lg)
 
 
+TIP_STATE = T.StructType([T.StructField("observed_seq", T.LongType()), T.StructField("tip", T.LongType()),
+                          T.StructField("batch_id", T.LongType())])
+
+
 class StreamIngestor:
     """The ``foreachBatch`` body of continuous ingestion."""
 
@@ -46,6 +55,7 @@ class StreamIngestor:
         self.spark = store.spark
         self.headers_path = f"{landing_root.rstrip('/')}/header_feed"
         self.logs_path = f"{landing_root.rstrip('/')}/log_feed"
+        self.tip_path = f"{landing_root.rstrip('/')}/tip_state"
         self.start_block, self.now = start_block, now
         self.depth, self.safe_depth = depth, safe_depth
         self.outcomes: list[ingest.IngestOutcome] = []
@@ -56,19 +66,40 @@ class StreamIngestor:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET_COL, "batch_id").parquet(path))
 
-    def landed(self) -> ingest.Feeds:
-        headers = self.spark.read.schema(HEADER_FEED).parquet(self.headers_path)
-        logs = self.spark.read.schema(LOG_FEED).parquet(self.logs_path)
-        return ingest.Feeds(headers, logs)
+    def _read(self, path: str, schema: T.StructType) -> DataFrame:
+        full = T.StructType(schema.fields + [T.StructField(BUCKET_COL, T.IntegerType()),
+                                             T.StructField("batch_id", T.LongType())])
+        if not self.store._exists(path):
+            return self.spark.createDataFrame([], full)
+        return self.spark.read.schema(full).parquet(path)
+
+    def landed(self, tip: DataFrame | None = None) -> ingest.Feeds:
+        return ingest.Feeds(self._read(self.headers_path, HEADER_FEED), self._read(self.logs_path, LOG_FEED),
+                            tip, self.store.bucket_size)
+
+    def _advance_tip(self, headers: DataFrame, batch_id: int) -> DataFrame:
+        """Version ``batch_id`` of the last-observed-tip state; returns it as a tip frame."""
+        seen = headers.filter(F.col("tip").isNotNull()).select("observed_seq", "tip")
+        if batch_id > 0 and self.store._exists(self.tip_path):
+            prior = (self.spark.read.schema(TIP_STATE).parquet(self.tip_path)
+                     .filter(F.col("batch_id") == batch_id - 1).select("observed_seq", "tip"))
+            seen = seen.unionByName(prior)
+        state = (seen.agg(F.max("observed_seq").alias("observed_seq"),
+                          F.max_by("tip", "observed_seq").alias("tip"))
+                 .filter(F.col("tip").isNotNull()))
+        (state.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(self.tip_path))
+        return (self.spark.read.schema(TIP_STATE).parquet(self.tip_path)
+                .filter(F.col("batch_id") == batch_id).select("tip"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         headers = batch.filter(F.col("kind") == "header").select("header.*")
         logs = batch.filter(F.col("kind") == "log").select("log.*")
         self._land(headers, "number", self.headers_path, batch_id)
         self._land(logs, "block_number", self.logs_path, batch_id)
-        if not self.store._exists(self.headers_path):
-            return
-        feeds = self.landed()
+        tip = self._advance_tip(headers, batch_id)
+        feeds = self.landed(tip)
         outcome = ingest.restart_ingest(self.store, feeds, self.start_block, self.now, self.depth)
         ingest.advance_finality(self.store, outcome.tip, self.safe_depth)
         self.outcomes.append(outcome)
