@@ -7,7 +7,6 @@ and returns a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chainkeep.operators import checks, decode
 from chainkeep.operators.mutations import first_payload_per_key

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainkeep.operators import audits, chain, checks, lookups, mutations
+from chainkeep.operators.decode import decode_erc20_transfers, project_block_headers
 from chainkeep.plans.defaults import (DEFAULT_NOW, LIST_BLOCKS_LIMIT, LIST_BLOCKS_OFFSET,
                                       LIST_TRANSFERS_LIMIT, LIST_TRANSFERS_OFFSET, midpoint_height)
-from chainkeep.schemas import BLOCK_COLUMNS, BUCKET_COL, TRANSFER_COLUMNS
+from chainkeep.schemas import BLOCK_COLUMNS, BUCKET_COL, DEFAULT_SAFE_DEPTH, TRANSFER_COLUMNS
 from chainkeep.session import apply_job_settings, work_dir
 from chainkeep.sources import feeds
 from chainkeep.sources.landed import read_table
@@ -98,7 +99,6 @@ def transfers_per_block(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- next states without a write -----------------------------------------------------------------
 def _node_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    from chainkeep.operators.decode import project_block_headers
     headers = read_table(spark, data_dir, "header_feed")
     return project_block_headers(feeds.node_view(headers))
 
@@ -120,7 +120,6 @@ def upsert_blocks(spark: SparkSession, data_dir: str, a: int | None = None, b: i
 def upsert_transfers(spark: SparkSession, data_dir: str, a: int | None = None,
                      b: int | None = None) -> DataFrame:
     """Next transfers after upserting the decoded logs of node-view blocks in ``[a, b]``."""
-    from chainkeep.operators.decode import decode_erc20_transfers
     headers = read_table(spark, data_dir, "header_feed")
     view = feeds.node_view(headers)
     if a is not None:
@@ -144,7 +143,6 @@ def mark_finalized(spark: SparkSession, data_dir: str, h: int | None = None) ->
 
     ``h`` defaults to the highest canonical stored height minus the safe depth.
     """
-    from chainkeep.schemas import DEFAULT_SAFE_DEPTH
     stored = lookups.distinct_blocks(_blocks(spark, data_dir))
     bound = (lookups.latest_block_number(stored).agg(F.max("number")).scalar() - F.lit(DEFAULT_SAFE_DEPTH)
              if h is None else F.lit(h))
