@@ -29,16 +29,22 @@ def detect_reorg(batch: DataFrame, stored: DataFrame) -> DataFrame:
 
     ``prev`` is the batch block at ``n - 1`` when there is one, else the stored
     canonical rows at ``n - 1``; without either the check is skipped (gaps pass).
-    Output: ``number, parent_hash, prev_from_batch``.
+    Output: ``number, parent_hash, prev_from_batch``.  Only equi-joins on
+    height and fixed-width flags: no per-height lists are built.
     """
     b = batch.select("number", F.lower("parent_hash").alias("parent_hash"))
     prev_batch = batch.select((F.col("number") + 1).alias("number"), F.lower("hash").alias("_bprev"))
-    prev_stored = canonical_hashes_by_height(stored).select(
-        (F.col("number") + 1).alias("number"), F.col("hashes").alias("_sprev"))
-    j = b.join(prev_batch, "number", "left").join(prev_stored, "number", "left")
+    canon = stored.filter(F.col("is_canonical")).select((F.col("number") + 1).alias("number"),
+                                                        F.lower("hash").alias("_shash"))
+    stored_heights = canon.select("number").distinct().withColumn("_sprev", F.lit(True))
+    stored_links = (canon.select("number", F.col("_shash").alias("parent_hash")).distinct()
+                    .withColumn("_slink", F.lit(True)))
+    j = (b.join(prev_batch, "number", "left")
+         .join(stored_heights, "number", "left")
+         .join(stored_links, ["number", "parent_hash"], "left"))
     from_batch = F.col("_bprev").isNotNull()
     flagged = (F.when(from_batch, F.col("parent_hash") != F.col("_bprev"))
-               .when(F.col("_sprev").isNotNull(), ~F.array_contains("_sprev", F.col("parent_hash")))
+               .when(F.col("_sprev").isNotNull(), F.col("_slink").isNull())
                .otherwise(F.lit(False)))
     return (j.filter(F.coalesce(flagged, F.lit(False)))
             .select("number", "parent_hash", from_batch.alias("prev_from_batch")))
@@ -82,11 +88,13 @@ def stored_node_mismatch(blocks: DataFrame, view: DataFrame) -> DataFrame:
 
     Output ``number, node_hash, stored_canonical`` (distinct canonical rows there).
     """
-    s = (blocks.filter(F.col("is_canonical")).dropDuplicates(["id"])
-         .groupBy("number").agg(F.collect_set(F.lower("hash")).alias("hashes"),
-                                F.count("*").alias("stored_canonical")))
     v = view.select("number", F.lower("hash").alias("node_hash"))
-    return (s.join(v, "number").filter(~F.array_contains("hashes", F.col("node_hash")))
+    canon = (blocks.filter(F.col("is_canonical")).dropDuplicates(["id"])
+             .select("number", F.lower("hash").alias("_h")))
+    flagged = canon.join(v, "number").withColumn("_match", (F.col("_h") == F.col("node_hash")).cast("int"))
+    per_height = (flagged.groupBy("number", "node_hash")
+                  .agg(F.count("*").alias("stored_canonical"), F.max("_match").alias("_any")))
+    return (per_height.filter(F.col("_any") == 0)
             .select("number", "node_hash", F.col("stored_canonical").cast("bigint")))
 
 
@@ -94,23 +102,24 @@ def chain_linkage_audit(blocks: DataFrame) -> DataFrame:
     """Broken parent links, gaps and doubled heights among stored canonical blocks.
 
     Output ``number, hash, issue`` with issue ``parent_mismatch``, ``gap_before``
-    or ``two_canonical``; no rows for a linked chain.
+    or ``two_canonical``; no rows for a linked chain.  Equi-joins on height
+    and per-height counts only.
     """
     c = (blocks.filter(F.col("is_canonical")).dropDuplicates(["id"])
          .select("number", F.lower("hash").alias("hash"), F.lower("parent_hash").alias("parent_hash")))
-    per_height = c.groupBy("number").agg(F.collect_set("hash").alias("hashes"),
-                                         F.count("*").alias("rows"))
-    prev = per_height.select((F.col("number") + 1).alias("number"), F.col("hashes").alias("prev_hashes"))
-    same = per_height.select("number", F.col("rows").alias("rows_here"))
+    rows_here = c.groupBy("number").agg(F.count("*").alias("rows_here"))
+    prev_heights = c.select((F.col("number") + 1).alias("number")).distinct().withColumn("_prev", F.lit(True))
+    links = (c.select((F.col("number") + 1).alias("number"), F.col("hash").alias("parent_hash")).distinct()
+             .withColumn("_link", F.lit(True)))
     lowest = c.agg(F.min("number")).scalar()
-    j = c.join(prev, "number", "left").join(same, "number", "left")
+    j = (c.join(rows_here, "number", "left").join(prev_heights, "number", "left")
+         .join(links, ["number", "parent_hash"], "left"))
     issue = F.array_compact(F.array(
-        F.when(F.col("prev_hashes").isNotNull()
-               & ~F.array_contains("prev_hashes", F.col("parent_hash")), F.lit("parent_mismatch")),
-        F.when(F.col("prev_hashes").isNull() & (F.col("number") != lowest), F.lit("gap_before")),
+        F.when(F.col("_prev").isNotNull() & F.col("_link").isNull(), F.lit("parent_mismatch")),
+        F.when(F.col("_prev").isNull() & (F.col("number") != lowest), F.lit("gap_before")),
         F.when(F.col("rows_here") >= 2, F.lit("two_canonical")),
     ))
-    return (j.select("number", "hash", F.explode(issue).alias("issue")).distinct())
+    return j.select("number", "hash", F.explode(issue).alias("issue")).distinct()
 
 
 def stale_height_transfers(transfers: DataFrame, view: DataFrame, logs: DataFrame) -> DataFrame:

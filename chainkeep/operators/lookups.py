@@ -96,15 +96,13 @@ def latest_processed_block(blocks: DataFrame) -> DataFrame:
 def transfers_per_block(blocks: DataFrame, transfers: DataFrame) -> DataFrame:
     """Canonical transfers per canonical block, zero included.
 
-    Both sides are keyed by height: one shuffle by height per side serves the
-    deduplication and the count, and the join reuses that partitioning.
+    Two partial aggregations: copies collapse per (height, key) before the
+    first shuffle, and each map task sends one count per height to the
+    second, so a height holding most transfers never lands whole on one task.
     """
     t = (transfers.filter(F.col("is_canonical"))
-         .select(F.col("block_number").alias("number"), "tx_hash", "log_index")
-         .repartition("number")
-         .dropDuplicates(["number", "tx_hash", "log_index"])
+         .select(F.col("block_number").alias("number"), "tx_hash", "log_index").distinct()
          .groupBy("number").agg(F.count("*").alias("transfers")))
-    b = (blocks.filter(F.col("is_canonical")).select("hash", "number")
-         .repartition("number").dropDuplicates(["number", "hash"]))
+    b = blocks.filter(F.col("is_canonical")).select("hash", "number").distinct()
     return (b.join(t, "number", "left")
             .select("hash", "number", F.coalesce("transfers", F.lit(0)).cast("bigint").alias("transfers")))
