@@ -43,3 +43,25 @@ def checksum_addresses(transfers: DataFrame) -> DataFrame:
     return t.select(*[checksum_address(F.col(c)).alias(c)
                       if c in ("from_address", "to_address", "token_address") else F.col(c)
                       for c in TRANSFER_COLUMNS])
+
+
+def token_daily_volume(transfers: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Per token and UTC day: canonical transfer count and exact total amount.
+
+    A transfer is dated by the canonical block at its stored height (the
+    earliest block time when a crash left two canonical blocks there);
+    transfers whose height has no canonical block are not counted.  The
+    block side has one row per height, and the exact sum pre-aggregates per
+    (token, day) before it shuffles, so a hot token costs one partial row per
+    map task.
+    """
+    days = (blocks.filter(F.col("is_canonical"))
+            .groupBy(F.col("number").alias("block_number"))
+            .agg(F.min("timestamp").alias("_ts"))
+            .select("block_number", F.to_date("_ts").alias("day")))
+    canon = (transfers.filter(F.col("is_canonical"))
+             .dropDuplicates(["tx_hash", "log_index"])
+             .select("block_number", "token_address", "value")
+             .join(days, "block_number"))
+    return (sum_decimal_strings(canon, ["token_address", "day"], "value", "total_value", count_col="transfers")
+            .select("token_address", "day", "transfers", "total_value"))

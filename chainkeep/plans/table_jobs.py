@@ -314,6 +314,11 @@ def canonical_value_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.canonical_value_total(_transfers(spark, data_dir))
 
 
+def token_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact daily transfer count and amount per token over canonical data."""
+    return audits.token_daily_volume(_transfers(spark, data_dir), _blocks(spark, data_dir))
+
+
 def finalized_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.finalized_transfers(_transfers(spark, data_dir), _blocks(spark, data_dir))
 

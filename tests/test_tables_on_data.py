@@ -94,3 +94,22 @@ def test_restart_laws_on_given_tables(spark, folder):
     assert blocks.count() >= before
     again = ingest.restart_ingest(store, feeds, 0, DEFAULT_NOW)
     assert not again.wrote
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_token_daily_volume_equals_python_sums(spark, folder):
+    d = data_folder(folder)
+    blocks = read_table(spark, d, "blocks").collect()
+    day_of = {}
+    for b in blocks:
+        if b.is_canonical:
+            day_of[b.number] = min(day_of.get(b.number, b.timestamp), b.timestamp)
+    seen, want = set(), {}
+    for r in read_table(spark, d, "erc20_transfers").collect():
+        if r.is_canonical and (r.tx_hash, r.log_index) not in seen and r.block_number in day_of:
+            seen.add((r.tx_hash, r.log_index))
+            k = (r.token_address, day_of[r.block_number].date())
+            n, s = want.get(k, (0, 0))
+            want[k] = (n + 1, s + int(r.value))
+    got = {(r.token_address, r.day): (r.transfers, r.total_value) for r in table_jobs.token_daily_volume(spark, d).collect()}
+    assert got == {k: (n, str(s)) for k, (n, s) in want.items()}
