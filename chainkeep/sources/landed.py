@@ -17,5 +17,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_json_lines(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The same table landed as JSON lines instead of Parquet."""
+    """The same table landed as JSON lines instead of Parquet.
+
+    Times are ISO-8601 wall-clock text; land them with all six fractional
+    digits (Spark's JSON writer keeps only three unless told otherwise).
+    """
     return spark.read.schema(TABLE_SCHEMAS[name]).json(path)
