@@ -44,14 +44,49 @@ def _row_rules(df: DataFrame, table: str, key_text: Column, rules: list[tuple[st
             .select(F.lit(table).alias("table_name"), "rule", "key_text", "rows"))
 
 
-def block_violations(blocks: DataFrame) -> DataFrame:
-    key = F.concat(_text("hash"), F.lit(":"), _text("number"))
-    per_row = _row_rules(blocks, "blocks", key, [
+def block_row_rules() -> list[tuple[str, Column]]:
+    """Rules a single block row can break on its own."""
+    return [
         ("not_null", _any_null(BLOCK_NOT_NULL)),
         ("hash_format", F.col("hash").isNotNull() & F.col("parent_hash").isNotNull()
          & ~(_matches(F.col("hash"), LOWER_HASH) & _matches(F.col("parent_hash"), LOWER_HASH))),
         ("status_domain", F.col("status").isNotNull() & ~F.col("status").isin("PENDING", "FINALIZED")),
-    ])
+    ]
+
+
+def transfer_row_rules() -> list[tuple[str, Column]]:
+    """Rules a single transfer row can break on its own."""
+    token = F.col("token_address")
+    return [
+        ("not_null", _any_null(TRANSFER_NOT_NULL)),
+        ("hash_format", F.col("tx_hash").isNotNull() & ~_matches(F.col("tx_hash"), LOWER_HASH)),
+        ("address_format",
+         (F.col("from_address").isNotNull() & ~_matches(F.col("from_address"), LOWER_ADDRESS))
+         | (F.col("to_address").isNotNull() & ~_matches(F.col("to_address"), LOWER_ADDRESS))
+         | (token.isNotNull() & (token != "") & ~_matches(token, LOWER_ADDRESS))),
+        ("value_format", F.col("value").isNotNull() & ~is_decimal_string(F.col("value"))),
+    ]
+
+
+def row_rule_breakers(df: DataFrame, table: str, rules: list[tuple[str, Column]], key: Column) -> DataFrame:
+    """Rows breaking any per-row rule: ``table_name, rule, key_text`` (map-only)."""
+    flags = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]))
+    return (df.select(F.lit(table).alias("table_name"), flags.alias("_rules"), key.alias("key_text"))
+            .filter(F.size("_rules") > 0)
+            .select("table_name", F.col("_rules")[0].alias("rule"), "key_text"))
+
+
+def block_key_text() -> Column:
+    return F.concat(_text("hash"), F.lit(":"), _text("number"))
+
+
+def transfer_key_text() -> Column:
+    return F.concat(_text("tx_hash"), F.lit(":"), _text("log_index"))
+
+
+def block_violations(blocks: DataFrame) -> DataFrame:
+    key = block_key_text()
+    per_row = _row_rules(blocks, "blocks", key, block_row_rules())
     key_unique = (blocks.groupBy("hash", "number").agg(F.count("*").alias("rows"))
                   .filter(F.col("rows") > 1)
                   .select(F.lit("blocks").alias("table_name"), F.lit("key_unique").alias("rule"),
@@ -64,17 +99,8 @@ def block_violations(blocks: DataFrame) -> DataFrame:
 
 
 def transfer_violations(transfers: DataFrame) -> DataFrame:
-    key = F.concat(_text("tx_hash"), F.lit(":"), _text("log_index"))
-    token = F.col("token_address")
-    per_row = _row_rules(transfers, "erc20_transfers", key, [
-        ("not_null", _any_null(TRANSFER_NOT_NULL)),
-        ("hash_format", F.col("tx_hash").isNotNull() & ~_matches(F.col("tx_hash"), LOWER_HASH)),
-        ("address_format",
-         (F.col("from_address").isNotNull() & ~_matches(F.col("from_address"), LOWER_ADDRESS))
-         | (F.col("to_address").isNotNull() & ~_matches(F.col("to_address"), LOWER_ADDRESS))
-         | (token.isNotNull() & (token != "") & ~_matches(token, LOWER_ADDRESS))),
-        ("value_format", F.col("value").isNotNull() & ~is_decimal_string(F.col("value"))),
-    ])
+    key = transfer_key_text()
+    per_row = _row_rules(transfers, "erc20_transfers", key, transfer_row_rules())
     key_unique = (transfers.groupBy("tx_hash", "log_index").agg(F.count("*").alias("rows"))
                   .filter(F.col("rows") > 1)
                   .select(F.lit("erc20_transfers").alias("table_name"), F.lit("key_unique").alias("rule"),

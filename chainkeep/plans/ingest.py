@@ -4,7 +4,8 @@ One call ingests a whole height range in a few set-based passes instead of
 one block at a time:
 
 1. the node view (latest observation per height, capped at the tip) of the
-   confirmed range ``[start, min(end, tip - depth)]`` is materialized;
+   confirmed range ``[start, min(end, tip - depth)]`` and of the bounded
+   ancestor window below it is materialized;
 2. a single join checks every block's parent link against the block one
    height below (in the batch, else stored canonical);
 3. if the first block does not link to the stored chain, the common
@@ -109,14 +110,17 @@ def _scalar(df: DataFrame):
 
 
 def _check_rows(blocks: DataFrame, transfers: DataFrame) -> None:
-    """Stop the load when rows about to be written break a table rule.
+    """Stop the load when rows about to be written break a per-row table rule.
 
-    The one-canonical-block-per-height rule is left to ``constraint_violations``:
-    a crash of an earlier writer may have left such heights behind, and
-    ingestion must still be able to repair the heights after them.
+    One map-only pass.  Keys are unique by construction (upserts join on
+    them), and the one-canonical-block-per-height rule is left to
+    ``constraint_violations``: a crash of an earlier writer may have left such
+    heights behind, and ingestion must still be able to repair the heights
+    after them.
     """
-    found = (checks.block_violations(blocks).filter(F.col("rule") != "one_canonical")
-             .unionByName(checks.transfer_violations(transfers)))
+    found = (checks.row_rule_breakers(blocks, "blocks", checks.block_row_rules(), checks.block_key_text())
+             .unionByName(checks.row_rule_breakers(transfers, "erc20_transfers", checks.transfer_row_rules(),
+                                                   checks.transfer_key_text())))
     checks.raise_on_violations(found)
 
 
@@ -132,9 +136,12 @@ def ingest_range(store: ChainStore, feeds: Feeds, start: int, end: int | None,
     hi = tip - depth if end is None else min(end, tip - depth)
     if start > hi:
         return outcome
-    # The batch and the ancestor window below it are all the node view needed.
-    view = node_view(feeds.headers_from(start - ANCESTOR_SEARCH_DEPTH - 2), F.lit(tip))
-    batch = materialize(view.filter(F.col("number").between(start, hi)), "ingest-batch")
+    # The batch and the ancestor window below it are all the node view needed:
+    # staged once, it serves the batch, both link checks and the ancestor search.
+    window_lo = start - ANCESTOR_SEARCH_DEPTH - 2
+    view = materialize(node_view(feeds.headers_from(window_lo), F.lit(tip))
+                       .filter(F.col("number").between(window_lo, hi)), "ingest-view")
+    batch = view.filter(F.col("number").between(start, hi))
     first, top = batch.agg(F.min("number"), F.max("number")).first()
     if first is None:
         return outcome
@@ -150,9 +157,7 @@ def ingest_range(store: ChainStore, feeds: Feeds, start: int, end: int | None,
             detected_at_height=first, ancestor=ancestor, depth=depth_found,
             deep=depth_found > DEEP_REORG_DEPTH,
             orphaned_blocks=above_b[0], orphaned_transfers=above_t[0])
-        batch = batch.filter(F.col("number") > ancestor)
-        if ancestor + 1 < start:
-            batch = materialize(view.filter(F.col("number").between(ancestor + 1, hi)), "ingest-batch")
+        batch = view.filter(F.col("number").between(ancestor + 1, hi))
         stored_after = mutations.orphan_blocks(store.blocks(ancestor, hi), ancestor, now)
         first, top = batch.agg(F.min("number"), F.max("number")).first()
         flagged = (None if first is None else
@@ -199,8 +204,9 @@ def ingest_range(store: ChainStore, feeds: Feeds, start: int, end: int | None,
     transfers_next = store.prepare_transfers(transfers_next, outcome.transfer_buckets)
     blocks_next = store.prepare_blocks(blocks_next, outcome.block_buckets)
     _check_rows(blocks_next, transfers_next)
-    store.write_transfers(transfers_next, outcome.transfer_buckets, materialized=True)
-    store.write_blocks(blocks_next, outcome.block_buckets, materialized=True)
+    # Upserts, stamps and orphaning never remove rows, so no bucket empties.
+    store.write_transfers(transfers_next, outcome.transfer_buckets, materialized=True, may_empty=False)
+    store.write_blocks(blocks_next, outcome.block_buckets, materialized=True, may_empty=False)
     return outcome
 
 

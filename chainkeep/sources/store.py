@@ -92,7 +92,8 @@ class ChainStore:
 
     # -- writes -------------------------------------------------------------------------
     def _write(self, name: str, path: str, columns: list[str], height_col: str,
-               rows: DataFrame, buckets: Iterable[int] | None, materialized: bool) -> DataFrame:
+               rows: DataFrame, buckets: Iterable[int] | None, materialized: bool,
+               may_empty: bool = True) -> DataFrame:
         touched = None if buckets is None else sorted(set(int(x) for x in buckets))
         if not materialized:
             rows = self.prepare(rows, columns, height_col, touched)
@@ -105,7 +106,7 @@ class ChainStore:
         for key in _BLOOM_KEYS[name]:
             writer = writer.option(f"parquet.bloom.filter.enabled#{key}", "true")
         writer.partitionBy(BUCKET_COL).parquet(path)
-        if touched is not None:
+        if touched is not None and may_empty:
             present = {r[0] for r in rows.select(BUCKET_COL).distinct().collect()}
             empty = self.spark.createDataFrame([], rows.drop(BUCKET_COL).schema)
             for bucket in touched:
@@ -130,16 +131,20 @@ class ChainStore:
         return self.prepare(rows, TRANSFER_COLUMNS, "block_number", touched)
 
     def write_blocks(self, rows: DataFrame, buckets: Iterable[int] | None = None,
-                     materialized: bool = False) -> DataFrame:
-        """Replace the given buckets of ``blocks`` (all of it when ``buckets`` is None)."""
+                     materialized: bool = False, may_empty: bool = True) -> DataFrame:
+        """Replace the given buckets of ``blocks`` (all of it when ``buckets`` is None).
+
+        ``may_empty=False`` promises that every touched bucket keeps rows (true
+        of upserts and flag changes), which saves the pass that finds emptied ones.
+        """
         return self._write("blocks", self.blocks_path, BLOCK_COLUMNS, "number", rows, buckets,
-                           materialized)
+                           materialized, may_empty)
 
     def write_transfers(self, rows: DataFrame, buckets: Iterable[int] | None = None,
-                        materialized: bool = False) -> DataFrame:
+                        materialized: bool = False, may_empty: bool = True) -> DataFrame:
         """Replace the given buckets of ``erc20_transfers`` (all when ``buckets`` is None)."""
         return self._write("erc20_transfers", self.transfers_path, TRANSFER_COLUMNS,
-                           "block_number", rows, buckets, materialized)
+                           "block_number", rows, buckets, materialized, may_empty)
 
     def write_both(self, blocks: DataFrame, transfers: DataFrame,
                    block_buckets: Iterable[int] | None = None,
