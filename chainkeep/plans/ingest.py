@@ -14,7 +14,7 @@ one block at a time:
    ends the range before it;
 4. the logs of the ingested blocks are decoded and upserted, the blocks are
    upserted and stamped as processed;
-5. both next states are materialized, checked against the table rules and
+5. both next states are staged, checked against the per-row table rules and
    written, transfers first.
 
 Only a handful of scalars (tip, first height, lowest broken link, ancestor,
@@ -31,7 +31,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainkeep.operators import checks, mutations
+from chainkeep.operators import mutations
 from chainkeep.operators.chain import detect_reorg, find_common_ancestor, resume_range
 from chainkeep.operators.decode import decode_erc20_transfers, project_block_headers
 from chainkeep.schemas import (ANCESTOR_SEARCH_DEPTH, BUCKET_COL, DEEP_REORG_DEPTH,
@@ -109,21 +109,6 @@ def _scalar(df: DataFrame):
     return None if row is None else row[0]
 
 
-def _check_rows(blocks: DataFrame, transfers: DataFrame) -> None:
-    """Stop the load when rows about to be written break a per-row table rule.
-
-    One map-only pass.  Keys are unique by construction (upserts join on
-    them), and the one-canonical-block-per-height rule is left to
-    ``constraint_violations``: a crash of an earlier writer may have left such
-    heights behind, and ingestion must still be able to repair the heights
-    after them.
-    """
-    found = (checks.row_rule_breakers(blocks, "blocks", checks.block_row_rules(), checks.block_key_text())
-             .unionByName(checks.row_rule_breakers(transfers, "erc20_transfers", checks.transfer_row_rules(),
-                                                   checks.transfer_key_text())))
-    checks.raise_on_violations(found)
-
-
 def ingest_range(store: ChainStore, feeds: Feeds, start: int, end: int | None,
                  now: dt.datetime, depth: int = DEFAULT_INGESTION_DEPTH,
                  recover: bool = True) -> IngestOutcome:
@@ -178,11 +163,7 @@ def ingest_range(store: ChainStore, feeds: Feeds, start: int, end: int | None,
         outcome.blocks_ingested = ingest.count()
         logs = block_logs(ingest, feeds.logs_between(first, last))
         decoded = materialize(decode_erc20_transfers(logs), "ingest-decoded")
-        keys = decoded.select(F.lower("tx_hash").alias("_tx"), F.col("log_index").alias("_li")).distinct()
-        stored_keys = store.transfers().select(F.lower("tx_hash").alias("_tx"),
-                                               F.col("log_index").alias("_li"), BUCKET_COL)
-        hit = stored_keys.join(keys, ["_tx", "_li"], "left_semi").select(BUCKET_COL).distinct()
-        hit_buckets = [r[0] for r in hit.collect()]
+        hit_buckets = stored_key_buckets(store, decoded)
         outcome.block_buckets = sorted(set(outcome.block_buckets) | set(store.buckets_between(first, last)))
         outcome.transfer_buckets = sorted(set(outcome.transfer_buckets)
                                           | set(store.buckets_between(first, last)) | set(hit_buckets))
@@ -203,13 +184,36 @@ def ingest_range(store: ChainStore, feeds: Feeds, start: int, end: int | None,
         transfers_next = mutations.upsert_transfers(transfers_next, decoded, store.bucket_size)
     transfers_next = store.prepare_transfers(transfers_next, outcome.transfer_buckets)
     blocks_next = store.prepare_blocks(blocks_next, outcome.block_buckets)
-    _check_rows(blocks_next, transfers_next)
     # Upserts, stamps and orphaning never remove rows, so no bucket empties.
     store.write_transfers(transfers_next, outcome.transfer_buckets, materialized=True, may_empty=False)
     store.write_blocks(blocks_next, outcome.block_buckets, materialized=True, may_empty=False)
     return outcome
 
 
+# Up to this many distinct transaction hashes, a key probe is pushed into the
+# Parquet scan as an IN filter (row-group statistics and Bloom filters skip
+# almost everything); larger batches scan the key columns instead.
+PROBE_PUSHDOWN_KEYS = 1000
+
+
+def stored_key_buckets(store: ChainStore, decoded: DataFrame) -> list[int]:
+    """Buckets holding stored transfers under any key of ``decoded``.
+
+    A revived transfer keeps its old height, so a key can be stored in any
+    bucket; the probe therefore covers the whole table.  Stored hashes are
+    lowercase (the store checks every row it writes), so an equality filter
+    on the raw column is exact.
+    """
+    keys = decoded.select(F.lower("tx_hash").alias("_tx"), F.col("log_index").alias("_li")).distinct()
+    stored = store.transfers().select("tx_hash", F.col("log_index").alias("_li"), BUCKET_COL)
+    txs = keys.select("_tx").distinct()
+    if txs.count() <= PROBE_PUSHDOWN_KEYS:
+        stored = stored.filter(F.col("tx_hash").isin([r[0] for r in txs.collect()]))
+    hit = (stored.join(keys, (F.col("tx_hash") == keys._tx) & (stored._li == keys._li), "left_semi")
+           .select(BUCKET_COL).distinct())
+    return [r[0] for r in hit.collect()]
+
+
 def resume_bounds(store: ChainStore, feeds: Feeds, start_block: int,
                   depth: int = DEFAULT_INGESTION_DEPTH) -> tuple[int, int] | None:
     row = resume_range(store.blocks(), feeds.tip_frame(), start_block, depth).first()

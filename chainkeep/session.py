@@ -45,9 +45,14 @@ def build_session(master: str | None = None, app_name: str = "chainkeep",
 
 
 def apply_job_settings(spark: SparkSession) -> None:
-    """Settings the jobs need on any session: UTC wall clock, dynamic overwrite."""
+    """Settings the jobs need on any session: UTC wall clock, dynamic overwrite.
+
+    IN filters of up to 1,000 values reach Parquet as equalities, so key probes
+    can use row-group statistics and Bloom filters.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    spark.conf.set("spark.sql.parquet.pushdown.inFilterThreshold", "1000")
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

@@ -6,8 +6,9 @@ by height within a bucket, with Bloom filters on the lookup keys.  A job
 computes the next state of the buckets it touches and the store replaces
 exactly those buckets:
 
-* the next state is first materialized with a reliable checkpoint, because it
-  is computed from the files about to be replaced;
+* the next state is first staged in the shared checkpoint folder, because it
+  is computed from the files about to be replaced, and checked against the
+  per-row table rules (a violation stops the write);
 * buckets that still hold rows are replaced with a dynamic partition
   overwrite;
 * buckets left without rows are overwritten with an empty result, so that a
@@ -28,6 +29,7 @@ from pyspark.sql import types as T
 
 from chainkeep.schemas import (BLOCK_COLUMNS, BLOCKS, BUCKET_COL, DEFAULT_BUCKET_SIZE,
                                TRANSFER_COLUMNS, TRANSFERS)
+from chainkeep.operators import checks
 from chainkeep.session import materialize
 
 _BLOOM_KEYS = {"blocks": ["hash"], "erc20_transfers": ["tx_hash", "token_address"]}
@@ -116,11 +118,24 @@ class ChainStore:
 
     def prepare(self, rows: DataFrame, columns: list[str], height_col: str,
                 touched: list[int] | None) -> DataFrame:
-        """Project, restrict to the touched buckets and materialize a next state."""
+        """Project, restrict to the touched buckets, materialize and check a next state.
+
+        Every row written passes the per-row table rules (one map-only pass
+        over the staged rows); a violation stops the write.  So stored hashes
+        and addresses are always lowercase, which lets key probes push plain
+        equality filters into the Parquet scan.
+        """
         rows = rows.select(*columns, bucket_of(F.col(height_col), self.bucket_size).alias(BUCKET_COL))
         if touched is not None:
             rows = rows.filter(F.col(BUCKET_COL).isin(touched))
-        return materialize(rows)
+        staged = materialize(rows)
+        if height_col == "number":
+            broken = checks.row_rule_breakers(staged, "blocks", checks.block_row_rules(), checks.block_key_text())
+        else:
+            broken = checks.row_rule_breakers(staged, "erc20_transfers", checks.transfer_row_rules(),
+                                              checks.transfer_key_text())
+        checks.raise_on_violations(broken)
+        return staged
 
     def prepare_blocks(self, rows: DataFrame, buckets: Iterable[int] | None) -> DataFrame:
         touched = None if buckets is None else sorted(set(int(x) for x in buckets))

@@ -46,3 +46,26 @@ def test_replace_only_touched_buckets(spark, tmp_root):
     assert store.blocks().count() == len(before_other)
     round_trip = store.blocks(lo, hi).drop(BUCKET_COL)
     assert round_trip.schema["timestamp"].dataType.typeName() == "timestamp_ntz"
+
+
+def test_pushed_down_key_probe_equals_full_scan(spark, tmp_root, monkeypatch):
+    from chainkeep.operators.decode import decode_erc20_transfers
+    from chainkeep.plans import ingest
+    d = data_folder("sf0.01")
+    store = ChainStore(spark, f"{tmp_root}/s", bucket_size=100).import_tables(
+        read_table(spark, d, "blocks"), read_table(spark, d, "erc20_transfers"))
+    decoded = decode_erc20_transfers(read_table(spark, d, "log_feed")).limit(400)
+    pushed = sorted(ingest.stored_key_buckets(store, decoded))
+    monkeypatch.setattr(ingest, "PROBE_PUSHDOWN_KEYS", 0)
+    assert sorted(ingest.stored_key_buckets(store, decoded)) == pushed and pushed
+
+
+def test_store_refuses_rows_breaking_table_rules(spark, tmp_root):
+    import pytest
+    from chainkeep.operators.checks import ConstraintViolation
+    d = data_folder("sf0.001")
+    store = ChainStore(spark, f"{tmp_root}/s").import_tables(
+        read_table(spark, d, "blocks"), read_table(spark, d, "erc20_transfers"))
+    bad = store.transfers().limit(3).withColumn("tx_hash", F.upper("tx_hash"))
+    with pytest.raises(ConstraintViolation):
+        store.write_transfers(bad, [r[0] for r in bad.select(BUCKET_COL).distinct().collect()])
