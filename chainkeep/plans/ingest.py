@@ -233,21 +233,24 @@ def restart_ingest(store: ChainStore, feeds: Feeds, start_block: int, now: dt.da
     return ingest_range(store, feeds, bounds[0], bounds[1], now, depth)
 
 
-def advance_finality(store: ChainStore, tip: int | None,
-                     safe_depth: int = DEFAULT_SAFE_DEPTH) -> tuple[int | None, list[int]]:
+def advance_finality(store: ChainStore, tip: int | None, safe_depth: int = DEFAULT_SAFE_DEPTH,
+                     candidates: list[int] | None = None) -> tuple[int | None, list[int]]:
     """FINALIZE canonical blocks at or below ``tip - safe_depth``.
 
     Returns ``(h, rewritten buckets)``.  Nothing is written when ``h <= 0`` or
     when no stored row would change, i.e. when ``h`` has not grown past the
-    rows already final.
+    rows already final.  ``candidates`` limits the search to the buckets that
+    can hold non-final rows (a single writer knows them: the buckets above its
+    previous ``h`` and those it just wrote); by default every bucket up to
+    ``h`` is searched.
     """
     if tip is None:
         return None, []
     h = tip - safe_depth
     if h <= 0:
         return h, []
-    todo = (store.blocks(b=h).filter(mutations.finalizable(store.blocks(b=h), h))
-            .select(BUCKET_COL).distinct())
+    stored = store.blocks(b=h, buckets=candidates)
+    todo = stored.filter(mutations.finalizable(stored, h)).select(BUCKET_COL).distinct()
     buckets = sorted(r[0] for r in todo.collect())
     if not buckets:
         return h, []

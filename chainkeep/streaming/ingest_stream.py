@@ -12,7 +12,9 @@ micro-batch sees whatever landed of both.  ``foreachBatch`` then
    the ingestion depth and replacement blocks below the checkpoint stay
    available to later batches, and a reorg is recovered when it shows up; it
    reads only the height buckets from the ancestor window up;
-4. advances finality with the tip seen so far.
+4. advances finality with the tip seen so far, searching only the buckets
+   above the previous finality height and the buckets just written (the
+   stream is the tables' single writer).
 
 The state of the job lives in the stored tables and the landing tables; no
 watermark or streaming deduplication is used, since either would drop the
@@ -59,6 +61,9 @@ class StreamIngestor:
         self.start_block, self.now = start_block, now
         self.depth, self.safe_depth = depth, safe_depth
         self.outcomes: list[ingest.IngestOutcome] = []
+        # Finality height reached by this writer; after a restart the first
+        # micro-batch searches every bucket again.
+        self.final_h: int | None = None
 
     def _land(self, rows: DataFrame, height_col: str, path: str, batch_id: int) -> None:
         (rows.withColumn(BUCKET_COL, bucket_of(F.col(height_col), self.store.bucket_size))
@@ -101,7 +106,13 @@ class StreamIngestor:
         tip = self._advance_tip(headers, batch_id)
         feeds = self.landed(tip)
         outcome = ingest.restart_ingest(self.store, feeds, self.start_block, self.now, self.depth)
-        ingest.advance_finality(self.store, outcome.tip, self.safe_depth)
+        candidates = None
+        if self.final_h is not None and outcome.tip is not None:
+            h = outcome.tip - self.safe_depth
+            candidates = sorted(set(self.store.buckets_between(self.final_h, h)) | set(outcome.block_buckets))
+        h, _ = ingest.advance_finality(self.store, outcome.tip, self.safe_depth, candidates)
+        if h is not None and h > 0:
+            self.final_h = max(h, self.final_h or 0)
         self.outcomes.append(outcome)
 
 
