@@ -78,6 +78,7 @@ def test_eip55_vectors_and_round_trip():
     assert [a.lower() for a in to_checksum_addresses(pd.Series(many))] == many
 
 
+# The error texts below are made up for the test.
 @pytest.mark.parametrize("origin,message,sqlstate,label", [
     ("rpc", "i/o timeout", None, "retryable"),
     ("rpc", "Timeout", None, "fatal"),

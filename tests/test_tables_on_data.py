@@ -54,6 +54,7 @@ def test_decode_amounts_equal_python_ints(spark):
 
 
 def test_update_block_corrections(spark):
+    # Blocks and correction requests made up for the test.
     made_up = "0x" + "ab" * 32
     stored = spark.createDataFrame([
         (1, "0x" + "01" * 32, 10, "0x" + "00" * 32, dt.datetime(2024, 1, 1), None, dt.datetime(2024, 1, 1), True, None, "PENDING"),
