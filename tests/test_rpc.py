@@ -69,3 +69,50 @@ def test_tip_from_block_number_lines_else_headers(spark):
     only_blocks = lines(spark, [("eth_getBlockByNumber", block_body(40, "a", "p"))])
     headers, _ = rpc.parse_block_lines(only_blocks)
     assert rpc.rpc_chain_tip(only_blocks, headers).first().tip == 40
+
+
+def feeds_as_rpc_lines(headers, logs):
+    """The landed feeds rendered as JSON-RPC response lines, observation order kept."""
+    from pyspark.sql import functions as F
+
+    def qty(c):
+        return F.concat(F.lit("0x"), F.lower(F.hex(c)))
+
+    blocks = headers.select(
+        (F.col("observed_seq") * 3).alias("line_id"), F.lit("eth_getBlockByNumber").alias("method"),
+        F.to_json(F.struct(F.lit("2.0").alias("jsonrpc"), F.struct(
+            qty(F.col("number")).alias("number"), F.col("hash"), F.col("parent_hash").alias("parentHash"),
+            qty(F.col("epoch_s")).alias("timestamp")).alias("result"))).alias("body"))
+    tips = headers.filter(F.col("tip").isNotNull()).select(
+        (F.col("observed_seq") * 3 + 2).alias("line_id"), F.lit("eth_blockNumber").alias("method"),
+        F.to_json(F.struct(qty(F.col("tip")).alias("result"))).alias("body"))
+    entries = logs.select("observed_seq", F.struct(
+        qty(F.col("block_number")).alias("blockNumber"), F.col("block_hash").alias("blockHash"),
+        F.col("tx_hash").alias("transactionHash"), qty(F.col("log_index")).alias("logIndex"), "address", "topics",
+        "data", "removed").alias("log"))
+    log_lines = (entries.groupBy("observed_seq").agg(F.collect_list("log").alias("result"))
+                 .select((F.col("observed_seq") * 3 + 1).alias("line_id"), F.lit("eth_getLogs").alias("method"),
+                         F.to_json(F.struct("result")).alias("body")))
+    return (blocks.unionByName(tips).unionByName(log_lines)
+            .select("line_id", F.lit(T0).cast("timestamp_ntz").alias("landed_at"), "method",
+                    F.lit("[]").alias("params"), "body"))
+
+
+def test_ingest_from_rpc_lines_equals_ingest_from_feeds(spark):
+    from chainkeep.plans import ingest
+    from chainkeep.plans.ingest import table_difference
+    from chainkeep.plans.ingest_jobs import landed_feeds
+    from chainkeep.plans.table_jobs import working_store
+    from .conftest import data_folder
+    d = data_folder("sf0.01")
+    feeds = landed_feeds(spark, d)
+    lines = spark.createDataFrame(feeds_as_rpc_lines(feeds.headers, feeds.logs).rdd, RPC_LINES)
+    headers, bad_headers = rpc.parse_block_lines(lines)
+    logs, bad_logs = rpc.parse_log_lines(lines)
+    assert bad_headers.count() == 0 and bad_logs.count() == 0
+    from_rpc = ingest.Feeds(rpc.as_header_feed(headers), rpc.as_log_feed(logs), rpc.rpc_chain_tip(lines, headers))
+    a, b = working_store(spark, d, "from-feeds"), working_store(spark, d, "from-rpc")
+    ingest.restart_ingest(a, feeds, 0, T0)
+    ingest.restart_ingest(b, from_rpc, 0, T0)
+    assert table_difference(a.blocks(), b.blocks()) == 0
+    assert table_difference(a.transfers(), b.transfers()) == 0
