@@ -114,3 +114,37 @@ def test_token_daily_volume_equals_python_sums(spark, folder):
             want[k] = (n + 1, s + int(r.value))
     got = {(r.token_address, r.day): (r.transfers, r.total_value) for r in table_jobs.token_daily_volume(spark, d).collect()}
     assert got == {k: (n, str(s)) for k, (n, s) in want.items()}
+
+
+def sequential_corrections(blocks, requests):
+    """Apply correction requests one at a time in requested_seq order."""
+    import re
+    rows = {b.id: b.asDict() for b in blocks}
+    owner = {}
+    for r in rows.values():
+        owner.setdefault((r["hash"].lower(), r["number"]), set()).add(r["id"])
+    pattern = re.compile(r"0x[0-9a-f]{64}")
+    for q in sorted({r.requested_seq: r for r in requests}.values(), key=lambda r: r.requested_seq):
+        h = q.hash.lower() if q.hash else None
+        p = q.parent_hash.lower() if q.parent_hash else None
+        if q.id not in rows or None in (h, q.number, p, q.timestamp):
+            continue
+        if not (pattern.fullmatch(h) and pattern.fullmatch(p)):
+            continue
+        if owner.get((h, q.number), set()) - {q.id}:
+            continue
+        row = rows[q.id]
+        owner[(row["hash"].lower(), row["number"])].discard(q.id)
+        row.update(hash=h, number=q.number, parent_hash=p, timestamp=q.timestamp)
+        owner.setdefault((h, q.number), set()).add(q.id)
+    return {i: tuple(r.values()) for i, r in rows.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_update_block_equals_sequential_requests(spark, folder):
+    d = data_folder(folder)
+    blocks = read_table(spark, d, "blocks").dropDuplicates(["id"])
+    requests = read_table(spark, d, "block_corrections")
+    nxt, _rejected = mutations.apply_block_corrections(blocks, requests)
+    got = {r.id: tuple(r) for r in nxt.drop("height_bucket").collect()}
+    assert got == sequential_corrections(blocks.collect(), requests.collect())
