@@ -44,3 +44,13 @@ def test_list_blocks_is_a_top_k(spark):
     blocks = spark.read.parquet(f"{data_folder('sf0.01')}/blocks.parquet")
     plan = plan_of(lookups.list_blocks(blocks, 10, 5))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_touched_bucket_reads_prune_partitions(spark, tmp_root):
+    store = ChainStore(spark, f"{tmp_root}/t", bucket_size=100)
+    d = data_folder("sf0.001")
+    store.import_tables(spark.read.parquet(f"{d}/blocks.parquet"), spark.read.parquet(f"{d}/erc20_transfers.parquet"))
+    plan = plan_of(store.transfers(buckets=[210000, 210001]))
+    partition_filters = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert "height_bucket" in partition_filters
+    assert "210000" in partition_filters and "210001" in partition_filters
