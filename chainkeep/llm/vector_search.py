@@ -154,7 +154,7 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = TOP, pivots: in
     def visit(wanted: DataFrame) -> DataFrame:
         """Search each query (n, cell, vec_id, v) in all shards of its cell."""
         spread = wanted.withColumn("shard", F.explode(F.sequence(F.lit(0), (shards[name] - 1).cast("int"))))
-        batch = F.pmod(F.xxhash64("vec_id"), F.lit(batches)).alias("batch")
+        batch = F.pmod(F.xxhash64("vec_id"), F.lit(batches)).cast("int").alias("batch")
         held = data.withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
         keys = ["n", "cell", "shard", "batch"]
         return (spread.select("n", "cell", "shard", batch, "vec_id", "v").groupBy(*keys)
