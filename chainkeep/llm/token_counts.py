@@ -59,8 +59,15 @@ def total(count, m: tuple) -> int:
     return count(m[0]) + (m[1] or 0) + count(m[2])
 
 
-def token_count(path: str):
+def default_file() -> str:
+    """The vocabulary that counts are made with unless another is named."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def token_count(path: str | None = None):
     """A column function: tokens of a text (null: 0), read in one piece."""
+    path = path or default_file()
+
     @F.pandas_udf("bigint")
     def counted(texts: pd.Series) -> pd.Series:
         count = transducer(path).count
@@ -76,7 +83,7 @@ def count_tokens(docs: DataFrame, path: str | None = None, keep: tuple[str, ...]
     TOKENIZER_DIR).  Null and empty texts have no bytes and no tokens; repeated
     rows are counted one by one; an empty table gives an empty result.
     """
-    path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = path or default_file()
 
     @F.pandas_udf(MAP_TYPE)
     def mapped(texts: pd.Series, alone: pd.Series) -> pd.DataFrame:
