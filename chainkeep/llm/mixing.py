@@ -29,12 +29,12 @@ FEATURES = 1 << 14
 PRIOR = 10.0
 ROUNDS = 15
 TOLERANCE = 0.01
-#: A feature counts if its documents differ from what chance gives by so many standard deviations.
+#: A feature marks a domain if its documents there exceed what chance gives by so many standard deviations, if it is
+#: so many times as frequent there as usual, and if its share of the documents is so much larger. This leaves out words
+#: that go with a language, or with one much copied passage.
 DEVIATIONS = 4.0
-#: It must also be so many times as frequent there as usual, or as rare, and stand in so large a share of the documents.
-#: This leaves out words that only one language or one much copied passage has.
 RATIO = 2.0
-SHARE = 0.08
+SHARE = 0.1
 SYMBOLS = "!*&%$#|<>{}[]=~^_"
 #: Rates this near to a whole number count as that number.
 SNAP = 0.05
@@ -51,8 +51,8 @@ def _features(rows: DataFrame, *keep: str) -> DataFrame:
     length = F.greatest(F.length("body"), F.lit(1))
     words = F.array_distinct(F.split(F.translate(F.lower("body"), blank, " " * len(blank)), " "))
     rows = rows.select(*keep, "body", words.alias("words"), (length - F.length(F.translate("body", " ", "")) + 1).alias("tokens"))
-    traits = F.array(F.concat(F.lit(" varied "), F.floor(8 * F.size("words") / F.col("tokens"))),
-                     F.concat(F.lit(" marked "), F.least(F.lit(8), F.floor(40 * (length - F.length(F.translate("body", SYMBOLS, ""))) / length))),
+    traits = F.array(F.concat(F.lit(" varied "), F.floor(2 * F.size("words") / F.col("tokens"))),
+                     F.concat(F.lit(" marked "), F.least(F.lit(1), F.floor(40 * (length - F.length(F.translate("body", SYMBOLS, ""))) / length))),
                      F.concat(F.lit(" loud "), (F.col("body") == F.upper("body")).cast("string")))
     return (rows.select(*keep, "tokens", F.explode(F.concat("words", traits)).alias("w"))
             .select(*keep, "tokens", F.pmod(F.xxhash64("w"), F.lit(FEATURES)).cast("int").alias("feature")))
@@ -70,13 +70,16 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domains: list[str]) -> tuple
     counts = found.groupBy("feature").agg(*[F.count_if(F.col("domain") == d).alias(d) for d in domains])
     sizes = {r["domain"]: r["count"] for r in sample.groupBy("domain").count().collect()}
     share = sum((F.col(d) for d in domains), F.lit(0)) / max(1, sum(sizes.values()))
-    columns = []
+    size = {d: sizes.get(d, 0) for d in domains}
+    own = {d: (F.col(d) + PRIOR * share) / (size[d] + PRIOR) for d in domains}
+    marks = F.lit(False)
     for d in domains:
-        n = sizes.get(d, 0)
-        own, usual = (F.least(F.greatest(p, F.lit(1e-4)), F.lit(1 - 1e-4)) for p in ((F.col(d) + PRIOR * share) / (n + PRIOR), share))
-        told = (F.abs(F.col(d) - n * share) > DEVIATIONS * F.sqrt(n * share + 1)) & (
-            F.abs(F.log(own / usual)) > math.log(RATIO)) & (F.greatest(own, usual) > SHARE)
-        columns += [F.when(told, F.log(own / usual)).otherwise(0.0).alias(d), F.when(told, F.log((1 - own) / (1 - usual))).otherwise(0.0).alias(f"no_{d}")]
+        marks |= ((F.col(d) - size[d] * share > DEVIATIONS * F.sqrt(size[d] * share + 1)) & (own[d] > RATIO * share)
+                  & (own[d] - share > SHARE))
+    inside = lambda p: F.least(F.greatest(p, F.lit(1e-4)), F.lit(1 - 1e-4))
+    columns = [c for d in domains for c in (F.log(inside(own[d]) / inside(share)).alias(d),
+                                            F.log((1 - inside(own[d])) / (1 - inside(share))).alias(f"no_{d}"))]
+    counts = counts.filter(marks)
     weights = counts.select("feature", *columns)
     # What the absence of every feature tells is a constant; each feature that is there takes its part back.
     absent = weights.agg(*[F.sum(f"no_{d}").alias(d) for d in domains]).first()
