@@ -75,7 +75,7 @@ def phrases(data: np.ndarray, ends: np.ndarray, span: int = SPAN) -> tuple[np.nd
         windows = np.flatnonzero(np.cumsum(inside[:-1]))
         if len(windows):
             t = trigger[windows]
-            new = np.flatnonzero(np.r_[True, (t[1:] != t[:-1]) | (windows[1:] != windows[:-1] + 1) | np.isin(windows[1:] + lo, starts)])
+            new = np.flatnonzero(np.r_[True, (t[1:] != t[:-1]) | (windows[1:] != windows[:-1] + 1)])
             found.append((windows[new] + lo, windows[np.r_[new[1:], len(windows)] - 1] + lo, h[t[new]]))
     if not found:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
@@ -131,17 +131,27 @@ def first_homes(texts: list[bytes], docs: np.ndarray, span: int = SPAN) -> list[
     counts = lengths - span + 1
     owner = np.repeat(np.arange(len(texts)), counts)
     at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + begins[owner]
-    words = [sum(data[at + i + j].astype(np.uint64) << np.uint64(56 - 8 * j) for j in range(min(8, span - i)))
-             for i in range(0, span, 8)]
-    order = np.lexsort(words[::-1])  # the suffixes in the order of their first ``span`` bytes
-    new = np.zeros(len(order), bool)
-    new[:1] = True
-    for w in words:
-        new[1:] |= w[order[1:]] != w[order[:-1]]
-    heads = np.flatnonzero(new)
-    lowest = np.minimum.reduceat(docs[owner[order]], heads)
-    home = np.empty(len(order), np.int64)
-    home[order] = np.repeat(lowest, np.diff(np.r_[heads, len(order)]))
+    eight, size = data.astype(np.uint64), 1  # the 8 bytes from each position on, as a number
+    while size < 8:
+        eight = (eight[:-size] << np.uint64(8 * size)) | eight[size:]
+        size *= 2
+    words = [eight[at + i] for i in (*range(0, span - 8, 8), span - 8)]
+    mixed = words[0]
+    for w in words[1:]:
+        mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(_FACTOR) + w
+    # A string whose hash stands alone has its own document as its home; the others are put in order.
+    home = docs[owner]
+    by_hash = np.argsort(mixed)
+    same = mixed[by_hash[1:]] == mixed[by_hash[:-1]]
+    several = by_hash[np.r_[False, same] | np.r_[same, False]]
+    if len(several):
+        order = several[np.lexsort([w[several] for w in words[::-1]])]  # the suffixes by their first ``span`` bytes
+        new = np.zeros(len(order), bool)
+        new[0] = True
+        for w in words:
+            new[1:] |= w[order[1:]] != w[order[:-1]]
+        heads = np.flatnonzero(new)
+        home[order] = np.repeat(np.minimum.reduceat(home[order], heads), np.diff(np.r_[heads, len(order)]))
     return np.split(home, np.cumsum(counts)[:-1])
 
 
@@ -171,7 +181,8 @@ def mark_repeats(docs: DataFrame, span: int = SPAN, doc_id: str = "doc_id", text
         parts = [np.frombuffer(x, np.uint32) for x in sent["low"]]
         values = np.sort(np.concatenate(parts))
         twice = np.unique(values[1:][values[1:] == values[:-1]])
-        bits = [np.packbits(np.isin(p, twice)).tobytes() for p in parts]
+        last = max(0, len(twice) - 1)
+        bits = [np.packbits(twice[np.minimum(np.searchsorted(twice, p), last)] == p if len(twice) else np.zeros(len(p), bool)).tobytes() for p in parts]
         return pd.DataFrame({"block": sent["block"], "bucket": sent["bucket"], "bits": bits})
 
     def entries(rows: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
