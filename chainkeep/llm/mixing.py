@@ -67,7 +67,7 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domains: list[str]) -> tuple
     # SLOTS rows a domain at most, so the sample can be sent to every executor.
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("body")).join(F.broadcast(sample), "doc_id")
     found = _features(texts, "doc_id", "domain").distinct()
-    counts = found.groupBy("feature").agg(*[F.count_if(F.col("domain") == d).alias(d) for d in domains])
+    counts = materialize(found.groupBy("feature").agg(*[F.count_if(F.col("domain") == d).alias(d) for d in domains]), "features")
     sizes = {r["domain"]: r["count"] for r in sample.groupBy("domain").count().collect()}
     share = sum((F.col(d) for d in domains), F.lit(0)) / max(1, sum(sizes.values()))
     size = {d: sizes.get(d, 0) for d in domains}
