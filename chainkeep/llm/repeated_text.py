@@ -28,7 +28,7 @@ SPAN = 50
 GRAM = 20
 #: Bytes of text in a block, and triggers in a bucket, on average.
 BLOCK_BYTES = 2 << 20
-BUCKET_TRIGGERS = 2 << 20
+BUCKET_TRIGGERS = 1 << 19
 SLICE = 1 << 20
 #: Stands for a null id.
 LAST_ID = int(np.iinfo(np.int64).max)
