@@ -126,8 +126,9 @@ def fit_languages(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text:
     # At most SLOTS rows a language, so this side can be sent to every executor.
     rows = (usable.select(F.col(lang).alias("name"), key.alias("key"), F.col(text).alias("body"))
             .join(F.broadcast(chosen), (F.col("name") == F.col("chosen_lang")) & (F.col("key") == F.col("chosen_key")))
-            .select("name", "key", grams("body").alias("grams")).filter("grams is not null")
+            .select("name", "key", grams("body").alias("grams"))
             .groupBy("name", "key").agg(F.min("grams").alias("grams")).orderBy("name", "key").collect())
+    rows = [r for r in rows if r["grams"]]  # a filter in the query would run on all texts, before the join
     return fit_kernel([np.array(r["grams"]) for r in rows], [r["name"] for r in rows])
 
 
