@@ -47,7 +47,7 @@ class _State(dict):
 class TokenTransducer:
     """Counts tokens as the tokenizer file's own library does, special strings included."""
 
-    def __init__(self, path: str, max_transitions: int = 600_000):
+    def __init__(self, path: str, max_transitions: int = 450_000):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         alphabet = _byte_alphabet()
@@ -113,7 +113,7 @@ class TokenTransducer:
     def _reset(self) -> None:
         self.states: dict[tuple, _State] = {}
         self.built = 0
-        self.apart = functools.lru_cache(maxsize=400_000)(lambda a, b: self._first_join(a, b) is None)
+        self.apart = functools.lru_cache(maxsize=200_000)(lambda a, b: self._first_join(a, b) is None)
         self.start = self._state(("start",))
 
     def _state(self, key: tuple) -> _State:
