@@ -34,7 +34,7 @@ _JVM_MAX_HEX_DIGITS = 2 * _HEX_LIMB_DIGITS   # below 2^120 the JVM path is exact
 _SUM_LIMB_DIGITS = 18
 _SUM_LIMB_BASE = 10 ** _SUM_LIMB_DIGITS
 
-DECIMAL_STRING_PATTERN = r"^(0|[1-9][0-9]*)$"
+DECIMAL_STRING_PATTERN = r"^(0|[1-9][0-9]*)\z"
 
 
 @F.pandas_udf(T.StringType())
@@ -69,9 +69,10 @@ def hex_to_decimal(col: Column) -> Column:
 
 
 def hex_quantity_to_long(col: Column) -> Column:
-    """A JSON-RPC ``0x`` quantity as BIGINT (NULL when absent or malformed)."""
-    digits = hex_digits(col)
-    ok = col.rlike(r"^0[xX][0-9a-fA-F]+$") & (F.length(digits) <= 15)
+    """A JSON-RPC ``0x`` quantity as BIGINT (NULL when absent, malformed or above 2^63 - 1)."""
+    digits = F.ltrim(hex_digits(col), F.lit("0"))
+    fits = (F.length(digits) <= 15) | ((F.length(digits) == 16) & (F.left(digits, F.lit(1)) < "8"))
+    ok = col.rlike(r"^0[xX][0-9a-fA-F]+\z") & fits
     return F.when(ok, F.coalesce(F.conv(digits, 16, 10), F.lit("0")).cast("bigint"))
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from chainkeep.functions.amounts import is_decimal_string
 
-LOWER_HASH = r"^0x[0-9a-f]{64}$"
-LOWER_ADDRESS = r"^0x[0-9a-f]{40}$"
-ANY_CASE_HASH = r"^0x[0-9a-fA-F]{64}$"
+LOWER_HASH = r"^0x[0-9a-f]{64}\z"
+LOWER_ADDRESS = r"^0x[0-9a-f]{40}\z"
+ANY_CASE_HASH = r"^0x[0-9a-fA-F]{64}\z"
 HEX_DATA = r"^0x([0-9a-fA-F]{2})*$"
 
 BLOCK_NOT_NULL = ["id", "hash", "number", "parent_hash", "timestamp", "created_at", "is_canonical",
@@ -48,8 +48,8 @@ def block_row_rules() -> list[tuple[str, Column]]:
     """Rules a single block row can break on its own."""
     return [
         ("not_null", _any_null(BLOCK_NOT_NULL)),
-        ("hash_format", F.col("hash").isNotNull() & F.col("parent_hash").isNotNull()
-         & ~(_matches(F.col("hash"), LOWER_HASH) & _matches(F.col("parent_hash"), LOWER_HASH))),
+        ("hash_format", (F.col("hash").isNotNull() & ~_matches(F.col("hash"), LOWER_HASH))
+         | (F.col("parent_hash").isNotNull() & ~_matches(F.col("parent_hash"), LOWER_HASH))),
         ("status_domain", F.col("status").isNotNull() & ~F.col("status").isin("PENDING", "FINALIZED")),
     ]
 

@@ -47,6 +47,12 @@ def reorg_report(reorg_events: DataFrame, deep_depth: int = DEEP_REORG_DEPTH) ->
                             F.max(depth).cast("bigint").alias("max_depth"))
 
 
+def reorg_depth_distribution(reorg_events: DataFrame, deep_depth: int = DEEP_REORG_DEPTH) -> DataFrame:
+    """Reorgs counted per depth, and whether the depth raises the deep-reorg alert."""
+    depth = (F.col("detected_at_height") - F.col("ancestor")).alias("depth")
+    return reorg_events.groupBy(depth).agg(F.count("*").alias("reorgs")).withColumn("deep", F.col("depth") > deep_depth)
+
+
 def processing_time_histogram(block_events: DataFrame) -> DataFrame:
     """Cumulative bucket counts per bound, with sum and count of all durations."""
     d = F.col("duration_s")
@@ -99,6 +105,15 @@ def lag_alerts(ticks: DataFrame, safe_depth: int = DEFAULT_SAFE_DEPTH,
             .select("run_id", "seq", "tip", "checkpoint", lag.cast("bigint").alias("lag")))
 
 
+def ingest_lag_timeline(ticks: DataFrame, safe_depth: int = DEFAULT_SAFE_DEPTH,
+                        seq_chunk: int = DEFAULT_SEQ_CHUNK) -> DataFrame:
+    """Every tick with its lag behind the tip and whether it advanced finality."""
+    t = _with_prior_max(ticks, F.col("tip") - F.lit(safe_depth), None, seq_chunk)
+    advanced = F.coalesce((F.col("_h") > 0) & (F.col("_h") > F.col("prior_max")), F.lit(False))
+    return t.select("run_id", "seq", "tip", "checkpoint", (F.col("tip") - F.col("checkpoint")).alias("lag"),
+                    advanced.alias("advanced"))
+
+
 def finality_heights(ticks: DataFrame, safe_depth: int = DEFAULT_SAFE_DEPTH,
                      initial: DataFrame | None = None) -> DataFrame:
     """``run_id, max_h``: each run's finality height after these ticks."""

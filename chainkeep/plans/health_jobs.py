@@ -37,3 +37,11 @@ def lag_alerts(spark: SparkSession, data_dir: str, safe_depth: int = DEFAULT_SAF
 
 def processing_time_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.processing_time_histogram(_read(spark, data_dir, "block_events"))
+
+
+def reorg_depth_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return health.reorg_depth_distribution(_read(spark, data_dir, "reorg_events"))
+
+
+def ingest_lag_timeline(spark: SparkSession, data_dir: str, safe_depth: int = DEFAULT_SAFE_DEPTH) -> DataFrame:
+    return health.ingest_lag_timeline(_read(spark, data_dir, "finality_ticks"), safe_depth)

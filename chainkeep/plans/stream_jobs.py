@@ -9,14 +9,14 @@ from chainkeep.plans.table_jobs import working_store
 from chainkeep.schemas import BLOCK_COLUMNS, DEFAULT_SAFE_DEPTH
 from chainkeep.session import apply_job_settings, work_dir
 from chainkeep.streaming import ingest_stream, lag_stream, node_view_stream
-from chainkeep.streaming.sources import read_landed_stream
+from chainkeep.streaming.sources import stream_table
 
 
 def stream_node_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed header observations into the node-view table; return the view."""
     apply_job_settings(spark)
     root = work_dir(spark, "stream-node-view")
-    stream = read_landed_stream(spark, data_dir, "header_feed", glob="header_feed.parquet")
+    stream = stream_table(spark, data_dir, "header_feed")
     q = node_view_stream.start_node_view_stream(spark, stream, f"{root}/state", f"{root}/checkpoint")
     q.awaitTermination()
     return node_view_stream.view_from_state(node_view_stream.read_state(spark, f"{root}/state"))
@@ -26,7 +26,7 @@ def stream_lag_alerts(spark: SparkSession, data_dir: str, safe_depth: int = DEFA
     """Stream the landed finalizer ticks; return the alerts emitted."""
     apply_job_settings(spark)
     root = work_dir(spark, "stream-lag")
-    stream = read_landed_stream(spark, data_dir, "finality_ticks", glob="finality_ticks.parquet")
+    stream = stream_table(spark, data_dir, "finality_ticks")
     q = lag_stream.start_lag_alert_stream(spark, stream, f"{root}/alerts", f"{root}/state",
                                           f"{root}/checkpoint", safe_depth)
     q.awaitTermination()
@@ -39,8 +39,8 @@ def stream_ingest(spark: SparkSession, data_dir: str, start_block: int = DEFAULT
     store = working_store(spark, data_dir, "stream-ingest")
     root = work_dir(spark, "stream-ingest-run")
     ingestor = ingest_stream.StreamIngestor(store, f"{root}/landing", start_block, now)
-    headers = read_landed_stream(spark, data_dir, "header_feed", glob="header_feed.parquet")
-    logs = read_landed_stream(spark, data_dir, "log_feed", glob="log_feed.parquet")
+    headers = stream_table(spark, data_dir, "header_feed")
+    logs = stream_table(spark, data_dir, "log_feed")
     q = ingest_stream.start_ingest_stream(headers, logs, ingestor, f"{root}/checkpoint")
     q.awaitTermination()
     return store.blocks().select(*BLOCK_COLUMNS)

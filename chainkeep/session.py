@@ -1,7 +1,7 @@
 """Spark session settings and the shared scratch area.
 
-Lineage is cut with reliable ``DataFrame.checkpoint()`` into the folder the
-cluster names in ``spark.checkpoint.dir``.  Only a local-mode session without
+Lineage is cut by writing Parquet tables into the folder the cluster names in
+``spark.checkpoint.dir``.  Only a local-mode session without
 that setting gets a private temporary folder (tests, a laptop run).
 """
 
@@ -76,6 +76,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/chainkeep-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str, folder: bool = False) -> bool:
+    """Whether a path (or a folder) is there; storage errors are raised, not taken for a no."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(at) and (not folder or files.getFileStatus(at).isDirectory())
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder; read it back.
 

@@ -85,7 +85,8 @@ def parse_log_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     env = _envelope(lines.filter(F.col("method") == "eth_getLogs"))
     parsed = env.select("*", F.from_json(F.col("_env.result"), LOG_RESULT).alias("_logs"))
-    reason = _base_reason(False).when(F.col("_logs").isNull(), "unparsable")
+    is_array = F.ltrim(F.col("_env.result")).startswith("[")
+    reason = _base_reason(False).when(F.col("_logs").isNull() | ~is_array, "unparsable")
     labelled = parsed.withColumn("_reason", reason)
     good = (labelled.filter(F.col("_reason").isNull())
             .select("line_id", F.explode("_logs").alias("l"))
@@ -93,7 +94,7 @@ def parse_log_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
                     hex_quantity_to_long(F.col("l.blockNumber")).alias("block_number"),
                     F.lower("l.blockHash").alias("block_hash"),
                     F.lower("l.transactionHash").alias("tx_hash"),
-                    hex_quantity_to_long(F.col("l.logIndex")).cast("int").alias("log_index"),
+                    hex_quantity_to_long(F.col("l.logIndex")).try_cast("int").alias("log_index"),
                     F.lower("l.address").alias("address"),
                     F.transform("l.topics", lambda t: F.lower(t)).alias("topics"),
                     F.lower("l.data").alias("data"),

@@ -16,18 +16,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chainkeep.operators.health import finality_heights, lag_alerts
 from chainkeep.schemas import DEFAULT_SAFE_DEPTH
-from chainkeep.session import materialize
+from chainkeep.session import materialize, path_exists
 
 STATE_SCHEMA = "run_id string, max_h bigint, batch_id bigint"
 
 
 def _state_version(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame | None:
-    if batch_id == 0:
-        return None
-    try:
-        prior = spark.read.schema(STATE_SCHEMA).parquet(state_path)
-    except Exception:
+    if batch_id == 0 or not path_exists(spark, state_path):
         return None
+    prior = spark.read.schema(STATE_SCHEMA).parquet(state_path)
     return prior.filter(F.col("batch_id") == batch_id - 1).select("run_id", "max_h")
 
 
@@ -47,12 +44,10 @@ def process_ticks(spark: SparkSession, ticks: DataFrame, batch_id: int, alerts_p
 
 
 def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
-    try:
-        df = spark.read.schema("run_id string, seq bigint, tip bigint, checkpoint bigint, lag bigint, "
-                               "batch_id bigint").parquet(alerts_path)
-    except Exception:
-        return spark.createDataFrame([], "run_id string, seq bigint, tip bigint, checkpoint bigint, lag bigint")
-    return df.drop("batch_id")
+    columns = "run_id string, seq bigint, tip bigint, checkpoint bigint, lag bigint"
+    if not path_exists(spark, alerts_path):
+        return spark.createDataFrame([], columns)
+    return spark.read.schema(f"{columns}, batch_id bigint").parquet(alerts_path).drop("batch_id")
 
 
 def start_lag_alert_stream(spark: SparkSession, ticks_stream: DataFrame, alerts_path: str,

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from chainkeep.schemas import BUCKET_COL, DEFAULT_BUCKET_SIZE
-from chainkeep.session import materialize
+from chainkeep.session import materialize, path_exists
 from chainkeep.sources.store import bucket_of
 
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -46,10 +46,9 @@ def latest_per_height(headers: DataFrame) -> DataFrame:
 
 
 def read_state(spark: SparkSession, state_path: str) -> DataFrame:
-    try:
-        return spark.read.schema(STATE_SCHEMA).parquet(state_path)
-    except Exception:
+    if not path_exists(spark, state_path):
         return spark.createDataFrame([], STATE_SCHEMA)
+    return spark.read.schema(STATE_SCHEMA).parquet(state_path)
 
 
 def view_from_state(state: DataFrame) -> DataFrame:

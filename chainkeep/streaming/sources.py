@@ -5,6 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chainkeep.schemas import TABLE_SCHEMAS
+from chainkeep.session import path_exists
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Stream one landed table, be it a single Parquet file or a folder of part files."""
+    path = f"{data_dir}/{name}.parquet"
+    if path_exists(spark, path, folder=True):
+        return read_landed_stream(spark, path, name, glob="*.parquet")
+    return read_landed_stream(spark, data_dir, name, glob=f"{name}.parquet")
 
 
 def read_landed_stream(spark: SparkSession, folder: str, name: str, glob: str | None = None,

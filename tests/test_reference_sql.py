@@ -40,6 +40,8 @@ JOBS = {
     "rpc_errors_by_type": health_jobs.rpc_errors_by_type,
     "ingest_progress": health_jobs.ingest_progress,
     "reorg_report": health_jobs.reorg_report,
+    "reorg_depth_distribution": health_jobs.reorg_depth_distribution,
+    "ingest_lag_timeline": health_jobs.ingest_lag_timeline,
     "lag_alerts": health_jobs.lag_alerts,
     "chain_tip": feed_jobs.chain_tip,
     "node_view": feed_jobs.node_view,
