@@ -37,8 +37,8 @@ from chainkeep.operators.decode import decode_erc20_transfers, project_block_hea
 from chainkeep.schemas import (ANCESTOR_SEARCH_DEPTH, BUCKET_COL, DEEP_REORG_DEPTH,
                                DEFAULT_INGESTION_DEPTH, DEFAULT_SAFE_DEPTH)
 from chainkeep.session import materialize
-from chainkeep.sources.feeds import block_logs, chain_tip, node_view
-from chainkeep.sources.store import ChainStore
+from chainkeep.sources.feeds import block_logs, chain_tip, node_view, scan_logs_range
+from chainkeep.sources.store import ChainStore, bucket_of
 
 
 @dataclass
@@ -214,6 +214,27 @@ def stored_key_buckets(store: ChainStore, decoded: DataFrame) -> list[int]:
     return [r[0] for r in hit.collect()]
 
 
+def add_late_logs(store: ChainStore, logs: DataFrame) -> int:
+    """Store transfers of logs that landed after their block was processed; returns how many.
+
+    Only logs of stored canonical blocks count, matched by height and hash.
+    Repeated deliveries change nothing.
+    """
+    logs = scan_logs_range(logs)
+    heights = logs.select(bucket_of(F.col("block_number"), store.bucket_size).alias("b")).filter("b IS NOT NULL").distinct()
+    landed = [r[0] for r in heights.collect()]
+    if not landed:
+        return 0
+    known = store.blocks(buckets=landed).filter("is_canonical AND processed_at IS NOT NULL").select("number", "hash").distinct()
+    late = materialize(decode_erc20_transfers(block_logs(known, logs)), "late-transfers")
+    found = late.count()
+    if found:
+        buckets = sorted(set(landed) | set(stored_key_buckets(store, late)))
+        merged = mutations.upsert_transfers(store.transfers(buckets=buckets), late, store.bucket_size)
+        store.write_transfers(store.prepare_transfers(merged, buckets), buckets, materialized=True, may_empty=False)
+    return found
+
+
 def resume_bounds(store: ChainStore, feeds: Feeds, start_block: int,
                   depth: int = DEFAULT_INGESTION_DEPTH) -> tuple[int, int] | None:
     row = resume_range(store.blocks(), feeds.tip_frame(), start_block, depth).first()

@@ -104,6 +104,7 @@ class StreamIngestor:
         self._land(headers, "number", self.headers_path, batch_id)
         self._land(logs, "block_number", self.logs_path, batch_id)
         tip = self._advance_tip(headers, batch_id)
+        ingest.add_late_logs(self.store, logs)  # before a reorg in this batch can orphan their blocks
         feeds = self.landed(tip)
         outcome = ingest.restart_ingest(self.store, feeds, self.start_block, self.now, self.depth)
         candidates = None

@@ -76,3 +76,21 @@ def test_stream_ingest_equals_batch_on_a_stable_chain(spark, tmp_root):
     ingest.advance_finality(batch, outcome.tip)
     assert table_difference(store.blocks(), batch.blocks()) == 0
     assert table_difference(store.transfers(), batch.transfers()) == 0
+
+
+def test_logs_that_land_after_their_block_are_kept(spark, tmp_root):
+    h = chain_headers("A", 100, 130, tip=142)
+    lg = transfer_logs(h)
+    store = empty_store(spark, f"{tmp_root}/stream-store")
+    for i, (hs, ls) in enumerate([(h, lg[:7]), (h[-1:], lg[7:])]):  # a new writer each time, as after a restart
+        ingestor = ingest_stream.StreamIngestor(store, f"{tmp_root}/landing", 100, NOW)
+        land(headers_df(spark, hs), f"{tmp_root}/in/headers")
+        land(logs_df(spark, ls), f"{tmp_root}/in/logs")
+        ingest_stream.start_ingest_stream(
+            read_landed_stream(spark, f"{tmp_root}/in/headers", "header_feed", glob="*.parquet"),
+            read_landed_stream(spark, f"{tmp_root}/in/logs", "log_feed", glob="*.parquet"), ingestor, f"{tmp_root}/ckpt").awaitTermination()
+    batch = empty_store(spark, f"{tmp_root}/batch-store")
+    outcome = ingest.ingest_range(batch, ingest.Feeds(headers_df(spark, h), logs_df(spark, lg)), 100, None, NOW)
+    ingest.advance_finality(batch, outcome.tip)
+    assert table_difference(store.transfers(), batch.transfers()) == 0
+    assert table_difference(store.blocks(), batch.blocks()) == 0
