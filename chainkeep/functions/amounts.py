@@ -33,6 +33,7 @@ _TWO_POW_60 = 1 << 60
 _JVM_MAX_HEX_DIGITS = 2 * _HEX_LIMB_DIGITS   # below 2^120 the JVM path is exact
 _SUM_LIMB_DIGITS = 18
 _SUM_LIMB_BASE = 10 ** _SUM_LIMB_DIGITS
+_LIMB = T.DecimalType(38, 0)
 
 DECIMAL_STRING_PATTERN = r"^(0|[1-9][0-9]*)\z"
 
@@ -81,46 +82,63 @@ def is_decimal_string(col: Column) -> Column:
     return F.coalesce(col.rlike(DECIMAL_STRING_PATTERN), F.lit(False))
 
 
+def decimal_limbs(value: Column) -> Column:
+    """Base-10 digits cut into 18-digit limbs (DECIMAL), least significant first."""
+    n = F.greatest(F.ceil(F.length(value) / F.lit(_SUM_LIMB_DIGITS)), F.lit(1)).cast("int")
+    padded = F.lpad(value, n * _SUM_LIMB_DIGITS, "0")
+    return F.transform(
+        F.sequence(F.lit(0), n - 1),
+        lambda i: F.substring(padded, (n - 1 - i) * _SUM_LIMB_DIGITS + 1, _SUM_LIMB_DIGITS).cast(_LIMB))
+
+
+def limb_sums_to_decimal(sums: Column) -> Column:
+    """Exact base-10 text of summed limbs, least significant first; sums may be negative."""
+    base = F.lit(_SUM_LIMB_BASE).cast(_LIMB)
+    start = F.struct(F.lit(0).cast(_LIMB).alias("carry"), F.lit("").alias("digits"))
+
+    def step(acc: Column, x: Column) -> Column:
+        t = (x + acc["carry"]).cast(_LIMB)
+        digit = F.pmod(t, base).cast(_LIMB)
+        return F.struct(((t - digit).cast(_LIMB) / base).cast(_LIMB).alias("carry"),
+                        F.concat(F.lpad(digit.cast("string"), _SUM_LIMB_DIGITS, "0"), acc["digits"]).alias("digits"))
+
+    def text(acc: Column) -> Column:
+        # A negative total leaves a negative last carry.
+        digits = F.regexp_replace(F.concat(acc["carry"].cast("string"), acc["digits"]), "^0+", "")
+        return F.when(acc["carry"] >= 0, F.when(digits == "", F.lit("0")).otherwise(digits))
+
+    negated = F.transform(sums, lambda x: (-x).cast(_LIMB))
+    return F.coalesce(F.aggregate(sums, start, step, text),
+                      F.concat(F.lit("-"), F.aggregate(negated, start, step, text)))
+
+
 def sum_decimal_strings(df: DataFrame, group_cols: list[str], value_col: str,
                         out_col: str = "total_value", count_col: str | None = None) -> DataFrame:
     """Exact per-group sum of a base-10 string column, as a base-10 string.
 
     Returns one row per group holding a non-NULL value, with ``out_col`` and,
-    when ``count_col`` is given, the number of values summed.  Work per row is
-    a few limbs; the shuffle carries pre-aggregated (group, position) partial
-    sums only.
+    when ``count_col`` is given, the number of values summed.
     """
-    v = F.col(value_col)
-    n_limbs = F.greatest(F.ceil(F.length(v) / F.lit(_SUM_LIMB_DIGITS)), F.lit(1)).cast("int")
-    padded = F.lpad(v, n_limbs * _SUM_LIMB_DIGITS, "0")
-    limbs = F.transform(
-        F.sequence(F.lit(0), n_limbs - 1),
-        lambda i: F.substring(padded, (n_limbs - 1 - i) * _SUM_LIMB_DIGITS + 1, _SUM_LIMB_DIGITS),
-    )
-    exploded = (df.filter(v.isNotNull())
-                .select(*group_cols, F.posexplode(limbs).alias("limb_pos", "limb")))
-    per_position = (exploded.groupBy(*group_cols, "limb_pos")
-                    .agg(F.sum(F.col("limb").cast(T.DecimalType(38, 0))).alias("limb_sum"),
-                         F.count("*").alias("values")))
-    dec = T.DecimalType(38, 0)
-    base = F.lit(_SUM_LIMB_BASE).cast(dec)
-    start = F.struct(F.lit(0).cast(dec).alias("carry"), F.lit("").alias("digits"))
+    rows = df.filter(F.col(value_col).isNotNull())
+    if count_col:
+        rows = rows.withColumn(count_col, F.lit("1"))
+        sums = sum_decimal_columns(rows, group_cols, {out_col: F.col(value_col), count_col: F.col(count_col)})
+        return sums.select(*group_cols, limb_sums_to_decimal(F.col(out_col)).alias(out_col),
+                           F.col(count_col)[0].cast("bigint").alias(count_col))
+    sums = sum_decimal_columns(rows, group_cols, {out_col: F.col(value_col)})
+    return sums.select(*group_cols, limb_sums_to_decimal(F.col(out_col)).alias(out_col))
 
-    def step(acc: Column, x: Column) -> Column:
-        t = (x["limb_sum"] + acc["carry"]).cast(dec)
-        return F.struct(
-            (t - t % base).cast(dec).__truediv__(base).cast(dec).alias("carry"),
-            F.concat(F.lpad((t % base).cast(dec).cast("string"), _SUM_LIMB_DIGITS, "0"),
-                     acc["digits"]).alias("digits"),
-        )
-
-    def finish(acc: Column) -> Column:
-        text = F.regexp_replace(F.concat(acc["carry"].cast("string"), acc["digits"]), "^0+", "")
-        return F.when(text == "", F.lit("0")).otherwise(text)
-
-    totals = (per_position.groupBy(*group_cols)
-              .agg(F.array_sort(F.collect_list(F.struct("limb_pos", "limb_sum"))).alias("limbs"),
-                   F.sum(F.when(F.col("limb_pos") == 0, F.col("values"))).alias("_values"))
-              .select(*group_cols, F.aggregate("limbs", start, step, finish).alias(out_col),
-                      *([F.col("_values").cast("bigint").alias(count_col)] if count_col else [])))
-    return totals
+
+def sum_decimal_columns(df: DataFrame, group_cols: list[str], values: dict[str, Column]) -> DataFrame:
+    """Per group, the limb sums of several base-10 string columns, as arrays of equal length.
+
+    NULL counts as zero.  Work per row is a few limbs; the shuffle carries
+    pre-aggregated (group, position) partial sums only.
+    """
+    limbs = F.arrays_zip(*[decimal_limbs(F.coalesce(v, F.lit("0"))).alias(n) for n, v in values.items()])
+    per_position = (df.select(*group_cols, F.posexplode(limbs).alias("limb_pos", "limb"))
+                    .groupBy(*group_cols, "limb_pos")
+                    .agg(*[F.coalesce(F.sum(F.col("limb")[n]), F.lit(0)).cast(_LIMB).alias(n) for n in values]))
+    ordered = F.array_sort(F.collect_list(F.struct("limb_pos", *values)))
+    return (per_position.groupBy(*group_cols).agg(ordered.alias("_limbs"))
+            .select(*group_cols, *[F.col("_limbs")[n].alias(n) for n in values]))

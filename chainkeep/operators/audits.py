@@ -22,12 +22,16 @@ def canonical_value_total(transfers: DataFrame) -> DataFrame:
     return totals.select("token_address", "transfers", "total_value")
 
 
+def final_heights(blocks: DataFrame) -> DataFrame:
+    """``block_number`` of every canonical FINALIZED block."""
+    return (blocks.filter(F.col("is_canonical") & (F.col("status") == STATUS_FINALIZED))
+            .select(F.col("number").alias("block_number")).distinct())
+
+
 def finalized_transfers(transfers: DataFrame, blocks: DataFrame) -> DataFrame:
     """Canonical transfers whose stored height holds a canonical FINALIZED block."""
-    final_heights = (blocks.filter(F.col("is_canonical") & (F.col("status") == STATUS_FINALIZED))
-                     .select(F.col("number").alias("block_number")).distinct())
     return (transfers.filter(F.col("is_canonical"))
-            .join(final_heights, "block_number", "left_semi")
+            .join(final_heights(blocks), "block_number", "left_semi")
             .dropDuplicates(["tx_hash", "log_index"])
             .select("tx_hash", "log_index", "block_number", "from_address", "to_address", "value",
                     "token_address"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainkeep.functions.errors import error_label
-from chainkeep.schemas import DEEP_REORG_DEPTH, DEFAULT_SAFE_DEPTH
+from chainkeep.schemas import DEEP_REORG_DEPTH, DEFAULT_SAFE_DEPTH, STATUS_FINALIZED
 
 # Upper bounds (seconds) of the per-block processing-time histogram, as text.
 HISTOGRAM_BOUNDS = ["0.005", "0.01", "0.025", "0.05", "0.1", "0.25", "0.5", "1", "2.5", "5", "10", "+Inf"]
@@ -122,3 +122,56 @@ def finality_heights(ticks: DataFrame, safe_depth: int = DEFAULT_SAFE_DEPTH,
         runs = (runs.unionByName(initial.select("run_id", "max_h"))
                 .groupBy("run_id").agg(F.max("max_h").alias("max_h")))
     return runs
+
+
+def reorg_impact(reorg_events: DataFrame, blocks: DataFrame, transfers: DataFrame) -> DataFrame:
+    """Per detected reorg: orphaned blocks, those that were final, and transfers lost for good.
+
+    A reorg's heights lie above its ancestor and below where it was detected.
+    Orphans are counted per height first, so each reorg joins one row a height.
+    """
+    orphans = (blocks.filter("NOT is_canonical").dropDuplicates(["id"]).groupBy("number")
+               .agg(F.count("*").alias("orphaned_blocks"),
+                    F.count_if(F.col("status") == STATUS_FINALIZED).alias("finalized_orphans")))
+    lost = (transfers.filter("NOT is_canonical").dropDuplicates(["tx_hash", "log_index"])
+            .groupBy(F.col("block_number").alias("number")).agg(F.count("*").alias("lost_transfers")))
+    lo, hi = F.col("ancestor") + 1, F.col("detected_at_height") - 1
+    heights = F.when(lo <= hi, F.sequence(lo, hi))
+    reorg = ["seq", "detected_at_height", "ancestor"]
+    counts = ["orphaned_blocks", "finalized_orphans", "lost_transfers"]
+    return (reorg_events.select(*reorg, F.explode_outer(heights).alias("number"))
+            .join(orphans, "number", "left").join(lost, "number", "left")
+            .groupBy(*reorg).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts])
+            .select(*reorg, (F.col("detected_at_height") - F.col("ancestor")).alias("depth"), *counts))
+
+
+def rpc_outages(errors: DataFrame, block_events: DataFrame, seq_chunk: int = 1 << 20) -> DataFrame:
+    """Stretches of fatal node errors without a processed block in between.
+
+    Errors of one stretch share the block event before them.  It is found per
+    chunk of the common ``seq`` counter and, for a chunk that starts with
+    errors, taken from the chunks before, so no task reads a whole table.
+    """
+    fatal = classify_errors(errors.filter("origin = 'rpc'")).filter("label = 'fatal'")
+    block = F.struct("seq", "number")
+    both = (fatal.select("seq", F.lit(True).alias("_error"), F.lit(None).cast("struct<seq:bigint,number:bigint>").alias("_block"))
+            .unionByName(block_events.select("seq", F.lit(False).alias("_error"), block.alias("_block")))
+            .withColumn("_chunk", F.floor(F.col("seq") / seq_chunk)))
+    earlier = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = (both.groupBy("_chunk").agg(F.max("_block").alias("_last"))
+              .select("_chunk", F.max("_last").over(earlier).alias("_before")))
+    so_far = Window.partitionBy("_chunk").orderBy("seq", "_error").rowsBetween(Window.unboundedPreceding, 0)
+    placed = both.withColumn("_here", F.max("_block").over(so_far)).filter("_error").join(before, "_chunk")
+    return (placed.groupBy(F.coalesce("_here", "_before").alias("_last_block"))
+            .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.count("*").alias("errors"))
+            .select("first_seq", "last_seq", "errors", F.col("_last_block.number").alias("last_height")))
+
+
+def hourly_throughput(blocks: DataFrame) -> DataFrame:
+    """Per UTC hour: blocks processed, their rate, and how far they lag behind block time."""
+    done = blocks.filter("processed_at IS NOT NULL").dropDuplicates(["id"])
+    hour = F.date_trunc("hour", "processed_at").cast("timestamp_ntz")
+    delay = F.timestamp_diff("MICROSECOND", F.col("timestamp"), F.col("processed_at"))
+    return (done.groupBy(hour.alias("hour"))
+            .agg(F.count("*").alias("blocks"), (F.count("*") / 3600).alias("blocks_per_s"),
+                 (F.avg(delay) / 1e6).alias("avg_delay_s"), (F.max(delay) / 1e6).alias("max_delay_s")))

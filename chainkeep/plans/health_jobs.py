@@ -45,3 +45,16 @@ def reorg_depth_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_lag_timeline(spark: SparkSession, data_dir: str, safe_depth: int = DEFAULT_SAFE_DEPTH) -> DataFrame:
     return health.ingest_lag_timeline(_read(spark, data_dir, "finality_ticks"), safe_depth)
+
+
+def reorg_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return health.reorg_impact(_read(spark, data_dir, "reorg_events"), _read(spark, data_dir, "blocks"),
+                               _read(spark, data_dir, "erc20_transfers"))
+
+
+def rpc_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return health.rpc_outages(_read(spark, data_dir, "error_events"), _read(spark, data_dir, "block_events"))
+
+
+def hourly_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    return health.hourly_throughput(_read(spark, data_dir, "blocks"))

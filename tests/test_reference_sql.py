@@ -41,6 +41,8 @@ JOBS = {
     "ingest_progress": health_jobs.ingest_progress,
     "reorg_report": health_jobs.reorg_report,
     "reorg_depth_distribution": health_jobs.reorg_depth_distribution,
+    "reorg_impact": health_jobs.reorg_impact,
+    "hourly_throughput": health_jobs.hourly_throughput,
     "ingest_lag_timeline": health_jobs.ingest_lag_timeline,
     "lag_alerts": health_jobs.lag_alerts,
     "chain_tip": feed_jobs.chain_tip,
