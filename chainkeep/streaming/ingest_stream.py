@@ -5,9 +5,9 @@ micro-batch sees whatever landed of both.  ``foreachBatch`` then
 
 1. lands the batch's rows in landing tables partitioned by height bucket and
    micro-batch id (a replayed batch overwrites its own partitions only);
-2. keeps the last observed tip in a one-row state table versioned by
-   micro-batch id (batch ``k`` reads version ``k - 1``), so no batch rescans
-   all landed headers for it;
+2. keeps the last observed tip, and the time given to the micro-batch, in a
+   one-row state table of two slots (batch ``k`` reads the slot of ``k - 1``), so
+   no batch rescans all landed headers and a replayed batch uses its first time;
 3. runs ``restart_ingest`` against the landing tables, so blocks held back by
    the ingestion depth and replacement blocks below the checkpoint stay
    available to later batches, and a reorg is recovered when it shows up; it
@@ -45,13 +45,18 @@ def envelope(headers: DataFrame, logs: DataFrame) -> DataFrame:
 
 
 TIP_STATE = T.StructType([T.StructField("observed_seq", T.LongType()), T.StructField("tip", T.LongType()),
-                          T.StructField("batch_id", T.LongType())])
+                          T.StructField("now", T.TimestampNTZType()), T.StructField("batch_id", T.LongType()),
+                          T.StructField("slot", T.IntegerType())])
 
 
 class StreamIngestor:
-    """The ``foreachBatch`` body of continuous ingestion."""
+    """The ``foreachBatch`` body of continuous ingestion.
 
-    def __init__(self, store: ChainStore, landing_root: str, start_block: int, now: dt.datetime,
+    Rows are stamped with ``now`` when it is given, else with the UTC time at
+    which their micro-batch first ran.
+    """
+
+    def __init__(self, store: ChainStore, landing_root: str, start_block: int, now: dt.datetime | None = None,
                  depth: int = DEFAULT_INGESTION_DEPTH, safe_depth: int = DEFAULT_SAFE_DEPTH):
         self.store = store
         self.spark = store.spark
@@ -82,31 +87,39 @@ class StreamIngestor:
         return ingest.Feeds(self._read(self.headers_path, HEADER_FEED), self._read(self.logs_path, LOG_FEED),
                             tip, self.store.bucket_size)
 
-    def _advance_tip(self, headers: DataFrame, batch_id: int) -> DataFrame:
-        """Version ``batch_id`` of the last-observed-tip state; returns it as a tip frame."""
+    def _state(self, batch_id: int) -> DataFrame:
+        return (self.spark.read.schema(TIP_STATE).parquet(self.tip_path)
+                .filter((F.col("slot") == batch_id % 2) & (F.col("batch_id") == batch_id)))
+
+    def _advance_tip(self, headers: DataFrame, batch_id: int) -> tuple[DataFrame, dt.datetime]:
+        """Write the state of ``batch_id``; returns its tip as a frame, and its time."""
         seen = headers.filter(F.col("tip").isNotNull()).select("observed_seq", "tip")
-        if batch_id > 0 and self.store._exists(self.tip_path):
-            prior = (self.spark.read.schema(TIP_STATE).parquet(self.tip_path)
-                     .filter(F.col("batch_id") == batch_id - 1).select("observed_seq", "tip"))
-            seen = seen.unionByName(prior)
+        now = self.now
+        if self.store._exists(self.tip_path):
+            replayed = self._state(batch_id).first()
+            if replayed is not None:
+                now = replayed["now"]
+            seen = seen.unionByName(self._state(batch_id - 1).select("observed_seq", "tip"))
+        if now is None:
+            now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         state = (seen.agg(F.max("observed_seq").alias("observed_seq"),
                           F.max_by("tip", "observed_seq").alias("tip"))
                  .filter(F.col("tip").isNotNull()))
-        (state.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        (state.select("observed_seq", "tip", F.lit(now).cast("timestamp_ntz").alias("now"),
+                      F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(batch_id % 2).alias("slot"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.tip_path))
-        return (self.spark.read.schema(TIP_STATE).parquet(self.tip_path)
-                .filter(F.col("batch_id") == batch_id).select("tip"))
+         .partitionBy("slot").parquet(self.tip_path))
+        return self._state(batch_id).select("tip"), now
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         headers = batch.filter(F.col("kind") == "header").select("header.*")
         logs = batch.filter(F.col("kind") == "log").select("log.*")
         self._land(headers, "number", self.headers_path, batch_id)
         self._land(logs, "block_number", self.logs_path, batch_id)
-        tip = self._advance_tip(headers, batch_id)
+        tip, now = self._advance_tip(headers, batch_id)
         ingest.add_late_logs(self.store, logs)  # before a reorg in this batch can orphan their blocks
         feeds = self.landed(tip)
-        outcome = ingest.restart_ingest(self.store, feeds, self.start_block, self.now, self.depth)
+        outcome = ingest.restart_ingest(self.store, feeds, self.start_block, now, self.depth)
         candidates = None
         if self.final_h is not None and outcome.tip is not None:
             h = outcome.tip - self.safe_depth
