@@ -152,7 +152,8 @@ def validate_landed_feeds(headers: DataFrame, logs: DataFrame,
     every copy after the first; landed rows equal in their key columns
     (``header_key``, ``log_key``) are copies of one another, so a distinct
     count of the key, taken in the same single pass as the other rules, gives
-    it without shuffling whole rows.  Rows breaking a format rule go to the
+    it without shuffling whole rows.  Logs are counted per block before they meet
+    the headers, so neither a busy block nor long log data is shuffled.  Rows breaking a format rule go to the
     quarantine (``table_name, row`` as JSON); the other rows pass on unchanged.
     """
     header_rules = [("hash_format", header_format_broken()), ("tip_null", F.col("tip").isNull())]
@@ -163,21 +164,22 @@ def validate_landed_feeds(headers: DataFrame, logs: DataFrame,
 
     fmt = log_format_rules()
     known = headers.select(F.col("number").alias("_n"), F.lower("hash").alias("_h")).distinct()
-    flagged_logs = (logs.join(known, (logs.block_number == known._n) & (F.lower(logs.block_hash) == known._h),
-                              "left")
-                    .withColumn("_unmatched", F.col("block_hash").isNotNull() & F.col("_n").isNull())
-                    .drop("_n", "_h"))
+    log_blocks = (logs.filter(F.col("block_hash").isNotNull())
+                  .groupBy(F.col("block_number").alias("_n"), F.lower("block_hash").alias("_h"))
+                  .agg(F.count("*").alias("_logs")))
+    unmatched = (log_blocks.join(known, ["_n", "_h"], "left_anti")
+                 .agg(F.coalesce(F.sum("_logs"), F.lit(0)).alias("rows")))
     log_rules = [
         ("hash_format", fmt["hash_format"]),
         ("block_hash_null", F.col("block_hash").isNull()),
         ("address_case", F.col("address") != F.lower("address")),
         ("topics_format", fmt["topics_format"]),
         ("data_format", fmt["data_format"]),
-        ("unmatched", F.col("_unmatched")),
     ]
-    lg = flagged_logs.agg(*[F.count_if(F.coalesce(c, F.lit(False))).alias(n) for n, c in log_rules],
-                          (F.count("*") - F.count_distinct(*log_key)).alias("repeat"))
+    lg = logs.agg(*[F.count_if(F.coalesce(c, F.lit(False))).alias(n) for n, c in log_rules],
+                  (F.count("*") - F.count_distinct(*log_key)).alias("repeat"))
     log_counts = (lg.unpivot([], [n for n, _ in log_rules] + ["repeat"], "rule", "rows")
+                  .unionByName(unmatched.select(F.lit("unmatched").alias("rule"), "rows"))
                   .select(F.lit("log_feed").alias("table_name"), "rule", F.col("rows").cast("bigint")))
 
     header_bad = F.coalesce(header_format_broken(), F.lit(True))

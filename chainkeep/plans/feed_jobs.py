@@ -121,8 +121,15 @@ def parse_rpc_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_landed_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rule counts of the landed feeds; format breakers are written to a quarantine."""
-    counts, _clean_headers, _clean_logs, quarantine = checks.validate_landed_feeds(
+    """Rule counts of the landed feeds.
+
+    Format breakers are written to a quarantine, all other rows unchanged to
+    ``header_feed`` and ``log_feed`` tables beside it.
+    """
+    counts, clean_headers, clean_logs, quarantine = checks.validate_landed_feeds(
         _headers(spark, data_dir), _logs(spark, data_dir))
-    quarantine.write.mode("overwrite").parquet(work_dir(spark, "feed-quarantine"))
+    root = work_dir(spark, "validated-feeds")
+    quarantine.write.parquet(f"{root}/quarantine")
+    clean_headers.write.parquet(f"{root}/header_feed.parquet")
+    clean_logs.write.parquet(f"{root}/log_feed.parquet")
     return counts
