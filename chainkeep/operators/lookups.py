@@ -41,8 +41,13 @@ def get_blocks_by_number(blocks: DataFrame, numbers: DataFrame) -> DataFrame:
     return distinct_blocks(hit).select(*BLOCK_READ_COLUMNS)
 
 
-def get_transfers(transfers: DataFrame, keys: DataFrame) -> DataFrame:
-    """Stored transfers by (tx_hash any case, log_index), orphans included."""
+def _canonical(rows: DataFrame, canonical_only: bool) -> DataFrame:
+    return rows.filter("is_canonical") if canonical_only else rows
+
+
+def get_transfers(transfers: DataFrame, keys: DataFrame, canonical_only: bool = False) -> DataFrame:
+    """Stored transfers by (tx_hash any case, log_index), orphans included unless ``canonical_only``."""
+    transfers = _canonical(transfers, canonical_only)
     k = keys.select(F.lower("tx_hash").alias("_tx"), F.col("log_index").alias("_li")).distinct()
     hit = transfers.join(k, (F.lower(transfers.tx_hash) == k._tx) & (transfers.log_index == k._li),
                          "left_semi")
@@ -65,8 +70,9 @@ def list_blocks(blocks: DataFrame, limit: int, offset: int = 0) -> DataFrame:
 
 
 def list_transfers_by_tx(transfers: DataFrame, tx_hashes: DataFrame, limit: int,
-                         offset: int = 0) -> DataFrame:
+                         offset: int = 0, canonical_only: bool = False) -> DataFrame:
     """Per requested transaction, its transfers by log_index at positions offset+1..offset+limit."""
+    transfers = _canonical(transfers, canonical_only)
     keys = tx_hashes.select(F.lower("tx_hash").alias("_tx")).distinct()
     hit = distinct_transfers(transfers.join(keys, F.lower(transfers.tx_hash) == keys._tx, "left_semi"))
     w = Window.partitionBy(F.lower("tx_hash")).orderBy("log_index")

@@ -11,14 +11,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainkeep.schemas import (BLOCK_COLUMNS, BUCKET_COL, DEFAULT_BUCKET_SIZE, STATUS_FINALIZED,
                                STATUS_PENDING, TRANSFER_COLUMNS)
+from chainkeep.session import materialize
 from chainkeep.sources.store import bucket_of
 
-HASH_PATTERN = r"^0x[0-9a-f]{64}$"
+HASH_PATTERN = r"^0x[0-9a-f]{64}\z"
 
 
 def _ts(now: dt.datetime | Column) -> Column:
@@ -76,13 +77,14 @@ def first_payload_per_key(transfers: DataFrame) -> DataFrame:
     return firsts.select("tx_hash", "log_index", "p.*")
 
 
-def upsert_transfers(stored: DataFrame, batch: DataFrame,
-                     bucket_size: int = DEFAULT_BUCKET_SIZE) -> DataFrame:
+def upsert_transfers(stored: DataFrame, batch: DataFrame, bucket_size: int = DEFAULT_BUCKET_SIZE,
+                     refresh_payload: bool = False) -> DataFrame:
     """Insert decoded transfers; a stored key is revived and keeps payload and height.
 
     ``batch`` holds decoded transfers (``observed_seq`` optional); a key
     repeated in it keeps its first payload by ``block_number``, then
-    ``observed_seq``.  An empty batch returns ``stored`` unchanged.
+    ``observed_seq``.  An empty batch returns ``stored`` unchanged.  With
+    ``refresh_payload`` a stored key takes the batch's payload and height.
     """
     if "observed_seq" not in batch.columns:
         batch = batch.withColumn("observed_seq", F.lit(None).cast("bigint"))
@@ -95,7 +97,8 @@ def upsert_transfers(stored: DataFrame, batch: DataFrame,
     in_batch = F.col("n_log_index").isNotNull()
 
     def pick(c: str) -> Column:
-        return F.when(is_stored, F.col(c)).otherwise(F.col("n_" + c)).alias(c)
+        keep = ~in_batch if refresh_payload else is_stored
+        return F.when(keep, F.col(c)).otherwise(F.col("n_" + c)).alias(c)
 
     out = j.select(
         pick("tx_hash"), pick("log_index"), pick("block_number"), pick("from_address"),
@@ -182,37 +185,67 @@ def delete_blocks_by_hash(stored: DataFrame, hashes: DataFrame) -> DataFrame:
     return stored.join(keys, F.lower(stored.hash) == keys._k, "left_anti")
 
 
+def _key_conflicts(stored: DataFrame, sound: DataFrame) -> DataFrame:
+    """``requested_seq, id`` of sound requests whose key another id holds when their turn comes.
+
+    An id holds its stored key until its first accepted request, and each
+    accepted key until its next one.  Whether a request is accepted depends on
+    earlier requests only, so judging all of them against the last guess, until
+    nothing changes, gives the result of applying them one at a time; the
+    passes needed are the longest chain of requests that decide each other,
+    plus one.
+    """
+    wanted = sound.select("hash", "number").distinct()
+    turns = Window.partitionBy("id").orderBy(F.col("requested_seq").asc_nulls_first())
+    first_keys = (stored.select("id", F.lower("hash").alias("hash"), "number", F.lit(None).cast("bigint").alias("requested_seq"))
+                  .join(wanted, ["hash", "number"], "left_semi"))
+    first_keys = materialize(first_keys, "stored-keys")
+    refused = sound.select("requested_seq", "id").limit(0)
+    while True:
+        accepted = sound.join(refused, ["requested_seq", "id"], "left_anti")
+        held = (first_keys.unionByName(accepted.select(*first_keys.columns))
+                .withColumn("_until", F.lead("requested_seq").over(turns))
+                .select("hash", "number", F.col("id").alias("_holder"), F.col("requested_seq").alias("_since"), "_until"))
+        other = ((F.col("id") != F.col("_holder"))
+                 & (F.col("_since").isNull() | (F.col("_since") < F.col("requested_seq")))
+                 & (F.col("_until").isNull() | (F.col("_until") > F.col("requested_seq"))))
+        clash = sound.join(held, ["hash", "number"]).filter(other)
+        judged = materialize(clash.select("requested_seq", "id").distinct(), "key-conflicts")
+        changed = (judged.withColumn("_n", F.lit(1)).unionByName(refused.withColumn("_n", F.lit(-1)))
+                   .groupBy("requested_seq").agg(F.sum("_n").alias("_n")).filter("_n != 0"))
+        if changed.isEmpty():
+            return judged
+        refused = judged
+
+
 def apply_block_corrections(stored: DataFrame, corrections: DataFrame,
                             bucket_size: int = DEFAULT_BUCKET_SIZE) -> tuple[DataFrame, DataFrame]:
     """Overwrite hash, number, parent_hash and timestamp by id -> (next, rejected).
 
     Requests are taken in ``requested_seq`` order, hashes lowercased.  A request
     is rejected when its id is not stored, a value is NULL, a hash is not 0x +
-    64 hex digits, or its (hash, number) is stored under another id.  The last
-    accepted request of an id decides; flags, status and times stay.
-    ``rejected`` has ``requested_seq, id, reason``.
+    64 hex digits, or its (hash, number) belongs to another id at that point of
+    the order.  The last accepted request of an id decides; flags, status and
+    times stay.  ``rejected`` has ``requested_seq, id, reason``.
     """
     req = corrections.select("id", F.lower("hash").alias("hash"), "number",
                              F.lower("parent_hash").alias("parent_hash"), "timestamp",
                              "requested_seq").dropDuplicates(["requested_seq"])
     ids = stored.select(F.col("id").alias("_sid")).distinct()
-    owners = stored.select(F.lower("hash").alias("_oh"), F.col("number").alias("_on"),
-                           F.col("id").alias("_oid")).distinct()
     r = req.join(ids, req.id == ids._sid, "left")
-    r = r.join(owners, (r.hash == owners._oh) & (r.number == owners._on) & (r.id != owners._oid), "left")
-    r = (r.groupBy("requested_seq", "id", "hash", "number", "parent_hash", "timestamp", "_sid")
-         .agg(F.count("_oid").alias("_other_owners")))
     any_null = (F.col("hash").isNull() | F.col("number").isNull() | F.col("parent_hash").isNull()
                 | F.col("timestamp").isNull())
     bad_hash = ~F.coalesce(F.col("hash").rlike(HASH_PATTERN)
                            & F.col("parent_hash").rlike(HASH_PATTERN), F.lit(False))
     reason = (F.when(F.col("_sid").isNull(), "unknown_id")
               .when(any_null, "null_value")
-              .when(bad_hash, "hash_format")
-              .when(F.col("_other_owners") > 0, "key_conflict"))
-    judged = r.withColumn("reason", reason)
-    rejected = judged.filter(F.col("reason").isNotNull()).select("requested_seq", "id", "reason")
-    winners = (judged.filter(F.col("reason").isNull())
+              .when(bad_hash, "hash_format"))
+    judged = materialize(r.withColumn("reason", reason), "corrections")
+    sound = judged.filter(F.col("reason").isNull())
+    conflicts = _key_conflicts(stored, sound)
+    rejected = (judged.filter(F.col("reason").isNotNull()).select("requested_seq", "id", "reason")
+                .unionByName(conflicts.withColumn("reason", F.lit("key_conflict"))))
+    winners = (sound.join(conflicts, ["requested_seq", "id"], "left_anti")
                .groupBy(F.col("id").alias("_wid"))
                .agg(F.max_by(F.struct("hash", "number", "parent_hash", "timestamp"),
                              "requested_seq").alias("w")))

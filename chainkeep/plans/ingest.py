@@ -254,6 +254,56 @@ def restart_ingest(store: ChainStore, feeds: Feeds, start_block: int, now: dt.da
     return ingest_range(store, feeds, bounds[0], bounds[1], now, depth)
 
 
+def recover_boundary(store: ChainStore, feeds: Feeds, n: int, now: dt.datetime) -> Recovery | None:
+    """Orphan what a reorg at height ``n`` replaced; None when ``n`` links to the stored chain.
+
+    Only the node's block at ``n`` itself is tested, however close to the tip.
+    Raises ``AncestorNotFound`` before anything is written.
+    """
+    tip = feeds.tip_value()
+    if tip is None or tip < n:
+        return None
+    lo = n - ANCESTOR_SEARCH_DEPTH - 2
+    view = materialize(node_view(feeds.headers_from(lo).filter(F.col("number") <= n), F.lit(tip)), "boundary-view")
+    if detect_reorg(view.filter(F.col("number") == n), store.blocks(n - 1, n - 1)).isEmpty():
+        return None
+    h = find_common_ancestor(store.spark, view, store.blocks(max(lo, 0), n - 1), n)
+    top_b, count_b = store.blocks(a=h + 1).agg(F.max("number"), F.count("*")).first()
+    top_t, count_t = store.transfers(a=h + 1).agg(F.max("block_number"), F.count("*")).first()
+    b_buckets = store.buckets_between(h + 1, top_b) if count_b else []
+    t_buckets = store.buckets_between(h + 1, top_t) if count_t else []
+    store.write_both(mutations.orphan_blocks(store.blocks(buckets=b_buckets), h, now),
+                     mutations.orphan_transfers(store.transfers(buckets=t_buckets), h, now),
+                     b_buckets, t_buckets, may_empty=False)
+    return Recovery(n, h, n - h, n - h > DEEP_REORG_DEPTH, count_b, count_t)
+
+
+def repair_transfers(store: ChainStore, feeds: Feeds, report_path: str) -> None:
+    """Bring stored transfers of blocks that store and node agree on up to the node's logs.
+
+    Transfers that a partial delivery missed are added; those that a reorg
+    moved or changed take the node's height and payload.  Nothing is removed or
+    orphaned, and heights where both sides disagree are left to recovery.  The
+    keys added or changed are written to ``report_path``.
+    """
+    canon = store.blocks().filter("is_canonical").select("number", F.lower("hash").alias("hash")).distinct()
+    agreed = node_view(feeds.headers, F.lit(feeds.tip_value())).join(canon, ["number", "hash"], "left_semi")
+    decoded = decode_erc20_transfers(block_logs(agreed, feeds.logs))
+    found = materialize(mutations.first_payload_per_key(decoded), "repair-found")
+    heights = found.select(bucket_of(F.col("block_number"), store.bucket_size)).distinct().collect()
+    buckets = sorted({r[0] for r in heights} | set(stored_key_buckets(store, found)))
+    stored = store.transfers(buckets=buckets)
+    payload = ["block_number", "from_address", "to_address", "value", "token_address"]
+    same = F.col("s.is_canonical") & F.col("s.reorg_detected_at").isNull()
+    for c in payload:
+        same = same & (F.col(f"s.{c}") == F.col(f"f.{c}"))
+    pairs = found.alias("f").join(stored.alias("s"), ["tx_hash", "log_index"], "left")
+    change = F.when(F.col("s.block_number").isNull(), "added").when(~same, "changed")
+    (pairs.select("tx_hash", "log_index", change.alias("change")).filter("change IS NOT NULL")
+     .write.mode("errorifexists").parquet(report_path))
+    store.write_transfers(mutations.upsert_transfers(stored, found, store.bucket_size, refresh_payload=True), buckets)
+
+
 def advance_finality(store: ChainStore, tip: int | None, safe_depth: int = DEFAULT_SAFE_DEPTH,
                      candidates: list[int] | None = None) -> tuple[int | None, list[int]]:
     """FINALIZE canonical blocks at or below ``tip - safe_depth``.

@@ -44,18 +44,30 @@ def restart_ingest(spark: SparkSession, data_dir: str, start_block: int = DEFAUL
 
 def recover_reorg(spark: SparkSession, data_dir: str, start_block: int = DEFAULT_START_BLOCK,
                   now=DEFAULT_NOW) -> DataFrame:
-    """Restart, recovering a reorg at the resume height; one summary row per recovery."""
+    """Recover a reorg at the resume height, then ingest again from the ancestor; one summary row.
+
+    Without a reorg nothing is written and no row is returned.
+    """
     f = landed_feeds(spark, data_dir)
     store = working_store(spark, data_dir, "recover")
-    outcome = ingest.restart_ingest(store, f, start_block, now)
+    bounds = ingest.resume_bounds(store, f, start_block)
+    r = None if bounds is None else ingest.recover_boundary(store, f, bounds[0], now)
+    if r is not None:
+        ingest.ingest_range(store, f, r.ancestor + 1, bounds[1], now)
     schema = ("detected_at_height bigint, ancestor bigint, depth bigint, deep boolean, "
               "orphaned_blocks bigint, orphaned_transfers bigint")
-    r = outcome.recovery
     rows = [] if r is None else [(r.detected_at_height, r.ancestor, r.depth, r.deep,
                                   r.orphaned_blocks, r.orphaned_transfers)]
     return spark.createDataFrame(rows, schema)
 
 
+def repair_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add missed and refresh changed transfers of blocks that store and node agree on; next transfers."""
+    store = working_store(spark, data_dir, "repair")
+    ingest.repair_transfers(store, landed_feeds(spark, data_dir), f"{store.root}/repaired_transfers")
+    return store.transfers().select(*TRANSFER_COLUMNS)
+
+
 def resume_range(spark: SparkSession, data_dir: str, start_block: int = DEFAULT_START_BLOCK,
                  depth: int = DEFAULT_INGESTION_DEPTH) -> DataFrame:
     """Start and end heights of a restart."""
@@ -94,7 +106,7 @@ def advance_finality(spark: SparkSession, data_dir: str,
                      safe_depth: int = DEFAULT_SAFE_DEPTH) -> DataFrame:
     """FINALIZE stored canonical blocks at or below ``tip - safe_depth``; next blocks."""
     f = landed_feeds(spark, data_dir)
-    store = working_store(spark, data_dir, "finality")
+    store = working_store(spark, data_dir, "finality", transfers=False)
     ingest.advance_finality(store, f.tip_value(), safe_depth)
     return store.blocks().select(*BLOCK_COLUMNS)
 

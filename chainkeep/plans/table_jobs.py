@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainkeep.operators import audits, chain, checks, lookups, mutations
+from chainkeep.operators import accounts, audits, chain, checks, lookups, mutations
 from chainkeep.operators.decode import decode_erc20_transfers, project_block_headers
 from chainkeep.plans.defaults import (DEFAULT_NOW, LIST_BLOCKS_LIMIT, LIST_BLOCKS_OFFSET,
                                       LIST_TRANSFERS_LIMIT, LIST_TRANSFERS_OFFSET, midpoint_height)
@@ -20,7 +20,7 @@ from chainkeep.schemas import BLOCK_COLUMNS, BUCKET_COL, DEFAULT_SAFE_DEPTH, TRA
 from chainkeep.session import apply_job_settings, work_dir
 from chainkeep.sources import feeds
 from chainkeep.sources.landed import read_table
-from chainkeep.sources.store import ChainStore
+from chainkeep.sources.store import ChainStore, bucket_of
 
 
 def _blocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,10 +33,12 @@ def _transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "erc20_transfers")
 
 
-def working_store(spark: SparkSession, data_dir: str, name: str) -> ChainStore:
-    """A fresh store holding the exported tables of ``data_dir``."""
+def working_store(spark: SparkSession, data_dir: str, name: str, blocks: bool = True,
+                  transfers: bool = True) -> ChainStore:
+    """A fresh store holding the exported tables of ``data_dir`` that a job needs."""
     store = ChainStore(spark, work_dir(spark, name))
-    return store.import_tables(_blocks(spark, data_dir), _transfers(spark, data_dir))
+    return store.import_tables(_blocks(spark, data_dir) if blocks else None,
+                               _transfers(spark, data_dir) if transfers else None)
 
 
 # -- lookups -----------------------------------------------------------------------------------
@@ -172,7 +174,7 @@ def _cut(store: ChainStore, h: int | None) -> int:
 
 def delete_blocks_above(spark: SparkSession, data_dir: str, h: int | None = None) -> DataFrame:
     """Blocks left after deleting every row above ``h``; emptied buckets are cleared."""
-    store = working_store(spark, data_dir, "delete-blocks-above")
+    store = working_store(spark, data_dir, "delete-blocks-above", transfers=False)
     cut = _cut(store, h)
     top = store.blocks().agg(F.max("number")).first()[0]
     buckets = store.buckets_between(cut, top) if top is not None else []
@@ -182,7 +184,7 @@ def delete_blocks_above(spark: SparkSession, data_dir: str, h: int | None = None
 
 def delete_transfers_above(spark: SparkSession, data_dir: str, h: int | None = None) -> DataFrame:
     """Transfers left after deleting every row above ``h``."""
-    store = working_store(spark, data_dir, "delete-transfers-above")
+    store = working_store(spark, data_dir, "delete-transfers-above", blocks=False)
     cut = midpoint_height(store.transfers(), "block_number") if h is None else h
     top = store.transfers().agg(F.max("block_number")).first()[0]
     buckets = store.buckets_between(cut, top) if top is not None else []
@@ -230,21 +232,21 @@ def soft_rollback(spark: SparkSession, data_dir: str, h: int | None = None, now=
 
 def update_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the operator correction requests; rejected requests are written aside."""
-    store = working_store(spark, data_dir, "update-block")
+    store = working_store(spark, data_dir, "update-block", transfers=False)
     corrections = read_table(spark, data_dir, "block_corrections")
     stored = store.blocks()
     nxt, rejected = mutations.apply_block_corrections(stored, corrections, store.bucket_size)
     rejected.write.mode("overwrite").parquet(f"{store.root}/rejected_corrections")
-    moved = (corrections.join(stored.select("id", F.col(BUCKET_COL).alias("_old")), "id")
-             .select(F.col("_old"), F.floor(F.col("number") / store.bucket_size).cast("int").alias("_new")))
-    buckets = sorted({int(v) for r in moved.collect() for v in r if v is not None})
+    touched = (corrections.join(stored.select("id", BUCKET_COL), "id")
+               .select(F.explode(F.array(BUCKET_COL, bucket_of(F.col("number"), store.bucket_size))).alias("b")))
+    buckets = [r[0] for r in touched.filter("b IS NOT NULL").distinct().collect()]
     store.write_blocks(nxt, buckets)
     return store.blocks().select(*BLOCK_COLUMNS)
 
 
 def delete_block_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blocks left after deleting the ids named by correction requests."""
-    store = working_store(spark, data_dir, "delete-by-id")
+    store = working_store(spark, data_dir, "delete-by-id", transfers=False)
     ids = read_table(spark, data_dir, "block_corrections").select("id")
     hit = store.blocks().join(ids.distinct(), "id", "left_semi").select(BUCKET_COL).distinct()
     buckets = [r[0] for r in hit.collect()]
@@ -254,7 +256,7 @@ def delete_block_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delete_block_by_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blocks left after purging orphans by hash (hashes given in upper case)."""
-    store = working_store(spark, data_dir, "delete-by-hash")
+    store = working_store(spark, data_dir, "delete-by-hash", transfers=False)
     orphans = store.blocks().filter(~F.col("is_canonical"))
     hashes = orphans.select(F.upper("hash").alias("hash"))
     buckets = [r[0] for r in orphans.select(BUCKET_COL).distinct().collect()]
@@ -323,5 +325,15 @@ def finalized_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.finalized_transfers(_transfers(spark, data_dir), _blocks(spark, data_dir))
 
 
+def finalized_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each account holds of each token by finalized transfers alone."""
+    return accounts.finalized_balances(_transfers(spark, data_dir), _blocks(spark, data_dir))
+
+
+def account_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's canonical transfers per token with a running balance."""
+    return accounts.account_statement(_transfers(spark, data_dir), _blocks(spark, data_dir))
+
+
 def checksum_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.checksum_addresses(_transfers(spark, data_dir))

@@ -11,8 +11,12 @@ exactly those buckets:
   per-row table rules (a violation stops the write);
 * buckets that still hold rows are replaced with a dynamic partition
   overwrite;
-* buckets left without rows are overwritten with an empty result, so that a
-  later read of those heights returns nothing.
+* a job that may empty buckets adds one marker row (height NULL) to each bucket
+  it touches, so that the same overwrite also replaces the emptied ones; reads
+  through the store leave markers out.
+
+Tables imported into an empty store replace nothing, so they are checked and
+written directly, without staging.
 
 Transfers are always written before blocks: ``blocks`` holds the checkpoint a
 restart resumes from, so a crash between the two writes is repaired by
@@ -73,7 +77,7 @@ class ChainStore:
         full = T.StructType(schema.fields + [T.StructField(BUCKET_COL, T.IntegerType())])
         if not self._exists(path):
             return self.spark.createDataFrame([], full)
-        df = self.spark.read.schema(full).parquet(path)
+        df = self.spark.read.schema(full).parquet(path).filter(F.col(height_col).isNotNull())
         if buckets is not None:
             df = df.filter(F.col(BUCKET_COL).isin(list(buckets)))
         if a is not None:
@@ -101,20 +105,21 @@ class ChainStore:
             rows = self.prepare(rows, columns, height_col, touched)
         if touched is not None and not touched:
             return rows
+        written = rows
+        if touched is not None and may_empty:
+            markers = self.spark.createDataFrame([(b,) for b in touched], f"{BUCKET_COL} int")
+            written = rows.unionByName(markers, allowMissingColumns=True)
+        self._overwrite(name, path, height_col, written, dynamic=touched is not None)
+        return rows
+
+    def _overwrite(self, name: str, path: str, height_col: str, rows: DataFrame, dynamic: bool) -> None:
         writer = (rows.hint("rebalance", BUCKET_COL)
                   .sortWithinPartitions(BUCKET_COL, height_col)
                   .write.mode("overwrite")
-                  .option("partitionOverwriteMode", "static" if touched is None else "dynamic"))
+                  .option("partitionOverwriteMode", "dynamic" if dynamic else "static"))
         for key in _BLOOM_KEYS[name]:
             writer = writer.option(f"parquet.bloom.filter.enabled#{key}", "true")
         writer.partitionBy(BUCKET_COL).parquet(path)
-        if touched is not None and may_empty:
-            present = {r[0] for r in rows.select(BUCKET_COL).distinct().collect()}
-            empty = self.spark.createDataFrame([], rows.drop(BUCKET_COL).schema)
-            for bucket in touched:
-                if bucket not in present:
-                    empty.write.mode("overwrite").parquet(f"{path}/{BUCKET_COL}={bucket}")
-        return rows
 
     def prepare(self, rows: DataFrame, columns: list[str], height_col: str,
                 touched: list[int] | None) -> DataFrame:
@@ -129,14 +134,16 @@ class ChainStore:
         if touched is not None:
             rows = rows.filter(F.col(BUCKET_COL).isin(touched))
         staged = materialize(rows)
-        if height_col == "number":
-            broken = checks.row_rule_breakers(staged, "blocks", checks.block_row_rules(), checks.block_key_text())
-        else:
-            broken = checks.row_rule_breakers(staged, "erc20_transfers", checks.transfer_row_rules(),
-                                              checks.transfer_key_text())
-        checks.raise_on_violations(broken)
+        checks.raise_on_violations(self._row_breakers(staged, height_col))
         return staged
 
+    @staticmethod
+    def _row_breakers(rows: DataFrame, height_col: str) -> DataFrame:
+        if height_col == "number":
+            return checks.row_rule_breakers(rows, "blocks", checks.block_row_rules(), checks.block_key_text())
+        return checks.row_rule_breakers(rows, "erc20_transfers", checks.transfer_row_rules(),
+                                        checks.transfer_key_text())
+
     def prepare_blocks(self, rows: DataFrame, buckets: Iterable[int] | None) -> DataFrame:
         touched = None if buckets is None else sorted(set(int(x) for x in buckets))
         return self.prepare(rows, BLOCK_COLUMNS, "number", touched)
@@ -150,7 +157,7 @@ class ChainStore:
         """Replace the given buckets of ``blocks`` (all of it when ``buckets`` is None).
 
         ``may_empty=False`` promises that every touched bucket keeps rows (true
-        of upserts and flag changes), which saves the pass that finds emptied ones.
+        of upserts and flag changes), so no marker rows are written.
         """
         return self._write("blocks", self.blocks_path, BLOCK_COLUMNS, "number", rows, buckets,
                            materialized, may_empty)
@@ -163,17 +170,37 @@ class ChainStore:
 
     def write_both(self, blocks: DataFrame, transfers: DataFrame,
                    block_buckets: Iterable[int] | None = None,
-                   transfer_buckets: Iterable[int] | None = None) -> None:
+                   transfer_buckets: Iterable[int] | None = None, may_empty: bool = True) -> None:
         """Transfers first, then blocks (see the module docstring)."""
-        self.write_transfers(transfers, transfer_buckets)
-        self.write_blocks(blocks, block_buckets)
+        self.write_transfers(transfers, transfer_buckets, may_empty=may_empty)
+        self.write_blocks(blocks, block_buckets, may_empty=may_empty)
 
-    def import_tables(self, blocks: DataFrame, transfers: DataFrame) -> "ChainStore":
-        """Load exported tables into this store, collapsing exact repeats.
+    def import_tables(self, blocks: DataFrame | None = None, transfers: DataFrame | None = None,
+                      strict: bool = False) -> "ChainStore":
+        """Load exported tables (either or both) into this store, collapsing exact repeats.
 
         Stored rows equal in ``id`` (blocks) or in ``(tx_hash, log_index)``
-        (transfers) are copies of one another, so one of each is kept.
+        (transfers) are copies of one another, so one of each is kept.  Rows
+        breaking a per-row table rule stop the load before anything is written.
+        ``strict`` also stops it when, copies aside, two rows share a key or a
+        height has two canonical blocks; exports taken after a crash can have
+        such heights, which the next ingestion repairs.
         """
-        self.write_both(blocks.dropDuplicates(["id"]),
-                        transfers.dropDuplicates(["tx_hash", "log_index"]))
+        loads = []
+        if transfers is not None:
+            loads.append(("erc20_transfers", self.transfers_path, TRANSFER_COLUMNS, "block_number", transfers,
+                          transfers.dropDuplicates(["tx_hash", "log_index"])))
+        if blocks is not None:
+            loads.append(("blocks", self.blocks_path, BLOCK_COLUMNS, "number", blocks,
+                          blocks.dropDuplicates(["id"])))
+        for name, _path, _columns, height_col, given, kept in loads:
+            broken = self._row_breakers(given, height_col)
+            if strict:
+                broken = checks.block_violations(kept) if name == "blocks" else checks.transfer_violations(kept)
+            checks.raise_on_violations(broken)
+        for name, path, columns, height_col, _given, kept in loads:
+            rows = kept.select(*columns, bucket_of(F.col(height_col), self.bucket_size).alias(BUCKET_COL))
+            if self._exists(path):   # the given table may be read from the files it replaces
+                rows = materialize(rows)
+            self._overwrite(name, path, height_col, rows, dynamic=False)
         return self

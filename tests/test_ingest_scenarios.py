@@ -241,3 +241,37 @@ def test_batch_boundaries_do_not_matter(spark, tmp_root):
     assert table_difference(whole.blocks(), pieces.blocks()) == 0
     assert table_difference(whole.transfers(), pieces.transfers()) == 0
     assert whole.blocks().schema[:len(BLOCKS)] == pieces.blocks().schema[:len(BLOCKS)]
+
+
+def test_reorg_near_the_tip_is_recovered(spark, tmp_root):
+    h, lg = chain_a(spark, 100, 120)
+    store = empty_store(spark, f"{tmp_root}/a")
+    ingest.ingest_range(store, feeds_of(spark, h, lg), 100, None, NOW)
+    hb = chain_headers("B", 100, 125, fork_from="A", fork_at=119, seq_start=1000, tip=125)
+    feeds = feeds_of(spark, hb, transfer_logs(hb, tx_prefix="txb"))
+    assert ingest.restart_ingest(store, feeds, 0, LATER).recovery is None      # 121 is not confirmed yet
+    assert ingest.recover_boundary(store, feeds_of(spark, h, lg), 121, LATER) is None
+    r = ingest.recover_boundary(store, feeds, 121, LATER)
+    assert (r.ancestor, r.depth, r.orphaned_blocks, r.orphaned_transfers) == (118, 3, 2, 4)
+    assert sorted(b.number for b in store.blocks().filter("NOT is_canonical").collect()) == [119, 120]
+
+
+def test_strict_import_stops_on_two_canonical_blocks(spark, tmp_root):
+    from chainkeep.operators.checks import ConstraintViolation
+    from chainkeep.sources.store import ChainStore
+    rows = [(i, hx(f"x{i}"), 7, hx("p"), NOW, NOW, NOW, True, None, "PENDING") for i in (1, 2)]
+    blocks = spark.createDataFrame(rows, BLOCKS)
+    assert ChainStore(spark, f"{tmp_root}/loose").import_tables(blocks).blocks().count() == 2
+    with pytest.raises(ConstraintViolation):
+        ChainStore(spark, f"{tmp_root}/strict").import_tables(blocks, strict=True)
+
+
+def test_log_scans_keep_range_ends_repeats_and_topic_counts(spark):
+    from chainkeep.sources.feeds import scan_logs_range, scan_transfer_logs
+    t = [TRANSFER_TOPIC, topic_of(addr("f")), topic_of(addr("t")), topic_of(addr("id"))]
+    rows = [(n, hx("b"), hx("tx"), n, addr("token"), topics, "0x", None, n)
+            for n, topics in [(1, t[:3]), (2, t[:3]), (2, t[:3]), (3, []), (4, t), (5, [hx("other")]), (6, t[:3])]]
+    logs = logs_df(spark, rows)
+    assert sorted(r.block_number for r in scan_logs_range(logs, 2, 5).collect()) == [2, 2, 3, 4, 5]
+    assert sorted(r.block_number for r in scan_transfer_logs(logs, 2, 5).collect()) == [2, 2, 4]
+    assert scan_logs_range(logs, 5, 2).count() == scan_transfer_logs(logs, 5, 2).count() == 0

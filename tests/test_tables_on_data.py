@@ -12,6 +12,7 @@ from chainkeep.functions.checksum import to_checksum_addresses
 from chainkeep.operators import audits, mutations
 from chainkeep.plans import feed_jobs, ingest, ingest_jobs, table_jobs
 from chainkeep.plans.defaults import DEFAULT_NOW
+from chainkeep.schemas import BLOCKS
 from chainkeep.sources.landed import read_table
 
 from .conftest import DATA_ROOT, data_folder
@@ -65,7 +66,7 @@ def test_update_block_corrections(spark):
         (1, made_up.upper().replace("0X", "0x"), 20, "0x" + "00" * 32, dt.datetime(2024, 1, 2), 5),
         (1, "0x" + "cd" * 32, 21, "0x" + "00" * 32, dt.datetime(2024, 1, 3), 3),     # older request loses
         (9, made_up, 20, "0x" + "00" * 32, dt.datetime(2024, 1, 2), 6),              # unknown id
-        (2, "0x" + "01" * 32, 10, "0x" + "00" * 32, dt.datetime(2024, 1, 2), 7),     # key of id 1
+        (2, made_up, 20, "0x" + "00" * 32, dt.datetime(2024, 1, 2), 7),              # key that id 1 now has
         (2, "0x12", 12, None, dt.datetime(2024, 1, 2), 8),                            # bad hash, NULL parent
     ], "id bigint, hash string, number bigint, parent_hash string, timestamp timestamp_ntz, requested_seq bigint")
     nxt, rejected = mutations.apply_block_corrections(stored, requests, bucket_size=10)
@@ -148,3 +149,39 @@ def test_update_block_equals_sequential_requests(spark, folder):
     nxt, _rejected = mutations.apply_block_corrections(blocks, requests)
     got = {r.id: tuple(r) for r in nxt.drop("height_bucket").collect()}
     assert got == sequential_corrections(blocks.collect(), requests.collect())
+
+
+def test_competing_corrections_apply_in_order(spark):
+    # Blocks and requests made up for the test: competing for a key, reusing a freed one, and a chain of refusals.
+    def h(i):
+        return "0x" + f"{i:02x}" * 32
+    t = dt.datetime(2024, 1, 1)
+    stored = spark.createDataFrame([(i, h(i), 10 + i, h(0), t, None, t, True, None, "PENDING") for i in range(1, 7)], BLOCKS)
+    moves = [(1, h(9), 50), (2, h(9), 50), (3, h(1), 11), (1, h(1), 11), (2, h(3), 13), (4, h(2), 12), (5, h(4), 14),
+             (6, h(5), 15), (6, h(4), 14), (4, h(4), 14), (1, h(1), 11), (3, h(9), 50)]
+    requests = spark.createDataFrame([(i, hash_, n, h(0), t, seq) for seq, (i, hash_, n) in enumerate(moves)],
+                                     "id bigint, hash string, number bigint, parent_hash string, timestamp timestamp_ntz, requested_seq bigint")
+    nxt, _rejected = mutations.apply_block_corrections(stored, requests)
+    got = {r.id: tuple(r) for r in nxt.drop("height_bucket").collect()}
+    assert got == sequential_corrections(stored.collect(), requests.collect())
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_repair_adds_and_refreshes_and_then_rests(spark, folder):
+    d = data_folder(folder)
+    feeds, store = ingest_jobs.landed_feeds(spark, d), table_jobs.working_store(spark, d, "repair-test")
+    before = {(r.tx_hash, r.log_index): r for r in store.transfers().drop("height_bucket").collect()}
+    canon = {(b.number, b.hash.lower()) for b in store.blocks().collect() if b.is_canonical}
+    agreed = {(v.number, v.hash) for v in feed_jobs.node_view(spark, d).collect()} & canon
+    logs = sorted((r for r in feed_jobs.decode_erc20_transfers(spark, d).collect()
+                   if (r.block_number, r.block_hash) in agreed and not r.removed), key=lambda r: (r.block_number, r.observed_seq))
+    want = dict(before)
+    for r in reversed(logs):
+        want[r.tx_hash, r.log_index] = (r.tx_hash, r.log_index, r.block_number, r.from_address, r.to_address, r.value,
+                                        True, None, r.token_address)
+    ingest.repair_transfers(store, feeds, f"{store.root}/first")
+    assert {(r.tx_hash, r.log_index): r for r in store.transfers().drop("height_bucket").collect()} == want
+    report = {(r.tx_hash, r.log_index): r.change for r in spark.read.parquet(f"{store.root}/first").collect()}
+    assert report == {k: "changed" if k in before else "added" for k in want if want[k] != before.get(k)}
+    ingest.repair_transfers(store, feeds, f"{store.root}/second")
+    assert spark.read.parquet(f"{store.root}/second").count() == 0
