@@ -122,7 +122,8 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = TOP, pivots: in
             out[mine, 0], out[mine, 1] = square.argmin(axis=1), np.sqrt(np.maximum(square.min(axis=1), 0))
         return pd.DataFrame({"cell": out[:, 0].astype("int32"), "far": out[:, 1]})
 
-    placed = materialize(vectors.select("vec_id", "v", F.size("v").alias("n"), nearest("v").alias("at"))
+    # Copies of a row would take places among the k best of their shard.
+    placed = materialize(vectors.distinct().select("vec_id", "v", F.size("v").alias("n"), nearest("v").alias("at"))
                          .select("vec_id", "v", "n", "at.*"), "cells")
     cells = {(r["n"], r["cell"]): (r["far"], r["rows"]) for r in
              placed.groupBy("n", "cell").agg(F.max("far").alias("far"), F.count("*").alias("rows")).collect()}

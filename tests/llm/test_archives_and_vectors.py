@@ -31,6 +31,7 @@ def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(1)
     v = np.vstack([rng.integers(-20, 20, (700, 6)), np.tile(rng.integers(-20, 20, 6), (300, 1))])
     rows = [(i, [float(x) for x in row]) for i, row in enumerate(v)] + [(2000, None), (None, [1.0] * 6)]
+    rows += 6 * rows[:700:3]
     vectors = spark.createDataFrame(rows, "vec_id bigint, v array<double>")
     got = vector_search.top_matches(vectors, vectors.filter("vec_id % 20 = 0"), 5, pivots=8, shard=100)
     want = []
