@@ -24,17 +24,17 @@ from chainkeep.session import materialize
 TARGETS = {"good": 0.9, "poor": 0.1, "toxic": 0.0}
 #: Labelled documents of each domain that the fit reads at most.
 SLOTS = 2000
-FEATURES = 1 << 14
+#: So many that a word that marks a domain shares its number with hardly any other.
+FEATURES = 1 << 24
 #: Documents by which a feature's share in a domain is drawn to its share in all.
 PRIOR = 10.0
 ROUNDS = 15
 TOLERANCE = 0.01
-#: A feature marks a domain if its documents there exceed what chance gives by so many standard deviations, if it is
-#: so many times as frequent there as usual, and if its share of the documents is so much larger. This leaves out words
-#: that go with a language, or with one much copied passage.
+#: A feature marks a domain if its documents there exceed what chance gives by so many standard deviations, and if it is
+#: so many times as frequent there as usual. How many of the domain's documents have it does not count, so that words of
+#: languages with few documents can mark a domain too.
 DEVIATIONS = 4.0
 RATIO = 2.0
-SHARE = 0.1
 SYMBOLS = "!*&%$#|<>{}[]=~^_"
 #: Rates this near to a whole number count as that number.
 SNAP = 0.05
@@ -58,8 +58,18 @@ def _features(rows: DataFrame, *keep: str) -> DataFrame:
             .select(*keep, "tokens", F.pmod(F.xxhash64("w"), F.lit(FEATURES)).cast("int").alias("feature")))
 
 
+def _exceeds_chance(inside: Column, found: Column, part: float) -> Column:
+    """Whether a domain with this part of all documents has more of those found than chance gives.
+
+    The likelihood ratio is used since it also holds for words of a few documents.
+    """
+    outside = found - inside
+    surplus = inside * (F.log(inside) - F.log(found * part)) + F.coalesce(outside * (F.log(outside) - F.log(found * (1 - part))), F.lit(0.0))
+    return (inside > found * part) & (2 * surplus > DEVIATIONS ** 2)
+
+
 def fit_domains(docs: DataFrame, labels: DataFrame, domains: list[str]) -> tuple[DataFrame, dict[str, float]]:
-    """Weight of each feature for each domain (FEATURES rows at most), and the weight of a text without any."""
+    """Weight of each feature for each domain (only features that mark one), and the weight of a text without any."""
     key = F.xxhash64("doc_id")
     known = labels.select("doc_id", domain().alias("domain")).filter(F.col("domain").isin(domains) & F.col("doc_id").isNotNull())
     sample = (known.groupBy("domain", F.pmod(key, F.lit(SLOTS)).alias("slot")).agg(F.min_by("doc_id", key).alias("doc_id"))
@@ -69,13 +79,13 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domains: list[str]) -> tuple
     found = _features(texts, "doc_id", "domain").distinct()
     counts = materialize(found.groupBy("feature").agg(*[F.count_if(F.col("domain") == d).alias(d) for d in domains]), "features")
     sizes = {r["domain"]: r["count"] for r in sample.groupBy("domain").count().collect()}
-    share = sum((F.col(d) for d in domains), F.lit(0)) / max(1, sum(sizes.values()))
+    found_in, known_texts = sum((F.col(d) for d in domains), F.lit(0)), max(1, sum(sizes.values()))
+    share = found_in / known_texts
     size = {d: sizes.get(d, 0) for d in domains}
     own = {d: (F.col(d) + PRIOR * share) / (size[d] + PRIOR) for d in domains}
     marks = F.lit(False)
     for d in domains:
-        marks |= ((F.col(d) - size[d] * share > DEVIATIONS * F.sqrt(size[d] * share + 1)) & (own[d] > RATIO * share)
-                  & (own[d] - share > SHARE))
+        marks |= _exceeds_chance(F.col(d), found_in, size[d] / known_texts) & (own[d] > RATIO * share)
     inside = lambda p: F.least(F.greatest(p, F.lit(1e-4)), F.lit(1 - 1e-4))
     columns = [c for d in domains for c in (F.log(inside(own[d]) / inside(share)).alias(d),
                                             F.log((1 - inside(own[d])) / (1 - inside(share))).alias(f"no_{d}"))]
@@ -94,7 +104,7 @@ def domain_posteriors(docs: DataFrame, weights: DataFrame, start: dict[str, floa
     domains = list(start)
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*[c.alias(n) for n, c in keep.items()]).alias("kept"),
                        F.coalesce("text", F.lit("")).alias("body"))
-    # FEATURES rows at most, whatever the corpus.
+    # The weights come from a sample of fixed size, whatever the corpus.
     scored = _features(rows, "row", "kept").join(F.broadcast(weights), "feature", "left")
     sums = scored.groupBy("row", "kept", "tokens").agg(*[(F.coalesce(F.sum(d), F.lit(0.0)) + start[d]).alias(d) for d in domains])
     top = F.greatest(*domains) if len(domains) > 1 else F.col(domains[0])

@@ -158,3 +158,12 @@ def test_rates_meet_the_targets(spark):
     assert sorted(r.doc_id for r in mixed.collect()) == [i for i in range(400) if i % 5]
     assert mixing.mix(docs.limit(0), labels).count() == 0
 
+
+def test_words_of_a_small_language_mark_a_domain(spark):
+    """Labels and texts are made up; "vile" and "fies" stand for toxic words of two languages."""
+    text = lambda i: ("vile " if i % 5 == 0 else "") + "plain words here" if i % 10 else ("fies " if i % 100 == 0 else "") + "einfache worte hier"
+    docs = spark.createDataFrame([(i, text(i), None, "a", 1) for i in range(2000)], SCHEMA)
+    toxic = {i for i in range(2000) if "vile" in text(i) or "fies" in text(i)}
+    labels = spark.createDataFrame([(i, 1, int(i in toxic)) for i in range(2000)], "doc_id bigint, quality int, toxic int")
+    rates = mixing.mixing_rates(docs, labels, {"doc_id": docs.doc_id}, {"good": 1.0, "toxic": 0.0}).collect()
+    assert {r.doc_id for r in rates if r.toxic > 0.5} == toxic
