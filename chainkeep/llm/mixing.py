@@ -30,14 +30,15 @@ FEATURES = 1 << 24
 PRIOR = 10.0
 ROUNDS = 15
 TOLERANCE = 0.01
+#: Rates this near to a whole number of copies count as that number. Small rates stay, or a domain thinned out by much
+#: would vanish.
+SNAP = 0.05
 #: A feature marks a domain if its documents there exceed what chance gives by so many standard deviations, and if it is
 #: so many times as frequent there as usual. How many of the domain's documents have it does not count, so that words of
 #: languages with few documents can mark a domain too.
 DEVIATIONS = 4.0
 RATIO = 2.0
 SYMBOLS = "!*&%$#|<>{}[]=~^_"
-#: Rates this near to a whole number count as that number.
-SNAP = 0.05
 
 
 def domain() -> Column:
@@ -133,7 +134,7 @@ def fit_rates(rows: DataFrame, targets: dict[str, float], rounds: int = ROUNDS)
         rate = F.greatest(F.lit(0.0), rate - sum((F.col(d) * error[d] for d in domains), F.lit(0.0)))
         found = rows.select("tokens", *domains, rate.alias("rate")).agg(*[F.sum(F.col("tokens") * F.col("rate") * F.col(d)).alias(d) for d in domains]).first()
         now = {d: found[d] or 0.0 for d in domains}
-    return F.when(F.abs(rate - F.round(rate)) <= SNAP, F.round(rate)).otherwise(rate)
+    return F.when((F.round(rate) > 0) & (F.abs(rate - F.round(rate)) <= SNAP), F.round(rate)).otherwise(rate)
 
 
 def mixing_rates(docs: DataFrame, labels: DataFrame, keep: dict[str, Column], targets: dict[str, float] | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from chainkeep.llm import language_id, mixing, packing, personal_data, repeated_text, simhash, token_counts, winnowing
@@ -167,3 +168,10 @@ def test_words_of_a_small_language_mark_a_domain(spark):
     labels = spark.createDataFrame([(i, 1, int(i in toxic)) for i in range(2000)], "doc_id bigint, quality int, toxic int")
     rates = mixing.mixing_rates(docs, labels, {"doc_id": docs.doc_id}, {"good": 1.0, "toxic": 0.0}).collect()
     assert {r.doc_id for r in rates if r.toxic > 0.5} == toxic
+
+
+def test_small_rates_keep_their_share(spark):
+    rows = spark.createDataFrame([(10, float(i % 5 == 0), float(i % 5 > 0)) for i in range(500)], "tokens int, good double, poor double")
+    rate = mixing.fit_rates(rows, {"good": 0.9, "poor": 0.1})
+    tokens = rows.groupBy("good").agg(F.sum(F.col("tokens") * rate).alias("n")).collect()
+    assert {r.good: round(r.n) for r in tokens} == {1.0: 1000, 0.0: 111}
