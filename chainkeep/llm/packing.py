@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from chainkeep.llm import token_counts
 from chainkeep.session import materialize
 
 BUCKETS = 16
@@ -80,6 +81,6 @@ def pack(rows: DataFrame, length: str = "n_tokens", order: Column | None = None,
 
 
 def document_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bucket and batch of every document by its estimated length."""
+    """Bucket and batch of every document by its length in tokens."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return pack(materialize(docs.select("doc_id", estimated_tokens().alias("n_tokens")), "lengths"))
+    return pack(materialize(docs.select("doc_id", token_counts.token_count()("text").alias("n_tokens")), "lengths"))

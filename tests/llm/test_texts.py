@@ -150,6 +150,14 @@ def test_batches_keep_the_budget(spark, docs):
     assert packing.pack(spark.createDataFrame([], "n_tokens bigint")).count() == 0
 
 
+def test_batches_are_measured_in_tokens(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    library = Tokenizer.from_file(VOCABULARY)
+    want = [(r.doc_id, len(library.encode(r.text or "", add_special_tokens=False).ids)) for r in docs.collect()]
+    got = packing.document_batches(spark, str(tmp_path)).select("doc_id", "n_tokens").collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
+
+
 def test_rates_meet_the_targets(spark):
     """Labels and texts are made up; the marked word stands for a toxic one."""
     rows = [(i, ("vile " if i % 5 == 0 else "") + "plain words here and there", "en", "a", 1) for i in range(400)]
