@@ -36,12 +36,16 @@ def _hashed_lines(min_chars: int):
     """(row, text) batches to the hash of each line, without blanks at its ends and with A-Z in lower case."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row, text in zip(batch["row"], batch["text"]):
+            hashes, at, held = [], [], []
+            for text in batch["text"]:
                 keys = [line.strip(BLANKS).lower() for line in text.split(b"\n")]
-                at = [i for i, key in enumerate(keys) if len(key.decode()) >= min_chars]
-                if at:
-                    halves = np.frombuffer(b"".join(xxh3_128_digest(keys[i]) for i in at), np.int64).reshape(-1, 2)
-                    yield pd.DataFrame({"a": halves[:, 0], "b": halves[:, 1], "row": row, "line": np.array(at, np.int32)})
+                # A character has four bytes at most.
+                some = [i for i, key in enumerate(keys) if len(key) >= 4 * min_chars or len(key.decode()) >= min_chars]
+                hashes += [xxh3_128_digest(keys[i]) for i in some]
+                at += some
+                held.append(len(some))
+            halves = np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 2)
+            yield pd.DataFrame({"a": halves[:, 0], "b": halves[:, 1], "row": np.repeat(batch["row"].to_numpy(), held), "line": np.array(at, np.int32)})
     return run
 
 
