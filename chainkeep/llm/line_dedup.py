@@ -137,7 +137,8 @@ def keep_bitmaps(docs: DataFrame, keep: list[str], text: str = "text", min_docum
     shared = found.filter("row is not null and a is null").select("row", "line").unionByName(
         found.filter("row is not null").join(F.broadcast(spread), ["a", "b"], "left_semi").select("row", "line"))
     dropped = shared.groupBy("row").agg(F.collect_list("line").alias("dropped"))
-    counted = (rows.join(dropped, "row", "left")
+    # One plan for every size: the other side grows with the documents.
+    counted = (rows.join(dropped.hint("merge"), "row", "left")
                .select("doc", (F.regexp_count(body, F.lit("\n")) + 1).cast("bigint").alias("n_lines"), "dropped"))
     return counted.select(*[F.col("doc")[c].alias(c) for c in keep], "n_lines",
                           F.coalesce(F.size("dropped"), F.lit(0)).cast("bigint").alias("n_dropped"),
