@@ -8,7 +8,7 @@ tokens, so the count of a text is the sum along its path.  The number may be
 negative, where a character joins tokens that were apart so far.
 
 Transitions are determinised when a text first takes them, and kept up to a
-fixed number; beyond it the table starts anew, which changes no result.
+fixed number; those beyond it are found anew each time, which changes no result.
 """
 
 from __future__ import annotations
@@ -69,7 +69,10 @@ class TokenTransducer:
             if t < 256 or self._first_join(*self.parts[t]) == t:
                 self._insert(word, t)
         self.max_transitions = max_transitions
-        self._reset()
+        self.states: dict[tuple, _State] = {}
+        self.built = 0
+        self.apart = functools.lru_cache(maxsize=200_000)(lambda a, b: self._first_join(a, b) is None)
+        self.start = self._state(("start",))
 
     def _edge(self, t: int, side: int) -> list[int]:
         """Tokens that stand at one end of ``t`` while it is put together, the last being ``t``."""
@@ -110,16 +113,12 @@ class TokenTransducer:
             else:
                 j += 1
 
-    def _reset(self) -> None:
-        self.states: dict[tuple, _State] = {}
-        self.built = 0
-        self.apart = functools.lru_cache(maxsize=200_000)(lambda a, b: self._first_join(a, b) is None)
-        self.start = self._state(("start",))
-
     def _state(self, key: tuple) -> _State:
         state = self.states.get(key)
         if state is None:
-            state = self.states[key] = _State(self, key)
+            state = _State(self, key)
+            if self.built < self.max_transitions:
+                self.states[key] = state
         return state
 
     # One piece of text: open places are (trie node, token before the place, tokens up to it less tokens so far).
@@ -161,10 +160,10 @@ class TokenTransducer:
     def extend(self, state: _State, ch: str) -> tuple[_State, int]:
         """Determinise one transition."""
         key, n = self._step(state.key, ch)
-        if self.built >= self.max_transitions:
-            self._reset()
-        self.built += 1
-        state[ch] = out = (self._state(key), n)
+        out = self._state(key), n
+        if self.built < self.max_transitions:
+            self.built += 1
+            state[ch] = out
         return out
 
     def _step(self, key: tuple, ch: str) -> tuple[tuple, int]:
