@@ -14,7 +14,9 @@ DataFrame functions do all of the work.
 from __future__ import annotations
 
 import math
+import warnings
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +31,8 @@ FEATURES = 1 << 24
 #: Documents by which a feature's share in a domain is drawn to its share in all.
 PRIOR = 10.0
 ROUNDS = 15
-TOLERANCE = 0.01
-#: Rates this near to a whole number of copies count as that number. Small rates stay, or a domain thinned out by much
-#: would vanish.
-SNAP = 0.05
+#: Part of all tokens by which a domain may miss its target.
+TOLERANCE = 0.001
 #: A feature marks a domain if its documents there exceed what chance gives by so many standard deviations, and if it is
 #: so many times as frequent there as usual. How many of the domain's documents have it does not count, so that words of
 #: languages with few documents can mark a domain too.
@@ -118,23 +118,37 @@ def fit_rates(rows: DataFrame, targets: dict[str, float], rounds: int = ROUNDS)
     """The rate of each document as a column over tokens and domain probabilities.
 
     A round moves every rate against the residuals of its domains, weighted by
-    their probabilities, and not below zero.  Rates need no storage: they follow
-    from the residuals of all rounds.
+    its probabilities, and not below zero.  The step is scaled by the products of
+    the probabilities over the documents that still have a rate, so it meets the
+    targets at once unless more rates reach zero.  Rates need no storage: they
+    follow from the steps of all rounds.  Targets that cannot be met give a
+    warning, and the nearest shares.
     """
     domains = list(targets)
-    have = rows.agg(*[F.sum(F.col("tokens") * F.col(d)).alias(d) for d in domains]).first()
-    have = {d: have[d] or 0.0 for d in domains}
-    total = have[domains[0]] / targets[domains[0]]
+    pairs = [(d, e) for i, d in enumerate(domains) for e in domains[i:]]
+
+    def totals(rate: Column) -> tuple[np.ndarray, np.ndarray]:
+        held = F.when(F.col("rate") > 0, F.col("tokens")).otherwise(0)
+        sums = (rows.select("tokens", *domains, rate.alias("rate"))
+                .agg(*[F.sum(F.col("tokens") * F.col("rate") * F.col(d)) for d in domains],
+                     *[F.sum(held * F.col(d) * F.col(e)) for d, e in pairs]).first())
+        products = {pair: x or 0.0 for pair, x in zip(pairs, sums[len(domains):])}
+        return (np.array([x or 0.0 for x in sums[:len(domains)]]),
+                np.array([[products.get((d, e), products.get((e, d))) for e in domains] for d in domains]))
+
     rate = F.lit(1.0)
-    now = have
+    now, products = totals(rate)
+    wanted = now[0] / targets[domains[0]] * np.array([targets[d] for d in domains])
     for _ in range(rounds):
-        error = {d: (now[d] - total * targets[d]) / have[d] if have[d] else 0.0 for d in domains}
-        if max(map(abs, error.values())) < TOLERANCE:
-            break
-        rate = F.greatest(F.lit(0.0), rate - sum((F.col(d) * error[d] for d in domains), F.lit(0.0)))
-        found = rows.select("tokens", *domains, rate.alias("rate")).agg(*[F.sum(F.col("tokens") * F.col("rate") * F.col(d)).alias(d) for d in domains]).first()
-        now = {d: found[d] or 0.0 for d in domains}
-    return F.when((F.round(rate) > 0) & (F.abs(rate - F.round(rate)) <= SNAP), F.round(rate)).otherwise(rate)
+        if np.abs(now - wanted).max() <= TOLERANCE * wanted.sum():
+            return rate
+        step = np.linalg.lstsq(products, now - wanted, rcond=1e-9)[0]
+        rate = F.greatest(F.lit(0.0), rate - sum((F.col(d) * float(s) for d, s in zip(domains, step)), F.lit(0.0)))
+        now, products = totals(rate)
+    if np.abs(now - wanted).max() > TOLERANCE * wanted.sum():
+        found = {d: round(float(n / max(now.sum(), 1e-300)), 4) for d, n in zip(domains, now)}
+        warnings.warn(f"shares {found} miss their targets {targets}")
+    return rate
 
 
 def mixing_rates(docs: DataFrame, labels: DataFrame, keep: dict[str, Column], targets: dict[str, float] | None = None) -> DataFrame:

@@ -154,7 +154,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     Size and digest of a response are taken from the payload as read, those of a
     revisit from its header, which speak of the full payload.
     """
-    lines = spark.read.schema("offset bigint, length bigint, record_id string").csv(f"{folder}/*.idx", sep="\t", quote="")
+    lines = spark.read.schema("offset bigint, length bigint, record_id string").csv(folder, sep="\t", quote="", pathGlobFilter="*.idx")
     index = lines.select(F.regexp_replace(F.input_file_name(), "[.]idx$", "").alias("archive"), "offset", "length")
 
     def fetched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -27,6 +27,10 @@ def test_archive_round_trip(spark, tmp_path):
     assert {r.refers_to for r in back if r.record_type == "revisit"} == {"1"}
 
 
+def test_no_archives(spark, tmp_path):
+    assert warc.read_archives(spark, f"file://{tmp_path}").count() == 0
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(1)
     v = np.vstack([rng.integers(-20, 20, (700, 6)), np.tile(rng.integers(-20, 20, 6), (300, 1))])

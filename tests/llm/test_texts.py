@@ -163,8 +163,9 @@ def test_rates_meet_the_targets(spark):
     rows = [(i, ("vile " if i % 5 == 0 else "") + "plain words here and there", "en", "a", 1) for i in range(400)]
     labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(0, 400, 2)] + [(None, 1, 0)], "doc_id bigint, quality int, toxic int")
     docs = spark.createDataFrame(rows, SCHEMA)
-    mixed = mixing.mix(docs, labels, {"good": 1.0, "toxic": 0.0})
-    assert sorted(r.doc_id for r in mixed.collect()) == [i for i in range(400) if i % 5]
+    mixed = [r.doc_id for r in mixing.mix(docs, labels, {"good": 1.0, "toxic": 0.0}).collect()]
+    assert {i for i in mixed if i % 5} == {i for i in range(400) if i % 5} and len([i for i in mixed if i % 5 == 0]) <= 4
+    assert len(mixed) < 340
     assert mixing.mix(docs.limit(0), labels).count() == 0
 
 
@@ -178,6 +179,16 @@ def test_words_of_a_small_language_mark_a_domain(spark):
     assert {r.doc_id for r in rates if r.toxic > 0.5} == toxic
 
 
+def test_mixed_probabilities_meet_the_targets(spark):
+    """Two equal groups, one poor with probability 0.1 and one with 0.4: a tenth of the tokens can be poor."""
+    rows = spark.createDataFrame([(10 + i % 7, 1 - p, p) for i in range(500) for p in (0.1, 0.4)], "tokens int, good double, poor double")
+    rate = mixing.fit_rates(rows, {"good": 0.9, "poor": 0.1})
+    tokens = rows.select(*[F.sum(F.col("tokens") * rate * F.col(d)).alias(d) for d in ("good", "poor")], F.min(rate).alias("low")).first()
+    assert abs(tokens.poor / (tokens.good + tokens.poor) - 0.1) < 0.002 and tokens.low >= 0
+    with pytest.warns(UserWarning, match="miss their targets"):
+        mixing.fit_rates(rows, {"good": 0.99, "poor": 0.01})
+
+
 def test_small_rates_keep_their_share(spark):
     rows = spark.createDataFrame([(10, float(i % 5 == 0), float(i % 5 > 0)) for i in range(500)], "tokens int, good double, poor double")
     rate = mixing.fit_rates(rows, {"good": 0.9, "poor": 0.1})
