@@ -50,6 +50,13 @@ def detect_reorg(batch: DataFrame, stored: DataFrame) -> DataFrame:
             .select("number", "parent_hash", from_batch.alias("prev_from_batch")))
 
 
+def replaced_blocks(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Stored canonical blocks whose height has another hash in ``batch``."""
+    node = batch.select("number", F.lower("hash").alias("_node_hash"))
+    return (stored.filter("is_canonical").join(node, "number")
+            .filter(F.lower("hash") != F.col("_node_hash")).drop("_node_hash"))
+
+
 def ancestor_search(spark: SparkSession, view: DataFrame, stored: DataFrame, n: int,
                     max_depth: int = ANCESTOR_SEARCH_DEPTH) -> DataFrame:
     """One row describing the common-ancestor search below height ``n``.

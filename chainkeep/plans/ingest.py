@@ -10,17 +10,17 @@ one block at a time:
    height below (in the batch, else stored canonical);
 3. if the first block does not link to the stored chain, the common
    ancestor ``h`` is searched in a bounded window, everything stored above
-   ``h`` is orphaned and the range restarts at ``h + 1``; a later broken link
-   ends the range before it;
+   ``h`` is orphaned and the range restarts at ``h + 1``; stored blocks further
+   up that the node has replaced are orphaned with everything above them; a later
+   broken link ends the range before it;
 4. the logs of the ingested blocks are decoded and upserted, the blocks are
    upserted and stamped as processed;
 5. both next states are staged, checked against the per-row table rules and
-   written, transfers first.
+   written as one change.
 
 Only a handful of scalars (tip, first height, lowest broken link, ancestor,
 touched buckets) reach the Spark driver.  Re-running with the same ``now``
-writes the same tables, which is what makes a crash between the two writes,
-or a repeated delivery, harmless.
+writes the same tables, which makes a repeated delivery harmless.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainkeep.operators import mutations
-from chainkeep.operators.chain import detect_reorg, find_common_ancestor, resume_range
+from chainkeep.operators.chain import detect_reorg, find_common_ancestor, replaced_blocks
 from chainkeep.operators.decode import decode_erc20_transfers, project_block_headers
 from chainkeep.schemas import (ANCESTOR_SEARCH_DEPTH, BUCKET_COL, DEEP_REORG_DEPTH,
                                DEFAULT_INGESTION_DEPTH, DEFAULT_SAFE_DEPTH)
@@ -95,6 +95,7 @@ class IngestOutcome:
     first: int | None = None
     last: int | None = None
     blocks_ingested: int = 0
+    heights: DataFrame | None = None   # those ingested (``number``)
     recovery: Recovery | None = None
     block_buckets: list[int] = field(default_factory=list)
     transfer_buckets: list[int] = field(default_factory=list)
@@ -132,45 +133,50 @@ def ingest_range(store: ChainStore, feeds: Feeds, start: int, end: int | None,
         return outcome
 
     flagged = _scalar(detect_reorg(batch, store.blocks(first - 1, hi)).agg(F.min("number")))
-    ancestor = None
-    if flagged is not None and flagged == first and recover:
+    ancestor, detected, further_up = None, first, False
+    if flagged == first and recover:
         ancestor = find_common_ancestor(spark, view, store.blocks(first - 1002, first - 1), first)
-        depth_found = first - ancestor
-        above_b = store.blocks(a=ancestor + 1).agg(F.count("*"), F.max("number")).first()
-        above_t = store.transfers(a=ancestor + 1).agg(F.count("*"), F.max("block_number")).first()
-        outcome.recovery = Recovery(
-            detected_at_height=first, ancestor=ancestor, depth=depth_found,
-            deep=depth_found > DEEP_REORG_DEPTH,
-            orphaned_blocks=above_b[0], orphaned_transfers=above_t[0])
         batch = view.filter(F.col("number").between(ancestor + 1, hi))
-        stored_after = mutations.orphan_blocks(store.blocks(ancestor, hi), ancestor, now)
         first, top = batch.agg(F.min("number"), F.max("number")).first()
-        flagged = (None if first is None else
-                   _scalar(detect_reorg(batch, stored_after).agg(F.min("number"))))
-        outcome.block_buckets = store.buckets_between(ancestor + 1, above_b[1]) if above_b[1] else []
-        outcome.transfer_buckets = store.buckets_between(ancestor + 1, above_t[1]) if above_t[1] else []
+    elif recover:
+        # The first block links, but the node has replaced stored blocks further up.
+        replaced = _scalar(replaced_blocks(batch, store.blocks(first, hi)).agg(F.min("number")))
+        if replaced is not None:
+            ancestor, detected, further_up = replaced - 1, replaced + 1, True
+    if ancestor is not None and first is not None:
+        stored_after = mutations.orphan_blocks(store.blocks(min(ancestor, first - 1), hi), ancestor, now)
+        flagged = _scalar(detect_reorg(batch, stored_after).agg(F.min("number")))
     if first is None:
         last = None
     elif flagged is not None:
         last = flagged - 1
     else:
         last = top
+    if further_up and last <= ancestor:
+        ancestor = None   # the range ends below the replaced blocks
+    if ancestor is not None:
+        above_b = store.blocks(a=ancestor + 1).agg(F.count("*"), F.max("number")).first()
+        above_t = store.transfers(a=ancestor + 1).agg(F.count("*"), F.max("block_number")).first()
+        outcome.recovery = Recovery(
+            detected_at_height=detected, ancestor=ancestor, depth=detected - ancestor,
+            deep=detected - ancestor > DEEP_REORG_DEPTH,
+            orphaned_blocks=above_b[0], orphaned_transfers=above_t[0])
+        outcome.block_buckets = store.buckets_between(ancestor + 1, above_b[1]) if above_b[1] else []
+        outcome.transfer_buckets = store.buckets_between(ancestor + 1, above_t[1]) if above_t[1] else []
     ingest = batch.filter(F.col("number") <= last) if last is not None and last >= first else None
 
     decoded = None
     if ingest is not None:
-        outcome.first, outcome.last = first, last
+        outcome.first, outcome.last, outcome.heights = first, last, ingest.select("number")
         outcome.blocks_ingested = ingest.count()
         logs = block_logs(ingest, feeds.logs_between(first, last))
         decoded = materialize(decode_erc20_transfers(logs), "ingest-decoded")
-        hit_buckets = stored_key_buckets(store, decoded)
         outcome.block_buckets = sorted(set(outcome.block_buckets) | set(store.buckets_between(first, last)))
-        outcome.transfer_buckets = sorted(set(outcome.transfer_buckets)
-                                          | set(store.buckets_between(first, last)) | set(hit_buckets))
+        outcome.transfer_buckets = sorted(set(outcome.transfer_buckets) | set(store.buckets_between(first, last))
+                                          | set(store.transfer_buckets(decoded)))
     if not outcome.wrote:
         return outcome
 
-    base_id = _scalar(store.blocks().agg(F.coalesce(F.max("id"), F.lit(0))))
     blocks_next = store.blocks(buckets=outcome.block_buckets)
     transfers_next = store.transfers(buckets=outcome.transfer_buckets)
     if ancestor is not None:
@@ -178,42 +184,15 @@ def ingest_range(store: ChainStore, feeds: Feeds, start: int, end: int | None,
         transfers_next = mutations.orphan_transfers(transfers_next, ancestor, now)
     if ingest is not None:
         blocks_next = mutations.upsert_blocks(blocks_next, project_block_headers(ingest), now,
-                                              F.lit(base_id), first, store.bucket_size)
+                                              F.lit(store.highest_id()), first, store.bucket_size)
         blocks_next = mutations.mark_processed(blocks_next, first, last, now,
                                                heights=ingest.select("number"))
         transfers_next = mutations.upsert_transfers(transfers_next, decoded, store.bucket_size)
-    transfers_next = store.prepare_transfers(transfers_next, outcome.transfer_buckets)
-    blocks_next = store.prepare_blocks(blocks_next, outcome.block_buckets)
     # Upserts, stamps and orphaning never remove rows, so no bucket empties.
-    store.write_transfers(transfers_next, outcome.transfer_buckets, materialized=True, may_empty=False)
-    store.write_blocks(blocks_next, outcome.block_buckets, materialized=True, may_empty=False)
+    store.write_both(blocks_next, transfers_next, outcome.block_buckets, outcome.transfer_buckets, may_empty=False)
     return outcome
 
 
-# Up to this many distinct transaction hashes, a key probe is pushed into the
-# Parquet scan as an IN filter (row-group statistics and Bloom filters skip
-# almost everything); larger batches scan the key columns instead.
-PROBE_PUSHDOWN_KEYS = 1000
-
-
-def stored_key_buckets(store: ChainStore, decoded: DataFrame) -> list[int]:
-    """Buckets holding stored transfers under any key of ``decoded``.
-
-    A revived transfer keeps its old height, so a key can be stored in any
-    bucket; the probe therefore covers the whole table.  Stored hashes are
-    lowercase (the store checks every row it writes), so an equality filter
-    on the raw column is exact.
-    """
-    keys = decoded.select(F.lower("tx_hash").alias("_tx"), F.col("log_index").alias("_li")).distinct()
-    stored = store.transfers().select("tx_hash", F.col("log_index").alias("_li"), BUCKET_COL)
-    txs = keys.select("_tx").distinct()
-    if txs.count() <= PROBE_PUSHDOWN_KEYS:
-        stored = stored.filter(F.col("tx_hash").isin([r[0] for r in txs.collect()]))
-    hit = (stored.join(keys, (F.col("tx_hash") == keys._tx) & (stored._li == keys._li), "left_semi")
-           .select(BUCKET_COL).distinct())
-    return [r[0] for r in hit.collect()]
-
-
 def add_late_logs(store: ChainStore, logs: DataFrame) -> int:
     """Store transfers of logs that landed after their block was processed; returns how many.
 
@@ -229,16 +208,17 @@ def add_late_logs(store: ChainStore, logs: DataFrame) -> int:
     late = materialize(decode_erc20_transfers(block_logs(known, logs)), "late-transfers")
     found = late.count()
     if found:
-        buckets = sorted(set(landed) | set(stored_key_buckets(store, late)))
+        buckets = sorted(set(landed) | set(store.transfer_buckets(late)))
         merged = mutations.upsert_transfers(store.transfers(buckets=buckets), late, store.bucket_size)
-        store.write_transfers(store.prepare_transfers(merged, buckets), buckets, materialized=True, may_empty=False)
+        store.write_transfers(merged, buckets, may_empty=False)
     return found
 
 
 def resume_bounds(store: ChainStore, feeds: Feeds, start_block: int,
                   depth: int = DEFAULT_INGESTION_DEPTH) -> tuple[int, int] | None:
-    row = resume_range(store.blocks(), feeds.tip_frame(), start_block, depth).first()
-    return None if row is None else (int(row["start_height"]), int(row["end_height"]))
+    """Heights of a restart, as ``resume_range`` gives them, from the store's summary; None without a tip."""
+    tip, checkpoint = feeds.tip_value(), store.checkpoint()
+    return None if tip is None else (checkpoint + 1 if checkpoint else start_block, tip - depth)
 
 
 def restart_ingest(store: ChainStore, feeds: Feeds, start_block: int, now: dt.datetime,
@@ -291,7 +271,7 @@ def repair_transfers(store: ChainStore, feeds: Feeds, report_path: str) -> None:
     decoded = decode_erc20_transfers(block_logs(agreed, feeds.logs))
     found = materialize(mutations.first_payload_per_key(decoded), "repair-found")
     heights = found.select(bucket_of(F.col("block_number"), store.bucket_size)).distinct().collect()
-    buckets = sorted({r[0] for r in heights} | set(stored_key_buckets(store, found)))
+    buckets = sorted({r[0] for r in heights} | set(store.transfer_buckets(found)))
     stored = store.transfers(buckets=buckets)
     payload = ["block_number", "from_address", "to_address", "value", "token_address"]
     same = F.col("s.is_canonical") & F.col("s.reorg_detected_at").isNull()
@@ -304,28 +284,19 @@ def repair_transfers(store: ChainStore, feeds: Feeds, report_path: str) -> None:
     store.write_transfers(mutations.upsert_transfers(stored, found, store.bucket_size, refresh_payload=True), buckets)
 
 
-def advance_finality(store: ChainStore, tip: int | None, safe_depth: int = DEFAULT_SAFE_DEPTH,
-                     candidates: list[int] | None = None) -> tuple[int | None, list[int]]:
+def advance_finality(store: ChainStore, tip: int | None,
+                     safe_depth: int = DEFAULT_SAFE_DEPTH) -> tuple[int | None, list[int]]:
     """FINALIZE canonical blocks at or below ``tip - safe_depth``.
 
     Returns ``(h, rewritten buckets)``.  Nothing is written when ``h <= 0`` or
-    when no stored row would change, i.e. when ``h`` has not grown past the
-    rows already final.  ``candidates`` limits the search to the buckets that
-    can hold non-final rows (a single writer knows them: the buckets above its
-    previous ``h`` and those it just wrote); by default every bucket up to
-    ``h`` is searched.
+    when no stored row would change; the store's summary tells, without a search.
     """
     if tip is None:
         return None, []
     h = tip - safe_depth
-    if h <= 0:
-        return h, []
-    stored = store.blocks(b=h, buckets=candidates)
-    todo = stored.filter(mutations.finalizable(stored, h)).select(BUCKET_COL).distinct()
-    buckets = sorted(r[0] for r in todo.collect())
-    if not buckets:
-        return h, []
-    store.write_blocks(mutations.mark_finalized(store.blocks(buckets=buckets), h), buckets)
+    buckets = store.buckets_not_final(h) if h > 0 else []
+    if buckets:
+        store.write_blocks(mutations.mark_finalized(store.blocks(buckets=buckets), h), buckets, may_empty=False)
     return h, buckets
 
 

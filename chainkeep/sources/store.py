@@ -9,6 +9,9 @@ exactly those buckets:
 * the next state is first staged in the shared checkpoint folder, because it
   is computed from the files about to be replaced, and checked against the
   per-row table rules (a violation stops the write);
+* a redo note then names what was staged; a write that stops midway, be it
+  inside one table or between both, is finished from it when the store is
+  opened again, so a change of both tables happens whole or not at all;
 * buckets that still hold rows are replaced with a dynamic partition
   overwrite;
 * a job that may empty buckets adds one marker row (height NULL) to each bucket
@@ -16,27 +19,48 @@ exactly those buckets:
   through the store leave markers out.
 
 Tables imported into an empty store replace nothing, so they are checked and
-written directly, without staging.
+written directly, without staging; an import that stops midway is run again.
 
-Transfers are always written before blocks: ``blocks`` holds the checkpoint a
-restart resumes from, so a crash between the two writes is repaired by
-running the same job again with the same ``now``.
+Two small things spare ingestion from searching whole tables:
+
+* ``heights.json`` holds a summary of each bucket of blocks: the checkpoint, the
+  highest id and the rows not yet final are read from it.  Every write brings it
+  up to date; if it is lost, the next reader builds it from the table.
+* ``transfer_index`` tells in which buckets a transaction has transfers,
+  partitioned by the first digits of its hash.  It covers the older buckets; the
+  newest ``index_span`` are searched directly, so no small write adds files to it.
+
+A store has one writer at a time.  Open it with ``read_only`` to query it while
+another job writes.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chainkeep.schemas import (BLOCK_COLUMNS, BLOCKS, BUCKET_COL, DEFAULT_BUCKET_SIZE,
+from chainkeep.schemas import (BLOCK_COLUMNS, BLOCKS, BUCKET_COL, DEFAULT_BUCKET_SIZE, STATUS_FINALIZED,
                                TRANSFER_COLUMNS, TRANSFERS)
 from chainkeep.operators import checks
-from chainkeep.session import materialize
+from chainkeep.session import materialize, path_exists, work_dir
+from chainkeep.sources.files import partition_values, read_text, replace_text
 
 _BLOOM_KEYS = {"blocks": ["hash"], "erc20_transfers": ["tx_hash", "token_address"]}
+_TABLES = {"blocks": (BLOCKS, BLOCK_COLUMNS, "number"), "erc20_transfers": (TRANSFERS, TRANSFER_COLUMNS, "block_number")}
+
+# Newest buckets of transfers that are searched directly instead of through the index.
+INDEX_SPAN = 100
+_INDEX_SCHEMA = "tx_hash string, height_bucket int, prefix string"
+# Up to this many distinct transaction hashes, a key probe is pushed into the
+# Parquet scan as an IN filter (row-group statistics and Bloom filters skip
+# almost everything); larger batches are joined.
+PROBE_PUSHDOWN_KEYS = 1000
 
 
 def bucket_of(height: Column, bucket_size: int) -> Column:
@@ -48,15 +72,42 @@ def with_bucket(df: DataFrame, height_col: str, bucket_size: int) -> DataFrame:
     return df.withColumn(BUCKET_COL, bucket_of(F.col(height_col), bucket_size))
 
 
+class BucketSummary(NamedTuple):
+    """What one bucket of blocks holds; heights are None where no row has them."""
+
+    blocks: int
+    canonical: int
+    top_canonical: int | None
+    top_processed: int | None      # canonical and processed
+    highest_id: int
+    lowest_not_final: int | None   # canonical and not FINALIZED
+
+
+def summarize_buckets(blocks: DataFrame) -> dict[int, BucketSummary]:
+    """One summary for each height bucket of ``blocks``."""
+    canonical, number = F.col("is_canonical"), F.col("number")
+    found = blocks.groupBy(BUCKET_COL).agg(
+        F.count("*"), F.count_if(canonical), F.max(F.when(canonical, number)),
+        F.max(F.when(canonical & F.col("processed_at").isNotNull(), number)), F.max("id"),
+        F.min(F.when(canonical & (F.col("status") != STATUS_FINALIZED), number)))
+    return {row[0]: BucketSummary(*row[1:]) for row in found.collect()}
+
+
 class ChainStore:
     """Location and layout of one pair of block / transfer tables."""
 
-    def __init__(self, spark: SparkSession, root: str, bucket_size: int = DEFAULT_BUCKET_SIZE):
+    def __init__(self, spark: SparkSession, root: str, bucket_size: int = DEFAULT_BUCKET_SIZE,
+                 index_span: int = INDEX_SPAN, read_only: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.bucket_size = bucket_size
+        self.bucket_size, self.index_span = bucket_size, index_span
         self.blocks_path = f"{self.root}/blocks"
         self.transfers_path = f"{self.root}/erc20_transfers"
+        self.read_only = read_only
+        self._paths = {"blocks": self.blocks_path, "erc20_transfers": self.transfers_path}
+        self._interrupted = False
+        if not read_only:
+            self.finish_interrupted_write()
 
     # -- layout -------------------------------------------------------------------------
     def bucket(self, height: int) -> int:
@@ -65,17 +116,13 @@ class ChainStore:
     def buckets_between(self, lo: int, hi: int) -> list[int]:
         return list(range(self.bucket(lo), self.bucket(hi) + 1)) if lo <= hi else []
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jpath)
-
     # -- reads --------------------------------------------------------------------------
     def _read(self, path: str, schema: T.StructType, height_col: str,
               a: int | None, b: int | None, buckets: Iterable[int] | None) -> DataFrame:
+        if self._interrupted:
+            self.finish_interrupted_write()
         full = T.StructType(schema.fields + [T.StructField(BUCKET_COL, T.IntegerType())])
-        if not self._exists(path):
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], full)
         df = self.spark.read.schema(full).parquet(path).filter(F.col(height_col).isNotNull())
         if buckets is not None:
@@ -96,46 +143,115 @@ class ChainStore:
         """Stored transfers (with ``height_bucket``) by stored ``block_number``."""
         return self._read(self.transfers_path, TRANSFERS, "block_number", a, b, buckets)
 
-    # -- writes -------------------------------------------------------------------------
-    def _write(self, name: str, path: str, columns: list[str], height_col: str,
-               rows: DataFrame, buckets: Iterable[int] | None, materialized: bool,
-               may_empty: bool = True) -> DataFrame:
-        touched = None if buckets is None else sorted(set(int(x) for x in buckets))
-        if not materialized:
-            rows = self.prepare(rows, columns, height_col, touched)
-        if touched is not None and not touched:
-            return rows
-        written = rows
-        if touched is not None and may_empty:
-            markers = self.spark.createDataFrame([(b,) for b in touched], f"{BUCKET_COL} int")
-            written = rows.unionByName(markers, allowMissingColumns=True)
-        self._overwrite(name, path, height_col, written, dynamic=touched is not None)
-        return rows
+    # -- summary of the blocks -------------------------------------------------------------
+    def _notes(self, name: str) -> dict:
+        return json.loads(read_text(self.spark, f"{self.root}/{name}.json") or "{}")
+
+    def _note(self, name: str, notes: dict) -> None:
+        replace_text(self.spark, f"{self.root}/{name}.json", json.dumps(notes))
+
+    def summary(self) -> dict[int, BucketSummary]:
+        """A summary for each bucket of blocks, built from the table when it is missing."""
+        if self._interrupted:
+            self.finish_interrupted_write()
+        kept = self._notes("heights").get("buckets")
+        if kept is None:
+            found = summarize_buckets(self.blocks())
+            if not self.read_only:
+                self._note("heights", {"buckets": found})
+            return found
+        return {int(b): BucketSummary(*s) for b, s in kept.items()}
+
+    def checkpoint(self) -> int | None:
+        """The highest canonical height whose processing finished."""
+        return max((s.top_processed for s in self.summary().values() if s.top_processed is not None), default=None)
+
+    def highest_id(self) -> int:
+        return max((s.highest_id for s in self.summary().values()), default=0)
+
+    def buckets_not_final(self, h: int) -> list[int]:
+        """Buckets with canonical blocks at or below ``h`` that are not FINALIZED."""
+        return sorted(b for b, s in self.summary().items() if s.lowest_not_final is not None and s.lowest_not_final <= h)
+
+    def canonical_page(self, limit: int, offset: int) -> tuple[list[int], int]:
+        """Buckets that hold canonical blocks ``offset + 1`` to ``offset + limit``, newest first, and the offset within them."""
+        held, found = [], 0
+        for b, s in sorted(self.summary().items(), reverse=True):
+            if not held and s.canonical <= offset:
+                offset -= s.canonical
+                continue
+            held.append(b)
+            found += s.canonical
+            if found >= offset + limit:
+                break
+        return held, offset
+
+    # -- index of the transfers --------------------------------------------------------------
+    def _add_to_index(self, transfers: DataFrame, path: str) -> None:
+        pairs = transfers.select("tx_hash", BUCKET_COL).distinct().withColumn("prefix", F.substring("tx_hash", 3, 2))
+        (pairs.hint("rebalance", "prefix").sortWithinPartitions("prefix", "tx_hash")
+         .write.mode("append").partitionBy("prefix").parquet(path))
+
+    def _extend_index(self) -> None:
+        """Cover all buckets but the newest once ``index_span`` of them are not covered."""
+        stored = sorted(int(b) for b in partition_values(self.spark, self.transfers_path, BUCKET_COL) if b.isdigit())
+        index = self._notes("index") or {"covered": 0, "path": f"{self.root}/transfer_index-{uuid.uuid4().hex[:12]}"}
+        todo = [b for b in stored[:-1] if b >= index["covered"]]
+        if len(todo) >= self.index_span:
+            self._add_to_index(self.transfers(buckets=todo), index["path"])
+            self._note("index", index | {"covered": todo[-1] + 1})
+
+    def transfer_buckets(self, keys: DataFrame) -> list[int]:
+        """Buckets that hold stored transfers under ``keys`` (tx_hash in any case, log_index).
+
+        A revived transfer keeps its old height, so a key can be stored in any
+        bucket.  Stored hashes are lowercase (the store checks every row it
+        writes), so equality on the raw column is exact.
+        """
+        keys = materialize(keys.select(F.lower("tx_hash").alias("tx_hash"), "log_index").distinct(), "probe-keys")
+        txs = keys.select("tx_hash").distinct()
+        few = None
+        if txs.count() <= PROBE_PUSHDOWN_KEYS:
+            few = F.col("tx_hash").isin([r[0] for r in txs.collect()])
+        stored, index = self.transfers(), self._notes("index")
+        if index:
+            prefixes = [r[0] for r in txs.select(F.substring("tx_hash", 3, 2)).distinct().collect()]
+            pairs = self.spark.read.schema(_INDEX_SCHEMA).parquet(index["path"]).filter(F.col("prefix").isin(prefixes))
+            hits = (pairs if few is None else pairs.filter(few)).join(txs, "tx_hash", "left_semi").select(BUCKET_COL).distinct()
+            stored = stored.filter((F.col(BUCKET_COL) >= index["covered"]) | F.col(BUCKET_COL).isin([r[0] for r in hits.collect()]))
+        stored = stored.select("tx_hash", "log_index", BUCKET_COL)
+        hit = (stored if few is None else stored.filter(few)).join(keys, ["tx_hash", "log_index"], "left_semi")
+        return [r[0] for r in hit.select(BUCKET_COL).distinct().collect()]
 
-    def _overwrite(self, name: str, path: str, height_col: str, rows: DataFrame, dynamic: bool) -> None:
+    # -- writes -------------------------------------------------------------------------
+    def _overwrite(self, name: str, rows: DataFrame, dynamic: bool) -> None:
         writer = (rows.hint("rebalance", BUCKET_COL)
-                  .sortWithinPartitions(BUCKET_COL, height_col)
+                  .sortWithinPartitions(BUCKET_COL, _TABLES[name][2])
                   .write.mode("overwrite")
                   .option("partitionOverwriteMode", "dynamic" if dynamic else "static"))
         for key in _BLOOM_KEYS[name]:
             writer = writer.option(f"parquet.bloom.filter.enabled#{key}", "true")
-        writer.partitionBy(BUCKET_COL).parquet(path)
+        writer.partitionBy(BUCKET_COL).parquet(self._paths[name])
 
-    def prepare(self, rows: DataFrame, columns: list[str], height_col: str,
-                touched: list[int] | None) -> DataFrame:
-        """Project, restrict to the touched buckets, materialize and check a next state.
+    def _stage(self, name: str, rows: DataFrame, buckets: Iterable[int], may_empty: bool) -> dict:
+        """Write the next state of the touched buckets aside and check it.
 
         Every row written passes the per-row table rules (one map-only pass
         over the staged rows); a violation stops the write.  So stored hashes
         and addresses are always lowercase, which lets key probes push plain
         equality filters into the Parquet scan.
         """
+        _schema, columns, height_col = _TABLES[name]
+        touched = sorted(set(int(x) for x in buckets))
         rows = rows.select(*columns, bucket_of(F.col(height_col), self.bucket_size).alias(BUCKET_COL))
-        if touched is not None:
-            rows = rows.filter(F.col(BUCKET_COL).isin(touched))
-        staged = materialize(rows)
-        checks.raise_on_violations(self._row_breakers(staged, height_col))
-        return staged
+        write = {"table": name, "staged": work_dir(self.spark, f"next-{name}"), "buckets": touched, "may_empty": may_empty}
+        rows.filter(F.col(BUCKET_COL).isin(touched)).write.mode("errorifexists").parquet(write["staged"])
+        checks.raise_on_violations(self._row_breakers(self._staged(write), height_col))
+        return write
+
+    def _staged(self, write: dict) -> DataFrame:
+        full = T.StructType(_TABLES[write["table"]][0].fields + [T.StructField(BUCKET_COL, T.IntegerType())])
+        return self.spark.read.schema(full).parquet(write["staged"])
 
     @staticmethod
     def _row_breakers(rows: DataFrame, height_col: str) -> DataFrame:
@@ -144,36 +260,66 @@ class ChainStore:
         return checks.row_rule_breakers(rows, "erc20_transfers", checks.transfer_row_rules(),
                                         checks.transfer_key_text())
 
-    def prepare_blocks(self, rows: DataFrame, buckets: Iterable[int] | None) -> DataFrame:
-        touched = None if buckets is None else sorted(set(int(x) for x in buckets))
-        return self.prepare(rows, BLOCK_COLUMNS, "number", touched)
-
-    def prepare_transfers(self, rows: DataFrame, buckets: Iterable[int] | None) -> DataFrame:
-        touched = None if buckets is None else sorted(set(int(x) for x in buckets))
-        return self.prepare(rows, TRANSFER_COLUMNS, "block_number", touched)
-
-    def write_blocks(self, rows: DataFrame, buckets: Iterable[int] | None = None,
-                     materialized: bool = False, may_empty: bool = True) -> DataFrame:
-        """Replace the given buckets of ``blocks`` (all of it when ``buckets`` is None).
+    def _replace(self, name: str, write: dict) -> None:
+        """Bring one table, and what is kept beside it, to its staged next state."""
+        rows, touched = self._staged(write), write["buckets"]
+        if name == "erc20_transfers":
+            index = self._notes("index")
+            old = [b for b in touched if index and b < index["covered"]]
+            if old:
+                known = self.transfers(buckets=old).select("tx_hash", BUCKET_COL)
+                new = rows.filter(F.col(BUCKET_COL).isin(old)).select("tx_hash", BUCKET_COL)
+                self._add_to_index(new.join(known, ["tx_hash", BUCKET_COL], "left_anti"), index["path"])
+        written = rows
+        if write["may_empty"]:
+            markers = self.spark.createDataFrame([(b,) for b in touched], f"{BUCKET_COL} int")
+            written = rows.unionByName(markers, allowMissingColumns=True)
+        self._overwrite(name, written, dynamic=True)
+        if name == "blocks":
+            kept = self._notes("heights").get("buckets")
+            if kept is not None:
+                kept = {b: s for b, s in kept.items() if int(b) not in set(touched)}
+                self._note("heights", {"buckets": kept | summarize_buckets(rows)})
+
+    def finish_interrupted_write(self) -> None:
+        """Finish the write that the redo note names, if one stopped midway."""
+        self._interrupted = False
+        writes = self._notes("redo").get("writes")
+        if not writes:
+            return
+        try:
+            for write in writes:
+                self._replace(write["table"], write)
+            self._note("redo", {"writes": []})
+        except BaseException:
+            self._interrupted = True
+            raise
+        if any(write["table"] == "erc20_transfers" for write in writes):
+            self._extend_index()
+
+    def _write(self, changes: list[tuple[str, DataFrame, Iterable[int], bool]]) -> None:
+        writes = [self._stage(name, rows, buckets, may_empty) for name, rows, buckets, may_empty in changes if buckets]
+        if writes:
+            self._note("redo", {"writes": writes})
+            self.finish_interrupted_write()
+
+    def write_blocks(self, rows: DataFrame, buckets: Iterable[int], may_empty: bool = True) -> None:
+        """Replace the given buckets of ``blocks``.
 
         ``may_empty=False`` promises that every touched bucket keeps rows (true
         of upserts and flag changes), so no marker rows are written.
         """
-        return self._write("blocks", self.blocks_path, BLOCK_COLUMNS, "number", rows, buckets,
-                           materialized, may_empty)
-
-    def write_transfers(self, rows: DataFrame, buckets: Iterable[int] | None = None,
-                        materialized: bool = False, may_empty: bool = True) -> DataFrame:
-        """Replace the given buckets of ``erc20_transfers`` (all when ``buckets`` is None)."""
-        return self._write("erc20_transfers", self.transfers_path, TRANSFER_COLUMNS,
-                           "block_number", rows, buckets, materialized, may_empty)
-
-    def write_both(self, blocks: DataFrame, transfers: DataFrame,
-                   block_buckets: Iterable[int] | None = None,
-                   transfer_buckets: Iterable[int] | None = None, may_empty: bool = True) -> None:
-        """Transfers first, then blocks (see the module docstring)."""
-        self.write_transfers(transfers, transfer_buckets, may_empty=may_empty)
-        self.write_blocks(blocks, block_buckets, may_empty=may_empty)
+        self._write([("blocks", rows, list(buckets), may_empty)])
+
+    def write_transfers(self, rows: DataFrame, buckets: Iterable[int], may_empty: bool = True) -> None:
+        """Replace the given buckets of ``erc20_transfers``."""
+        self._write([("erc20_transfers", rows, list(buckets), may_empty)])
+
+    def write_both(self, blocks: DataFrame, transfers: DataFrame, block_buckets: Iterable[int],
+                   transfer_buckets: Iterable[int], may_empty: bool = True) -> None:
+        """Replace buckets of both tables as one change, transfers first."""
+        self._write([("erc20_transfers", transfers, list(transfer_buckets), may_empty),
+                     ("blocks", blocks, list(block_buckets), may_empty)])
 
     def import_tables(self, blocks: DataFrame | None = None, transfers: DataFrame | None = None,
                       strict: bool = False) -> "ChainStore":
@@ -188,19 +334,19 @@ class ChainStore:
         """
         loads = []
         if transfers is not None:
-            loads.append(("erc20_transfers", self.transfers_path, TRANSFER_COLUMNS, "block_number", transfers,
-                          transfers.dropDuplicates(["tx_hash", "log_index"])))
+            loads.append(("erc20_transfers", transfers, transfers.dropDuplicates(["tx_hash", "log_index"])))
         if blocks is not None:
-            loads.append(("blocks", self.blocks_path, BLOCK_COLUMNS, "number", blocks,
-                          blocks.dropDuplicates(["id"])))
-        for name, _path, _columns, height_col, given, kept in loads:
-            broken = self._row_breakers(given, height_col)
+            loads.append(("blocks", blocks, blocks.dropDuplicates(["id"])))
+        for name, given, kept in loads:
+            broken = self._row_breakers(given, _TABLES[name][2])
             if strict:
                 broken = checks.block_violations(kept) if name == "blocks" else checks.transfer_violations(kept)
             checks.raise_on_violations(broken)
-        for name, path, columns, height_col, _given, kept in loads:
+        for name, _given, kept in loads:
+            _schema, columns, height_col = _TABLES[name]
             rows = kept.select(*columns, bucket_of(F.col(height_col), self.bucket_size).alias(BUCKET_COL))
-            if self._exists(path):   # the given table may be read from the files it replaces
+            if path_exists(self.spark, self._paths[name]):   # the given table may be read from the files it replaces
                 rows = materialize(rows)
-            self._overwrite(name, path, height_col, rows, dynamic=False)
+            self._note("heights" if name == "blocks" else "index", {})
+            self._overwrite(name, rows, dynamic=False)
         return self

@@ -12,9 +12,10 @@ micro-batch sees whatever landed of both.  ``foreachBatch`` then
    the ingestion depth and replacement blocks below the checkpoint stay
    available to later batches, and a reorg is recovered when it shows up; it
    reads only the height buckets from the ancestor window up;
-4. advances finality with the tip seen so far, searching only the buckets
-   above the previous finality height and the buckets just written (the
-   stream is the tables' single writer).
+4. advances finality with the tip seen so far.
+
+Where to resume, the next free id and the blocks not yet final come from the
+store's summary of its buckets, so a micro-batch does not search the tables.
 
 The state of the job lives in the stored tables and the landing tables; no
 watermark or streaming deduplication is used, since either would drop the
@@ -32,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chainkeep.plans import ingest
 from chainkeep.schemas import BUCKET_COL, DEFAULT_INGESTION_DEPTH, DEFAULT_SAFE_DEPTH, HEADER_FEED, LOG_FEED
+from chainkeep.session import path_exists
 from chainkeep.sources.store import ChainStore, bucket_of
 
 
@@ -66,9 +68,6 @@ class StreamIngestor:
         self.start_block, self.now = start_block, now
         self.depth, self.safe_depth = depth, safe_depth
         self.outcomes: list[ingest.IngestOutcome] = []
-        # Finality height reached by this writer; after a restart the first
-        # micro-batch searches every bucket again.
-        self.final_h: int | None = None
 
     def _land(self, rows: DataFrame, height_col: str, path: str, batch_id: int) -> None:
         (rows.withColumn(BUCKET_COL, bucket_of(F.col(height_col), self.store.bucket_size))
@@ -79,7 +78,7 @@ class StreamIngestor:
     def _read(self, path: str, schema: T.StructType) -> DataFrame:
         full = T.StructType(schema.fields + [T.StructField(BUCKET_COL, T.IntegerType()),
                                              T.StructField("batch_id", T.LongType())])
-        if not self.store._exists(path):
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], full)
         return self.spark.read.schema(full).parquet(path)
 
@@ -95,7 +94,7 @@ class StreamIngestor:
         """Write the state of ``batch_id``; returns its tip as a frame, and its time."""
         seen = headers.filter(F.col("tip").isNotNull()).select("observed_seq", "tip")
         now = self.now
-        if self.store._exists(self.tip_path):
+        if path_exists(self.spark, self.tip_path):
             replayed = self._state(batch_id).first()
             if replayed is not None:
                 now = replayed["now"]
@@ -120,13 +119,7 @@ class StreamIngestor:
         ingest.add_late_logs(self.store, logs)  # before a reorg in this batch can orphan their blocks
         feeds = self.landed(tip)
         outcome = ingest.restart_ingest(self.store, feeds, self.start_block, now, self.depth)
-        candidates = None
-        if self.final_h is not None and outcome.tip is not None:
-            h = outcome.tip - self.safe_depth
-            candidates = sorted(set(self.store.buckets_between(self.final_h, h)) | set(outcome.block_buckets))
-        h, _ = ingest.advance_finality(self.store, outcome.tip, self.safe_depth, candidates)
-        if h is not None and h > 0:
-            self.final_h = max(h, self.final_h or 0)
+        ingest.advance_finality(self.store, outcome.tip, self.safe_depth)
         self.outcomes.append(outcome)
 
 

@@ -194,7 +194,7 @@ def test_finality_rules(spark, tmp_root):
     assert ingest.advance_finality(store, 12, 12) == (0, [])          # tip <= safe depth
     orphaned = mutations.orphan_blocks(store.blocks(), 104, LATER)
     orphaned = orphaned.withColumn("is_canonical", F.col("number") != 103)
-    store.write_blocks(orphaned)
+    store.write_blocks(orphaned, store.buckets_between(100, 130))
     ingest.advance_finality(store, 120, 12)
     rows = {r.number: r for r in store.blocks().collect()}
     assert rows[103].status == "PENDING"                                # orphan below the bound

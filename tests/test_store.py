@@ -50,14 +50,14 @@ def test_replace_only_touched_buckets(spark, tmp_root):
 
 def test_pushed_down_key_probe_equals_full_scan(spark, tmp_root, monkeypatch):
     from chainkeep.operators.decode import decode_erc20_transfers
-    from chainkeep.plans import ingest
+    from chainkeep.sources import store as stores
     d = data_folder("sf0.01")
     store = ChainStore(spark, f"{tmp_root}/s", bucket_size=100).import_tables(
         read_table(spark, d, "blocks"), read_table(spark, d, "erc20_transfers"))
     decoded = decode_erc20_transfers(read_table(spark, d, "log_feed")).limit(400)
-    pushed = sorted(ingest.stored_key_buckets(store, decoded))
-    monkeypatch.setattr(ingest, "PROBE_PUSHDOWN_KEYS", 0)
-    assert sorted(ingest.stored_key_buckets(store, decoded)) == pushed and pushed
+    pushed = sorted(store.transfer_buckets(decoded))
+    monkeypatch.setattr(stores, "PROBE_PUSHDOWN_KEYS", 0)
+    assert sorted(store.transfer_buckets(decoded)) == pushed and pushed
 
 
 def test_store_refuses_rows_breaking_table_rules(spark, tmp_root):
@@ -69,3 +69,70 @@ def test_store_refuses_rows_breaking_table_rules(spark, tmp_root):
     bad = store.transfers().limit(3).withColumn("tx_hash", F.upper("tx_hash"))
     with pytest.raises(ConstraintViolation):
         store.write_transfers(bad, [r[0] for r in bad.select(BUCKET_COL).distinct().collect()])
+
+
+def test_summary_follows_writes_and_is_rebuilt_when_lost(spark, tmp_root):
+    from chainkeep.operators import lookups
+    from chainkeep.operators.mutations import delete_blocks_above, mark_finalized
+    from chainkeep.sources.store import summarize_buckets
+    d = data_folder("sf0.01")
+    store = ChainStore(spark, f"{tmp_root}/s", bucket_size=100).import_tables(read_table(spark, d, "blocks"))
+    top = store.blocks().agg(F.max("number")).first()[0]
+    checkpoint = lookups.latest_processed_block(store.blocks()).first()[0]
+    assert store.checkpoint() == checkpoint and store.highest_id() == store.blocks().agg(F.max("id")).first()[0]
+    buckets = store.buckets_between(top - 250, top)
+    store.write_blocks(mark_finalized(delete_blocks_above(store.blocks(buckets=buckets), top - 150), top), buckets)
+    assert store.summary() == summarize_buckets(store.blocks())
+    assert store.checkpoint() == top - 150 < checkpoint
+    os.remove(f"{store.root}/heights.json")
+    assert store.summary() == summarize_buckets(store.blocks())
+
+
+def test_deep_pages_open_only_their_buckets(spark, tmp_root):
+    from chainkeep.operators import lookups
+    from chainkeep.plans.pages import stored_blocks_page
+    d = data_folder("sf0.01")
+    store = ChainStore(spark, f"{tmp_root}/s", bucket_size=100).import_tables(read_table(spark, d, "blocks"))
+    total = store.blocks().filter("is_canonical").count()
+    for limit, offset in [(10, 0), (30, 95), (250, 333), (10, total - 5), (10, total), (0, 5)]:
+        want = lookups.list_blocks(store.blocks(), limit, offset)
+        assert sorted(stored_blocks_page(store, limit, offset).collect()) == sorted(want.collect()), (limit, offset)
+    assert len(store.canonical_page(10, 333)[0]) <= 2
+
+
+def test_transfer_index_finds_what_a_full_search_finds(spark, tmp_root, monkeypatch):
+    from chainkeep.sources import store as stores
+    monkeypatch.setattr(stores, "PROBE_PUSHDOWN_KEYS", 0)
+    d = data_folder("sf0.01")
+    transfers = read_table(spark, d, "erc20_transfers")
+    plain = ChainStore(spark, f"{tmp_root}/plain", bucket_size=20).import_tables(None, transfers)
+    store = ChainStore(spark, f"{tmp_root}/indexed", bucket_size=20, index_span=5).import_tables(None, transfers)
+    old, new = (f(r[0] for r in store.transfers().select(BUCKET_COL).distinct().collect()) for f in (min, max))
+    store.write_transfers(store.transfers(buckets=[new]), [new])
+    covered = store._notes("index")
+    assert covered["covered"] == new
+    # A transfer written into a covered bucket afterwards is found as well.
+    moved = transfers.filter(f"block_number >= {new * 20}").limit(1).withColumn("block_number", F.lit(old * 20).cast("bigint"))
+    added = moved.withColumns({"tx_hash": F.concat(F.lit("0x"), F.sha2("tx_hash", 256)), BUCKET_COL: F.lit(old)})
+    for s in (plain, store):
+        s.write_transfers(s.transfers(buckets=[old]).unionByName(added), [old])
+    keys = added.select(F.upper("tx_hash").alias("tx_hash"), "log_index").withColumn("tx_hash", F.regexp_replace("tx_hash", "^0X", "0x"))
+    assert store.transfer_buckets(keys) == plain.transfer_buckets(keys) == [old]
+    keys = transfers.filter("block_number % 7 = 0").select("tx_hash", "log_index")
+    assert sorted(store.transfer_buckets(keys)) == sorted(plain.transfer_buckets(keys))
+
+
+def test_a_probe_reads_only_matching_index_partitions(spark, tmp_root, monkeypatch):
+    from chainkeep.sources import store as stores
+    monkeypatch.setattr(stores, "PROBE_PUSHDOWN_KEYS", 0)
+    transfers = read_table(spark, data_folder("sf0.01"), "erc20_transfers")
+    store = ChainStore(spark, tmp_root, bucket_size=20, index_span=5).import_tables(None, transfers)
+    newest = store.transfers().agg(F.max(BUCKET_COL)).first()[0]
+    store.write_transfers(store.transfers(buckets=[newest]), [newest])
+    old = store.transfers().filter(F.col("tx_hash").startswith("0x5"))
+    keys = old.select("tx_hash", "log_index")
+    want = sorted(r[0] for r in old.select(BUCKET_COL).distinct().collect())
+    for folder in os.listdir(store._notes("index")["path"]):
+        if folder.startswith("prefix=") and not folder.startswith("prefix=5"):
+            os.rename(f"{store._notes('index')['path']}/{folder}", f"{tmp_root}/{folder}-away")
+    assert sorted(store.transfer_buckets(keys)) == want
