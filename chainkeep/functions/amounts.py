@@ -4,11 +4,8 @@ ERC-20 amounts are uint256 and log data can be longer still, while Spark's
 ``DecimalType`` stops at 38 digits.  Values therefore travel as decimal
 strings:
 
-* ``hex_to_decimal`` converts hex log data.  Up to 30 significant hex digits
-  (below 2^120) it stays inside the JVM: two 60-bit ``conv`` limbs combined in
-  ``DECIMAL(38,0)``.  Longer values go to an Arrow-batched pandas UDF that uses
-  Python integers; small values reach it as NULL, so it does almost no work
-  for them.
+* ``hex_to_decimal`` converts hex log data of any length with the big integers of
+  the JVM that Spark runs in, so no row passes through Python.
 * ``sum_decimal_strings`` adds such strings exactly per group: each value is
   cut into 18-digit limbs, limbs are summed per (group, position) with map-side
   partial aggregation, and carries are propagated over the handful of limb
@@ -17,34 +14,17 @@ strings:
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark import cloudpickle
-
-# Ship this module's UDFs by value, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_HEX_LIMB_DIGITS = 15            # 60 bits per conv() limb
-_TWO_POW_60 = 1 << 60
-_JVM_MAX_HEX_DIGITS = 2 * _HEX_LIMB_DIGITS   # below 2^120 the JVM path is exact
-_SUM_LIMB_DIGITS = 18
-_SUM_LIMB_BASE = 10 ** _SUM_LIMB_DIGITS
+SUM_LIMB_DIGITS = 18
+_SUM_LIMB_BASE = 10 ** SUM_LIMB_DIGITS
 _LIMB = T.DecimalType(38, 0)
 
 DECIMAL_STRING_PATTERN = r"^(0|[1-9][0-9]*)\z"
 
 
-@F.pandas_udf(T.StringType())
-def _big_hex_to_decimal(digits: pd.Series) -> pd.Series:
-    """Exact base-10 text of long hex strings (NULL in, NULL out)."""
-    sys.set_int_max_str_digits(0)
-    return digits.map(lambda h: None if h is None else str(int(h, 16)))
-
-
 def hex_digits(col: Column) -> Column:
     """Hex digits after an optional 0x prefix, lowercased, leading zeros removed."""
     body = F.lower(F.regexp_replace(col, r"^0[xX]", ""))
@@ -56,17 +36,10 @@ def hex_to_decimal(col: Column) -> Column:
 
     ``'0x'`` gives ``'0'``; NULL or non-hex input gives NULL.
     """
-    digits = hex_digits(col)
-    n = F.length(digits)
-    high = F.coalesce(F.conv(F.left(digits, n - _HEX_LIMB_DIGITS), 16, 10), F.lit("0"))
-    low = F.conv(F.right(digits, F.lit(_HEX_LIMB_DIGITS)), 16, 10)
-    small = (high.cast(T.DecimalType(20, 0)) * F.lit(_TWO_POW_60).cast(T.DecimalType(19, 0))
-             + low.cast(T.DecimalType(20, 0))).cast(T.DecimalType(38, 0)).cast("string")
-    big = _big_hex_to_decimal(F.when(n > _JVM_MAX_HEX_DIGITS, digits))
-    return (F.when(col.isNull() | ~digits.rlike("^[0-9a-f]*$"), F.lit(None).cast("string"))
-            .when(n == 0, F.lit("0"))
-            .when(n <= _JVM_MAX_HEX_DIGITS, small)
-            .otherwise(big))
+    digits = F.regexp_replace(col, r"^0[xX]", "")
+    valid = digits.rlike(r"^[0-9a-fA-F]*\z")
+    number = F.when(valid & (digits != ""), digits).otherwise("0")
+    return F.when(valid, F.reflect(F.lit("scala.math.BigInt"), F.lit("apply"), number, F.lit(16)))
 
 
 def hex_quantity_to_long(col: Column) -> Column:
@@ -84,11 +57,11 @@ def is_decimal_string(col: Column) -> Column:
 
 def decimal_limbs(value: Column) -> Column:
     """Base-10 digits cut into 18-digit limbs (DECIMAL), least significant first."""
-    n = F.greatest(F.ceil(F.length(value) / F.lit(_SUM_LIMB_DIGITS)), F.lit(1)).cast("int")
-    padded = F.lpad(value, n * _SUM_LIMB_DIGITS, "0")
+    n = F.greatest(F.ceil(F.length(value) / F.lit(SUM_LIMB_DIGITS)), F.lit(1)).cast("int")
+    padded = F.lpad(value, n * SUM_LIMB_DIGITS, "0")
     return F.transform(
         F.sequence(F.lit(0), n - 1),
-        lambda i: F.substring(padded, (n - 1 - i) * _SUM_LIMB_DIGITS + 1, _SUM_LIMB_DIGITS).cast(_LIMB))
+        lambda i: F.substring(padded, (n - 1 - i) * SUM_LIMB_DIGITS + 1, SUM_LIMB_DIGITS).cast(_LIMB))
 
 
 def limb_sums_to_decimal(sums: Column) -> Column:
@@ -100,7 +73,7 @@ def limb_sums_to_decimal(sums: Column) -> Column:
         t = (x + acc["carry"]).cast(_LIMB)
         digit = F.pmod(t, base).cast(_LIMB)
         return F.struct(((t - digit).cast(_LIMB) / base).cast(_LIMB).alias("carry"),
-                        F.concat(F.lpad(digit.cast("string"), _SUM_LIMB_DIGITS, "0"), acc["digits"]).alias("digits"))
+                        F.concat(F.lpad(digit.cast("string"), SUM_LIMB_DIGITS, "0"), acc["digits"]).alias("digits"))
 
     def text(acc: Column) -> Column:
         # A negative total leaves a negative last carry.

@@ -8,11 +8,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainkeep.functions.amounts import decimal_limbs, limb_sums_to_decimal, sum_decimal_columns
+from chainkeep.functions.amounts import SUM_LIMB_DIGITS, decimal_limbs, limb_sums_to_decimal, sum_decimal_columns
 from chainkeep.operators.audits import final_heights, finalized_transfers
 
 # Heights per piece of a running balance: a busy account's rows spread over as many tasks as pieces.
 STATEMENT_HEIGHTS = 1000
+# Limbs of 18 digits that a statement sums in columns; a uint256 has five, two of them in a row nine.
+COLUMN_LIMBS = 9
 
 
 def _sides(transfers: DataFrame, *columns: str | Column) -> DataFrame:
@@ -41,25 +43,12 @@ def finalized_balances(transfers: DataFrame, blocks: DataFrame) -> DataFrame:
                        limb_sums_to_decimal(balance).alias("balance"))
 
 
-def account_statement(transfers: DataFrame, blocks: DataFrame, heights: int = STATEMENT_HEIGHTS) -> DataFrame:
-    """Canonical transfers of every account and token in chain order, with a running balance.
+def _running_totals(rows: DataFrame, account: list[str], names: list[str]) -> DataFrame:
+    """Replace the columns ``names`` by their totals up to each row, per account in chain order.
 
-    A running sum is taken within pieces of ``heights`` heights and added to the
-    total of the earlier pieces, so no task sees an account's whole history.
-    Each limb of the amounts is a column of its own; the longest stored amount
-    tells how many there are.
+    A running sum is taken within pieces of the chain and added to the total of
+    the earlier pieces, so no task sees an account's whole history.
     """
-    canon = transfers.filter("is_canonical").dropDuplicates(["tx_hash", "log_index"])
-    longest = transfers.filter("is_canonical").agg(F.max(F.size(decimal_limbs(F.col("value"))))).first()[0] or 1
-    names = [f"_limb{i}" for i in range(longest)]
-    final = final_heights(blocks).withColumn("final", F.lit(True))
-    rows = (_sides(canon, "tx_hash", "log_index", "block_number")
-            .withColumns({"_limbs": decimal_limbs(F.col("value")),
-                          "_sign": F.when(F.col("direction") == "out", -1).otherwise(1),
-                          "_piece": F.floor(F.col("block_number") / heights)})
-            .withColumns({n: F.coalesce(F.get("_limbs", F.lit(i)) * F.col("_sign"), F.lit(0)).cast("decimal(19,0)")
-                          for i, n in enumerate(names)}))
-    account = ["address", "token_address"]
     earlier = Window.partitionBy(*account).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
     before = (rows.groupBy(*account, "_piece").agg(*[F.sum(n).alias(n) for n in names])
               .select(*account, "_piece", *[F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(f"{n}_before")
@@ -68,9 +57,42 @@ def account_statement(transfers: DataFrame, blocks: DataFrame, heights: int = ST
               .orderBy("block_number", "log_index", "tx_hash", F.desc("direction"))
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     running = rows.withColumns({n: F.sum(n).over(so_far) for n in names}).join(before, [*account, "_piece"])
-    balance = F.array(*[(F.col(n) + F.col(f"{n}_before")).cast("decimal(38,0)") for n in names])
+    return running.withColumns({n: (F.col(n) + F.col(f"{n}_before")).cast("decimal(38,0)") for n in names})
+
+
+def account_statement(transfers: DataFrame, blocks: DataFrame, heights: int = STATEMENT_HEIGHTS) -> DataFrame:
+    """Canonical transfers of every account and token in chain order, with a running balance.
+
+    Each limb of the amounts is summed in a column of its own.  Any contract can
+    emit an amount of any length, so tokens with amounts of more than
+    ``COLUMN_LIMBS`` limbs have a row for each limb instead.
+    """
+    canon = transfers.filter("is_canonical").dropDuplicates(["tx_hash", "log_index"])
+    account, key = ["address", "token_address"], ["tx_hash", "log_index", "direction"]
+    sign = F.when(F.col("direction") == "out", -1).otherwise(1)
+    rows = (_sides(canon, "tx_hash", "log_index", "block_number")
+            .withColumns({"_limbs": F.transform(decimal_limbs(F.col("value")), lambda x: (x * sign).cast("decimal(19,0)")),
+                          "_piece": F.floor(F.col("block_number") / heights)}))
+    limbs = F.ceil(F.length("value") / SUM_LIMB_DIGITS).cast("int")
+    wide = (transfers.filter("is_canonical").groupBy(F.lower("token_address").alias("token_address"))
+            .agg(F.max(limbs).alias("_width")).filter(F.col("_width") > COLUMN_LIMBS))
+
+    names = [f"_limb{i}" for i in range(COLUMN_LIMBS)]
+    by_column = rows.join(wide, "token_address", "left_anti").withColumns(
+        {n: F.coalesce(F.get("_limbs", F.lit(i)), F.lit(0)).cast("decimal(19,0)") for i, n in enumerate(names)})
+    by_column = _running_totals(by_column, account, names).withColumn("_balance", F.array(*names))
+
+    padded = F.transform(F.sequence(F.lit(0), F.col("_width") - 1), lambda i: F.coalesce(F.get("_limbs", i), F.lit(0)).cast("decimal(19,0)"))
+    by_row = rows.join(wide, "token_address")
+    spread = by_row.select(*account, *key, "block_number", "_piece", F.posexplode(padded).alias("_at", "_limb"))
+    totals = (_running_totals(spread, [*account, "_at"], ["_limb"]).groupBy(*key)
+              .agg(F.array_sort(F.collect_list(F.struct("_at", "_limb"))).alias("_totals")))
+    by_row = by_row.join(totals, key).withColumn("_balance", F.col("_totals._limb"))
+
+    shown = [*account, "block_number", *key, "counterparty", "value", "_balance"]
     amount = F.when((F.col("direction") == "out") & (F.col("value") != "0"), F.concat(F.lit("-"), "value"))
-    return (running.join(final, "block_number", "left")
+    return (by_column.select(*shown).unionByName(by_row.select(*shown))
+            .join(final_heights(blocks).withColumn("final", F.lit(True)), "block_number", "left")
             .select("address", "token_address", "block_number", "tx_hash", "log_index", "direction", "counterparty",
-                    F.coalesce(amount, "value").alias("amount"), limb_sums_to_decimal(balance).alias("balance"),
+                    F.coalesce(amount, "value").alias("amount"), limb_sums_to_decimal(F.col("_balance")).alias("balance"),
                     F.coalesce("final", F.lit(False)).alias("final")))

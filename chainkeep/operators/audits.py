@@ -37,6 +37,31 @@ def finalized_transfers(transfers: DataFrame, blocks: DataFrame) -> DataFrame:
                     "token_address"))
 
 
+def dropped_transfers(transfers: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Every orphaned transfer, and whether the chain has it again elsewhere.
+
+    A transaction mined again can have another height and other log positions,
+    so its transfers are found by transaction, accounts, amount and token; rows
+    stored without a token match any.  ``was_final`` marks those that consumers
+    may have relied on: their block was orphaned after it was FINALIZED.
+    """
+    hexes = ["tx_hash", "from_address", "to_address"]
+    same = [F.lower(c).alias(f"_{c}") for c in hexes] + [F.col("value").alias("_value")]
+    token = F.lower("token_address").alias("_token")
+    again = (transfers.filter("is_canonical").groupBy(*same, token.alias("_token_again"))
+             .agg(F.min("block_number").alias("_again")))
+    dropped = transfers.filter("NOT is_canonical").dropDuplicates(["tx_hash", "log_index"]).select("*", *same, token)
+    any_token = (F.col("_token") == F.col("_token_again")) | (F.col("_token") == "") | (F.col("_token_again") == "")
+    found = (dropped.join(again, [f"_{c}" for c in [*hexes, "value"]]).filter(any_token)
+             .groupBy("tx_hash", "log_index").agg(F.min("_again").alias("remined_at")))
+    final = (blocks.filter(~F.col("is_canonical") & (F.col("status") == STATUS_FINALIZED))
+             .select(F.col("number").alias("block_number")).distinct().withColumn("_final", F.lit(True)))
+    return (dropped.join(found, ["tx_hash", "log_index"], "left").join(final, "block_number", "left")
+            .select("tx_hash", "log_index", "block_number", "from_address", "to_address", "value", "token_address",
+                    F.col("remined_at").isNotNull().alias("remined"), "remined_at",
+                    F.coalesce("_final", F.lit(False)).alias("was_final")))
+
+
 def checksum_addresses(transfers: DataFrame) -> DataFrame:
     """Transfers with from, to and token addresses in EIP-55 mixed case.
 

@@ -10,7 +10,7 @@ from chainkeep.functions.amounts import is_decimal_string
 LOWER_HASH = r"^0x[0-9a-f]{64}\z"
 LOWER_ADDRESS = r"^0x[0-9a-f]{40}\z"
 ANY_CASE_HASH = r"^0x[0-9a-fA-F]{64}\z"
-HEX_DATA = r"^0x([0-9a-fA-F]{2})*$"
+HEX_DATA = r"^0x([0-9a-fA-F]{2})*\z"
 
 BLOCK_NOT_NULL = ["id", "hash", "number", "parent_hash", "timestamp", "created_at", "is_canonical",
                   "status"]

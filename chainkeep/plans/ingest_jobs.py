@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainkeep.operators import chain
+from chainkeep.operators.retention import WINDOW, needed_headers, needed_logs
 from chainkeep.plans import ingest
 from chainkeep.plans.defaults import DEFAULT_NOW, DEFAULT_START_BLOCK
+from chainkeep.plans.run_log import EVENT_TABLES, RunLog
 from chainkeep.plans.table_jobs import working_store
 from chainkeep.schemas import BLOCK_COLUMNS, DEFAULT_INGESTION_DEPTH, DEFAULT_SAFE_DEPTH, TRANSFER_COLUMNS
 from chainkeep.session import apply_job_settings, work_dir
@@ -42,6 +46,36 @@ def restart_ingest(spark: SparkSession, data_dir: str, start_block: int = DEFAUL
     return store.blocks().select(*BLOCK_COLUMNS)
 
 
+def record_run_events(spark: SparkSession, data_dir: str, start_block: int = DEFAULT_START_BLOCK,
+                      now=DEFAULT_NOW) -> DataFrame:
+    """Resume ingestion and add its events to the stored ones; the new block events."""
+    f = landed_feeds(spark, data_dir)
+    store = working_store(spark, data_dir, "run-events")
+    for name in EVENT_TABLES:
+        read_table(spark, data_dir, name).write.parquet(f"{store.root}/events/{name}")
+    log = RunLog(spark, f"{store.root}/events")
+    before = log.seq
+    start = time.monotonic()
+    outcome = ingest.restart_ingest(store, f, start_block, now)
+    log.add_run(outcome, time.monotonic() - start)
+    return log.read("block_events").filter(F.col("seq") > before)
+
+
+def compact_landed_feeds(spark: SparkSession, data_dir: str, start_block: int = DEFAULT_START_BLOCK,
+                         window: int = WINDOW) -> DataFrame:
+    """Write both feeds anew, in few files, without rows that no restart or reorg needs; next log feed.
+
+    The feeds given stay as they are, so a stop midway loses nothing.
+    """
+    f = landed_feeds(spark, data_dir)
+    bounds = chain.resume_range(read_table(spark, data_dir, "blocks"), f.tip_frame(), start_block, DEFAULT_INGESTION_DEPTH).first()
+    floor = None if bounds is None else bounds["start_height"] - window
+    root = work_dir(spark, "compacted-feeds")
+    needed_headers(f.headers, floor).hint("rebalance").write.parquet(f"{root}/header_feed.parquet")
+    needed_logs(f.logs, floor).hint("rebalance").write.parquet(f"{root}/log_feed.parquet")
+    return read_table(spark, root, "log_feed")
+
+
 def recover_reorg(spark: SparkSession, data_dir: str, start_block: int = DEFAULT_START_BLOCK,
                   now=DEFAULT_NOW) -> DataFrame:
     """Recover a reorg at the resume height, then ingest again from the ancestor; one summary row.

@@ -335,5 +335,10 @@ def account_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.account_statement(_transfers(spark, data_dir), _blocks(spark, data_dir))
 
 
+def dropped_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every transfer that a reorganisation dropped."""
+    return audits.dropped_transfers(_transfers(spark, data_dir), _blocks(spark, data_dir))
+
+
 def checksum_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.checksum_addresses(_transfers(spark, data_dir))

@@ -45,10 +45,15 @@ def _envelope(lines: DataFrame) -> DataFrame:
     return lines.select("*", keys.alias("_keys"), F.from_json("body", ENVELOPE).alias("_env"))
 
 
+def _one_value(body: Column) -> Column:
+    """Whether nothing follows the JSON value that ``body`` starts with."""
+    return F.coalesce(F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")) == 1, F.lit(False))
+
+
 def _base_reason(method_has_null_result: bool) -> Column:
     empty = F.col("body").isNull() | (F.trim(F.col("body")) == "")
     reason = (F.when(empty, "empty")
-              .when(F.col("_keys").isNull(), "unparsable")
+              .when(F.col("_keys").isNull() | ~_one_value(F.col("body")), "unparsable")
               .when(F.col("_env.error").isNotNull(), "error"))
     if method_has_null_result:
         reason = reason.when(F.col("_env.result").isNull(), "null_result")

@@ -208,11 +208,10 @@ class ChainStore:
         bucket.  Stored hashes are lowercase (the store checks every row it
         writes), so equality on the raw column is exact.
         """
-        keys = materialize(keys.select(F.lower("tx_hash").alias("tx_hash"), "log_index").distinct(), "probe-keys")
+        keys = keys.select(F.lower("tx_hash").alias("tx_hash"), "log_index").distinct()
         txs = keys.select("tx_hash").distinct()
-        few = None
-        if txs.count() <= PROBE_PUSHDOWN_KEYS:
-            few = F.col("tx_hash").isin([r[0] for r in txs.collect()])
+        some = txs.limit(PROBE_PUSHDOWN_KEYS + 1).collect()
+        few = F.col("tx_hash").isin([r[0] for r in some]) if len(some) <= PROBE_PUSHDOWN_KEYS else None
         stored, index = self.transfers(), self._notes("index")
         if index:
             prefixes = [r[0] for r in txs.select(F.substring("tx_hash", 3, 2)).distinct().collect()]

@@ -12,7 +12,13 @@ micro-batch sees whatever landed of both.  ``foreachBatch`` then
    the ingestion depth and replacement blocks below the checkpoint stay
    available to later batches, and a reorg is recovered when it shows up; it
    reads only the height buckets from the ancestor window up;
-4. advances finality with the tip seen so far.
+4. advances finality with the tip seen so far;
+5. leaves run events for the health queries, if it is given a ``RunLog``.
+
+Every ``compact_every`` micro-batches the landing tables are written anew, in one
+file a bucket and without what no restart or reorg can need, and a note then names
+the new folder.  The former one is no longer read; the storage's expiry rule
+removes it.
 
 Where to resume, the next free id and the blocks not yet final come from the
 store's summary of its buckets, so a micro-batch does not search the tables.
@@ -25,18 +31,27 @@ re-delivery that revives an orphaned row.
 from __future__ import annotations
 
 import datetime as dt
+import time
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from chainkeep.operators.retention import WINDOW, needed_headers, needed_logs
 from chainkeep.plans import ingest
+from chainkeep.plans.run_log import RunLog
 from chainkeep.schemas import BUCKET_COL, DEFAULT_INGESTION_DEPTH, DEFAULT_SAFE_DEPTH, HEADER_FEED, LOG_FEED
 from chainkeep.session import path_exists
+from chainkeep.sources.files import read_text, replace_text
 from chainkeep.sources.store import ChainStore, bucket_of
 
 
+# Micro-batches between two compactions of the landing tables: about half a day of blocks.
+COMPACT_EVERY = 3600
+
+
 def envelope(headers: DataFrame, logs: DataFrame) -> DataFrame:
     """One stream of both feeds: ``kind`` plus a header and a log struct."""
     h = headers.select(F.lit("header").alias("kind"), F.struct(*headers.columns).alias("header"),
@@ -59,19 +74,34 @@ class StreamIngestor:
     """
 
     def __init__(self, store: ChainStore, landing_root: str, start_block: int, now: dt.datetime | None = None,
-                 depth: int = DEFAULT_INGESTION_DEPTH, safe_depth: int = DEFAULT_SAFE_DEPTH):
+                 depth: int = DEFAULT_INGESTION_DEPTH, safe_depth: int = DEFAULT_SAFE_DEPTH,
+                 run_log: RunLog | None = None, compact_every: int = COMPACT_EVERY):
         self.store = store
         self.spark = store.spark
-        self.headers_path = f"{landing_root.rstrip('/')}/header_feed"
-        self.logs_path = f"{landing_root.rstrip('/')}/log_feed"
-        self.tip_path = f"{landing_root.rstrip('/')}/tip_state"
+        self.root = landing_root.rstrip("/")
+        self.tip_path = f"{self.root}/tip_state"
+        self.run_log, self.compact_every = run_log, compact_every
+        self._use(read_text(self.spark, f"{self.root}/landing.txt") or "landed")
         self.start_block, self.now = start_block, now
         self.depth, self.safe_depth = depth, safe_depth
         self.outcomes: list[ingest.IngestOutcome] = []
 
+    def _use(self, folder: str) -> None:
+        self.headers_path, self.logs_path = f"{self.root}/{folder}/header_feed", f"{self.root}/{folder}/log_feed"
+
+    def compact(self, batch_id: int) -> None:
+        """Write the landing tables anew, without rows below what an ancestor search can reach."""
+        checkpoint, feeds = self.store.checkpoint(), self.landed()
+        floor = None if not checkpoint else checkpoint + 1 - WINDOW
+        folder = f"landed-{batch_id}-{uuid.uuid4().hex[:8]}"
+        self._use(folder)
+        self._land(needed_headers(feeds.headers, floor), "number", self.headers_path, batch_id)
+        self._land(needed_logs(feeds.logs, floor), "block_number", self.logs_path, batch_id)
+        replace_text(self.spark, f"{self.root}/landing.txt", folder)
+
     def _land(self, rows: DataFrame, height_col: str, path: str, batch_id: int) -> None:
         (rows.withColumn(BUCKET_COL, bucket_of(F.col(height_col), self.store.bucket_size))
-         .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .withColumn("batch_id", F.lit(batch_id).cast("bigint")).hint("rebalance", BUCKET_COL)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET_COL, "batch_id").parquet(path))
 
@@ -118,8 +148,16 @@ class StreamIngestor:
         tip, now = self._advance_tip(headers, batch_id)
         ingest.add_late_logs(self.store, logs)  # before a reorg in this batch can orphan their blocks
         feeds = self.landed(tip)
+        started = time.monotonic()
         outcome = ingest.restart_ingest(self.store, feeds, self.start_block, now, self.depth)
+        seconds = time.monotonic() - started
         ingest.advance_finality(self.store, outcome.tip, self.safe_depth)
+        if self.run_log is not None:
+            self.run_log.add_run(outcome, seconds)
+            if outcome.tip is not None:
+                self.run_log.add_tick(self.root, outcome.tip, self.store.checkpoint())
+        if (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id)
         self.outcomes.append(outcome)
 
 

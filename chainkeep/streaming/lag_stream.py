@@ -1,11 +1,11 @@
 """High-lag alerts raised as finalizer ticks stream in.
 
 Per micro-batch the alerts are the batch part of the batch job, started from
-each run's finality height so far.  That height is kept in a small state
-table versioned by micro-batch id: batch ``k`` reads version ``k - 1`` and
-writes version ``k``, and its alerts overwrite partition ``batch_id=k``.  A
-micro-batch replayed after a failure therefore reads the same state and
-rewrites the same alerts, so each alert is emitted once.
+each run's finality height so far.  That height is kept in a state table of two
+slots with one row a run: batch ``k`` reads what batch ``k - 1`` wrote and writes
+the other slot, and its alerts overwrite partition ``batch_id=k``.  A micro-batch
+replayed after a failure therefore reads the same state and rewrites the same
+alerts, so each alert is emitted once, and the state grows with runs only.
 """
 
 from __future__ import annotations
@@ -18,14 +18,15 @@ from chainkeep.operators.health import finality_heights, lag_alerts
 from chainkeep.schemas import DEFAULT_SAFE_DEPTH
 from chainkeep.session import materialize, path_exists
 
-STATE_SCHEMA = "run_id string, max_h bigint, batch_id bigint"
+STATE_SCHEMA = "run_id string, max_h bigint, batch_id bigint, slot int"
 
 
 def _state_version(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame | None:
     if batch_id == 0 or not path_exists(spark, state_path):
         return None
     prior = spark.read.schema(STATE_SCHEMA).parquet(state_path)
-    return prior.filter(F.col("batch_id") == batch_id - 1).select("run_id", "max_h")
+    written = (F.col("slot") == (batch_id - 1) % 2) & (F.col("batch_id") == batch_id - 1)
+    return prior.filter(written).select("run_id", "max_h")
 
 
 def process_ticks(spark: SparkSession, ticks: DataFrame, batch_id: int, alerts_path: str,
@@ -38,9 +39,9 @@ def process_ticks(spark: SparkSession, ticks: DataFrame, batch_id: int, alerts_p
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(alerts_path))
     state = finality_heights(ticks, safe_depth, initial=prior)
-    (state.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(state_path))
+    (state.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "slot": F.lit(batch_id % 2)})
+     .coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("slot").parquet(state_path))
 
 
 def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:

@@ -88,3 +88,16 @@ def test_rpc_outages_equal_a_walk_in_order(spark, folder):
             want[-1][1:3] = seq, want[-1][2] + 1
     got = sorted(tuple(r) for r in health.rpc_outages(errors, blocks, seq_chunk=50).collect())
     assert got == [tuple(w) for w in want]
+
+
+def test_statement_of_very_long_amounts(spark):
+    """Any contract can log an amount of thousands of digits; other tokens are not affected."""
+    long = 10 ** 23_999 + 7
+    moves = [("t", "a", "b", long), ("t", "b", "a", 5), ("t", "a", "b", 1), ("u", "a", "b", 3)]
+    rows = [(hx(f"tx{i}"), 0, 100 + 700 * i, addr(f), addr(t), str(v), True, None, addr(token)) for i, (token, f, t, v) in enumerate(moves)]
+    found = accounts.account_statement(spark.createDataFrame(rows, TRANSFERS), spark.createDataFrame([], BLOCKS)).collect()
+    got = {(r.token_address, r.address, r.block_number): r.balance for r in found}
+    assert got == {(addr("t"), addr("a"), 100): str(-long), (addr("t"), addr("b"), 100): str(long),
+                   (addr("t"), addr("b"), 800): str(long - 5), (addr("t"), addr("a"), 800): str(5 - long),
+                   (addr("t"), addr("a"), 1500): str(4 - long), (addr("t"), addr("b"), 1500): str(long - 4),
+                   (addr("u"), addr("a"), 2200): "-3", (addr("u"), addr("b"), 2200): "3"}

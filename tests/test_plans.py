@@ -35,7 +35,8 @@ def test_lookups_and_counts_have_no_python(spark):
     d = data_folder("sf0.01")
     for job in (table_jobs.get_block_by_id, table_jobs.get_block_by_hash, table_jobs.get_transfer,
                 table_jobs.list_blocks, table_jobs.count_transfers, table_jobs.transfers_per_block,
-                table_jobs.finalized_transfers, feed_jobs.node_view):
+                table_jobs.finalized_transfers, feed_jobs.node_view, feed_jobs.confirmed_transfers,
+                feed_jobs.decode_amounts):
         plan = plan_of(job(spark, d))
         assert "EvalPython" not in plan, job.__name__
 

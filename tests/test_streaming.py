@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from chainkeep.operators.health import lag_alerts
+from chainkeep.operators.health import ingest_progress, lag_alerts
 from chainkeep.plans import ingest
 from chainkeep.plans.ingest import table_difference
+from chainkeep.plans.run_log import RunLog
 from chainkeep.sources.feeds import node_view
 from chainkeep.sources.landed import read_table
 from chainkeep.streaming import ingest_stream, lag_stream, node_view_stream
@@ -55,6 +56,7 @@ def test_stream_lag_alerts_across_restart(spark, tmp_root):
         lag_stream.start_lag_alert_stream(spark, stream, alerts, state, ckpt).awaitTermination()
     got = lag_stream.read_alerts(spark, alerts)
     assert got.count() == got.select("seq").distinct().count()          # each alert once
+    assert spark.read.parquet(state).count() <= 2 * ticks.select("run_id").distinct().count()
     assert table_difference(got, lag_alerts(ticks)) == 0
 
 
@@ -63,7 +65,8 @@ def test_stream_ingest_equals_batch_on_a_stable_chain(spark, tmp_root):
     lg = transfer_logs(h)
     stages = [(h[:25], lg[:50]), (h[25:], lg[50:])]
     store = empty_store(spark, f"{tmp_root}/stream-store")
-    ingestor = ingest_stream.StreamIngestor(store, f"{tmp_root}/landing", 100, NOW)
+    log = RunLog(spark, f"{tmp_root}/events")
+    ingestor = ingest_stream.StreamIngestor(store, f"{tmp_root}/landing", 100, NOW, run_log=log, compact_every=2)
     for i, (hs, ls) in enumerate(stages):
         staged = [r[:5] + (hs[-1][0] + 12,) for r in hs]       # the tip seen while landing this stage
         land(headers_df(spark, staged), f"{tmp_root}/in/headers")
@@ -76,6 +79,11 @@ def test_stream_ingest_equals_batch_on_a_stable_chain(spark, tmp_root):
     ingest.advance_finality(batch, outcome.tip)
     assert table_difference(store.blocks(), batch.blocks()) == 0
     assert table_difference(store.transfers(), batch.transfers()) == 0
+    progress = ingest_progress(log.read("block_events")).first()
+    assert tuple(progress) == (61, 160, 172)
+    assert log.read("finality_ticks").agg(F.max("checkpoint")).first()[0] == 160 and RunLog(spark, log.root).seq == log.seq
+    landed = ingest_stream.StreamIngestor(store, f"{tmp_root}/landing", 100, NOW).landed()
+    assert landed.headers.count() == 61 and len(landed.headers.inputFiles()) == 7      # one file a bucket
 
 
 def test_logs_that_land_after_their_block_are_kept(spark, tmp_root):
