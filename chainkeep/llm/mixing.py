@@ -33,6 +33,8 @@ PRIOR = 10.0
 ROUNDS = 15
 #: Part of all tokens by which a domain may miss its target.
 TOLERANCE = 0.001
+#: A document's rate falls by this many times its probability of an unwanted domain at most.
+STEEPEST = 5.0
 #: A feature marks a domain if its documents there exceed what chance gives by so many standard deviations, and if it is
 #: so many times as frequent there as usual. How many of the domain's documents have it does not count, so that words of
 #: languages with few documents can mark a domain too.
@@ -117,38 +119,49 @@ def domain_posteriors(docs: DataFrame, weights: DataFrame, start: dict[str, floa
 def fit_rates(rows: DataFrame, targets: dict[str, float], rounds: int = ROUNDS) -> Column:
     """The rate of each document as a column over tokens and domain probabilities.
 
-    A round moves every rate against the residuals of its domains, weighted by
-    its probabilities, and not below zero.  The step is scaled by the products of
-    the probabilities over the documents that still have a rate, so it meets the
-    targets at once unless more rates reach zero.  Rates need no storage: they
-    follow from the steps of all rounds.  Targets that cannot be met give a
-    warning, and the nearest shares.
+    Every rate starts at one.  A round moves all rates against the residuals of
+    their domains, weighted by their probabilities, and not below zero.  The step
+    is scaled by the products of the probabilities over the documents that still
+    have a rate, so it meets the targets at once unless more rates reach zero.
+    What the rounds add up to is one number for each domain.  It is limited by
+    ``STEEPEST``: where a domain cannot be removed, since most documents have a
+    trace of it, they keep their rates, and a warning tells the shares reached.
     """
     domains = list(targets)
     pairs = [(d, e) for i, d in enumerate(domains) for e in domains[i:]]
 
-    def totals(rate: Column) -> tuple[np.ndarray, np.ndarray]:
+    def rate(moved: np.ndarray) -> Column:
+        return F.greatest(F.lit(0.0), F.lit(1.0) - sum((F.col(d) * float(m) for d, m in zip(domains, moved)), F.lit(0.0)))
+
+    def totals(moved: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         held = F.when(F.col("rate") > 0, F.col("tokens")).otherwise(0)
-        sums = (rows.select("tokens", *domains, rate.alias("rate"))
+        sums = (rows.select("tokens", *domains, rate(moved).alias("rate"))
                 .agg(*[F.sum(F.col("tokens") * F.col("rate") * F.col(d)) for d in domains],
                      *[F.sum(held * F.col(d) * F.col(e)) for d, e in pairs]).first())
         products = {pair: x or 0.0 for pair, x in zip(pairs, sums[len(domains):])}
         return (np.array([x or 0.0 for x in sums[:len(domains)]]),
                 np.array([[products.get((d, e), products.get((e, d))) for e in domains] for d in domains]))
 
-    rate = F.lit(1.0)
-    now, products = totals(rate)
+    moved = np.zeros(len(domains))
+    now, products = totals(moved)
     wanted = now[0] / targets[domains[0]] * np.array([targets[d] for d in domains])
+    best = np.abs(now - wanted).max(), moved, now
     for _ in range(rounds):
-        if np.abs(now - wanted).max() <= TOLERANCE * wanted.sum():
-            return rate
-        step = np.linalg.lstsq(products, now - wanted, rcond=1e-9)[0]
-        rate = F.greatest(F.lit(0.0), rate - sum((F.col(d) * float(s) for d, s in zip(domains, step)), F.lit(0.0)))
-        now, products = totals(rate)
-    if np.abs(now - wanted).max() > TOLERANCE * wanted.sum():
+        free = (moved < STEEPEST) | (now < wanted)
+        if best[0] <= TOLERANCE * wanted.sum() or not free.any():
+            break
+        step = np.zeros(len(domains))
+        step[free] = np.linalg.lstsq(products[np.ix_(free, free)], (now - wanted)[free], rcond=1e-9)[0]
+        last, moved = moved, np.minimum(moved + step, STEEPEST)
+        if np.allclose(last, moved, atol=1e-6):
+            break
+        now, products = totals(moved)
+        best = min(best, (np.abs(now - wanted).max(), moved, now), key=lambda found: found[0])
+    missed, moved, now = best
+    if missed > TOLERANCE * wanted.sum():
         found = {d: round(float(n / max(now.sum(), 1e-300)), 4) for d, n in zip(domains, now)}
         warnings.warn(f"shares {found} miss their targets {targets}")
-    return rate
+    return rate(moved)
 
 
 def mixing_rates(docs: DataFrame, labels: DataFrame, keep: dict[str, Column], targets: dict[str, float] | None = None) -> DataFrame:
