@@ -19,6 +19,8 @@ WINDOW = 8
 HASHES_A_PLACE = 4
 #: Longer words are taken apart into characters: Chinese sentences, minified code.
 LONGEST_WORD = 24
+#: What separates words, for regular expressions.
+BLANKS = " \\n\\t\\r"
 #: Low bits of a kept value: the position, counted down so that the rightmost of equal hashes is the smallest.
 POSITION_BITS = 28
 _LAST = (1 << POSITION_BITS) - 1
@@ -47,10 +49,10 @@ def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
     words than a gram has one value.  Null counts as empty, and texts without
     words have no value.
     """
-    body = F.lower(F.translate(F.coalesce(F.col(text), F.lit("")), "\n\t\r", "   "))
-    words = F.split(body, " ")
+    body = F.lower(F.coalesce(F.col(text), F.lit("")))
+    words = F.split(body, f"[{BLANKS}]+")
     apart = F.flatten(F.transform(words, lambda w: F.when(F.length(w) > LONGEST_WORD, F.split(w, "")).otherwise(F.array(w))))
-    units = F.array_remove(F.when(body.rlike(f"[^ ]{{{LONGEST_WORD + 1}}}"), apart).otherwise(words), "")
+    units = F.array_remove(F.when(body.rlike(f"[^{BLANKS}]{{{LONGEST_WORD + 1}}}"), apart).otherwise(words), "")
     rows = docs.withColumn(name, F.transform(units, lambda w: F.xxhash64(w)))
     size = 1
     while size < GRAM:
