@@ -14,7 +14,7 @@ from chainkeep.plans.defaults import DEFAULT_NOW, DEFAULT_START_BLOCK
 from chainkeep.plans.run_log import EVENT_TABLES, RunLog
 from chainkeep.plans.table_jobs import working_store
 from chainkeep.schemas import BLOCK_COLUMNS, DEFAULT_INGESTION_DEPTH, DEFAULT_SAFE_DEPTH, TRANSFER_COLUMNS
-from chainkeep.session import apply_job_settings, work_dir
+from chainkeep.session import apply_job_settings, materialize, work_dir
 from chainkeep.sources import feeds, rpc
 from chainkeep.sources.landed import read_table
 
@@ -146,12 +146,16 @@ def advance_finality(spark: SparkSession, data_dir: str,
 
 
 def raw_rpc_feeds(spark: SparkSession, data_dir: str) -> tuple[ingest.Feeds, DataFrame]:
-    """Feeds parsed from raw JSON-RPC lines, and the quarantine of bad lines."""
+    """Feeds parsed from raw JSON-RPC lines, and the quarantine of bad lines.
+
+    Headers and tip are asked for several times, so they are parsed once and kept.
+    """
     apply_job_settings(spark)
     lines = read_table(spark, data_dir, "rpc_lines")
     headers, bad_headers = rpc.parse_block_lines(lines)
     logs, bad_logs = rpc.parse_log_lines(lines)
-    tip = rpc.rpc_chain_tip(lines, headers)
+    headers = materialize(headers, "rpc-headers")
+    tip = materialize(rpc.rpc_chain_tip(lines, headers), "rpc-tip")
     return (ingest.Feeds(rpc.as_header_feed(headers), rpc.as_log_feed(logs), tip),
             bad_headers.unionByName(bad_logs))
 
