@@ -72,6 +72,19 @@ def with_bucket(df: DataFrame, height_col: str, bucket_size: int) -> DataFrame:
     return df.withColumn(BUCKET_COL, bucket_of(F.col(height_col), bucket_size))
 
 
+def one_of_each(rows: DataFrame, key: list[str]) -> DataFrame:
+    """One row for each ``key``, with the rows of each bucket together.
+
+    Copies have the same height, so one shuffle by bucket both brings them
+    together and prepares the write.  Rows that share a key at heights of
+    different buckets are found by a hash of their keys; they cost a second shuffle.
+    """
+    buckets = rows.groupBy(F.xxhash64(*key)).agg(F.min(BUCKET_COL).alias("lowest"), F.max(BUCKET_COL).alias("highest"))
+    if buckets.filter("lowest != highest").agg(F.count("*")).first()[0]:
+        return rows.dropDuplicates(key).hint("rebalance", BUCKET_COL)
+    return rows.repartition(BUCKET_COL).dropDuplicates([BUCKET_COL, *key])
+
+
 class BucketSummary(NamedTuple):
     """What one bucket of blocks holds; heights are None where no row has them."""
 
@@ -224,10 +237,15 @@ class ChainStore:
 
     # -- writes -------------------------------------------------------------------------
     def _overwrite(self, name: str, rows: DataFrame, dynamic: bool) -> None:
-        writer = (rows.hint("rebalance", BUCKET_COL)
-                  .sortWithinPartitions(BUCKET_COL, _TABLES[name][2])
+        """Write rows of which each bucket lies in one or a few partitions.
+
+        Bloom filters are as large as the bucket needs; at their fixed size each
+        would take a megabyte, more than most buckets of blocks.
+        """
+        writer = (rows.sortWithinPartitions(BUCKET_COL, _TABLES[name][2])
                   .write.mode("overwrite")
-                  .option("partitionOverwriteMode", "dynamic" if dynamic else "static"))
+                  .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
+                  .option("parquet.bloom.filter.adaptive.enabled", "true"))
         for key in _BLOOM_KEYS[name]:
             writer = writer.option(f"parquet.bloom.filter.enabled#{key}", "true")
         writer.partitionBy(BUCKET_COL).parquet(self._paths[name])
@@ -273,7 +291,7 @@ class ChainStore:
         if write["may_empty"]:
             markers = self.spark.createDataFrame([(b,) for b in touched], f"{BUCKET_COL} int")
             written = rows.unionByName(markers, allowMissingColumns=True)
-        self._overwrite(name, written, dynamic=True)
+        self._overwrite(name, written.hint("rebalance", BUCKET_COL), dynamic=True)
         if name == "blocks":
             kept = self._notes("heights").get("buckets")
             if kept is not None:
@@ -333,17 +351,19 @@ class ChainStore:
         """
         loads = []
         if transfers is not None:
-            loads.append(("erc20_transfers", transfers, transfers.dropDuplicates(["tx_hash", "log_index"])))
+            loads.append(("erc20_transfers", transfers, ["tx_hash", "log_index"]))
         if blocks is not None:
-            loads.append(("blocks", blocks, blocks.dropDuplicates(["id"])))
-        for name, given, kept in loads:
+            loads.append(("blocks", blocks, ["id"]))
+        for name, given, key in loads:
             broken = self._row_breakers(given, _TABLES[name][2])
             if strict:
+                kept = given.dropDuplicates(key)
                 broken = checks.block_violations(kept) if name == "blocks" else checks.transfer_violations(kept)
             checks.raise_on_violations(broken)
-        for name, _given, kept in loads:
+        for name, given, key in loads:
             _schema, columns, height_col = _TABLES[name]
-            rows = kept.select(*columns, bucket_of(F.col(height_col), self.bucket_size).alias(BUCKET_COL))
+            rows = given.select(*columns, bucket_of(F.col(height_col), self.bucket_size).alias(BUCKET_COL))
+            rows = one_of_each(rows, key)
             if path_exists(self.spark, self._paths[name]):   # the given table may be read from the files it replaces
                 rows = materialize(rows)
             self._note("heights" if name == "blocks" else "index", {})

@@ -7,10 +7,11 @@ import os
 from pyspark.sql import functions as F
 
 from chainkeep.plans.ingest import table_difference
-from chainkeep.schemas import BUCKET_COL
+from chainkeep.schemas import BLOCKS, BUCKET_COL, TRANSFERS
 from chainkeep.sources.landed import read_table
 from chainkeep.sources.store import ChainStore
 
+from .chain_builder import NOW, addr, hx
 from .conftest import data_folder
 
 
@@ -24,6 +25,13 @@ def files_of(path: str) -> dict[str, float]:
     return out
 
 
+def small_tables(spark, heights):
+    """A block and a transfer at each height."""
+    blocks = [(n + 1, hx(f"b{n}"), n, hx(f"b{n - 1}"), NOW, NOW, NOW, True, None, "PENDING") for n in heights]
+    transfers = [(hx(f"t{n}"), 0, n, addr("a"), addr("b"), "7", True, None, addr("t")) for n in heights]
+    return spark.createDataFrame(blocks, BLOCKS), spark.createDataFrame(transfers, TRANSFERS)
+
+
 def test_replace_only_touched_buckets(spark, tmp_root):
     d = data_folder("sf0.01")
     blocks, transfers = read_table(spark, d, "blocks"), read_table(spark, d, "erc20_transfers")
@@ -136,3 +144,21 @@ def test_a_probe_reads_only_matching_index_partitions(spark, tmp_root, monkeypat
         if folder.startswith("prefix=") and not folder.startswith("prefix=5"):
             os.rename(f"{store._notes('index')['path']}/{folder}", f"{tmp_root}/{folder}-away")
     assert sorted(store.transfer_buckets(keys)) == want
+
+
+def test_small_and_emptied_buckets_take_little_space(spark, tmp_root):
+    blocks, transfers = small_tables(spark, heights=range(6))
+    store = ChainStore(spark, f"{tmp_root}/s", bucket_size=2).import_tables(blocks, transfers)
+    store.write_both(store.blocks(b=1), store.transfers(b=1), [0, 1, 2], [0, 1, 2])
+    assert store.blocks().count() == 2 and store.transfers().count() == 2
+    assert max(os.path.getsize(p) for p in files_of(store.root)) < 250_000
+
+
+def test_import_keeps_one_row_per_key_within_and_across_buckets(spark, tmp_root):
+    blocks, transfers = small_tables(spark, heights=range(6))
+    copies = transfers.unionByName(transfers)
+    moved = transfers.filter("block_number = 0").withColumn("block_number", F.lit(5).cast("bigint"))
+    for i, given in enumerate((copies, copies.unionByName(moved))):
+        store = ChainStore(spark, f"{tmp_root}/{i}", bucket_size=2).import_tables(blocks.unionByName(blocks), given)
+        assert store.blocks().count() == 6
+        assert store.transfers().count() == store.transfers().select("tx_hash", "log_index").distinct().count() == 6
