@@ -114,8 +114,12 @@ def constraint_violations(blocks: DataFrame, transfers: DataFrame) -> DataFrame:
 
 
 def raise_on_violations(violations: DataFrame, limit: int = 20) -> None:
-    """Stop a load when any rule is broken (reports the first few keys)."""
-    sample = violations.limit(limit).collect()
+    """Stop a load when any rule is broken (reports the first few keys).
+
+    The order makes it one pass over all partitions at once; a plain limit
+    would search sound tables in several passes, a few partitions at a time.
+    """
+    sample = violations.orderBy("table_name", "rule", "key_text").limit(limit).collect()
     if sample:
         shown = ", ".join(f"{r.table_name}.{r.rule}[{r.key_text}]" for r in sample)
         raise ConstraintViolation(f"load stopped by broken table rules: {shown}")

@@ -48,11 +48,13 @@ def apply_job_settings(spark: SparkSession) -> None:
     """Settings the jobs need on any session: UTC wall clock, dynamic overwrite.
 
     IN filters of up to 1,000 values reach Parquet as equalities, so key probes
-    can use row-group statistics and Bloom filters.
+    can use row-group statistics and Bloom filters.  Tables of many height buckets
+    are listed by a few tasks, not by one for each bucket.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     spark.conf.set("spark.sql.parquet.pushdown.inFilterThreshold", "1000")
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", "64")
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

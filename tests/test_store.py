@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from chainkeep.operators import checks
 from chainkeep.plans.ingest import table_difference
 from chainkeep.schemas import BLOCKS, BUCKET_COL, TRANSFERS
 from chainkeep.sources.landed import read_table
@@ -162,3 +163,12 @@ def test_import_keeps_one_row_per_key_within_and_across_buckets(spark, tmp_root)
         store = ChainStore(spark, f"{tmp_root}/{i}", bucket_size=2).import_tables(blocks.unionByName(blocks), given)
         assert store.blocks().count() == 6
         assert store.transfers().count() == store.transfers().select("tx_hash", "log_index").distinct().count() == 6
+
+
+def test_sound_rows_are_checked_in_one_job(spark):
+    rows = small_tables(spark, heights=range(40))[0].repartition(40)
+    rows = rows.localCheckpoint()
+    spark.sparkContext.setJobGroup("check", "")
+    checks.raise_on_violations(checks.row_rule_breakers(rows, "blocks", checks.block_row_rules(), checks.block_key_text()))
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("check")) == 1
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
