@@ -303,12 +303,13 @@ def advance_finality(store: ChainStore, tip: int | None,
 def table_difference(left: DataFrame, right: DataFrame) -> int:
     """Rows in either table but not the other (0 when equal as multisets).
 
-    A signed count per distinct row: one shuffle, NULLs compare equal.
+    A signed count per distinct row: one shuffle, NULLs compare equal.  Rows are
+    shuffled as SHA-256 digests of their values, each with its length before it.
     """
-    cols = [c for c in left.columns if c != BUCKET_COL]
-    signed = (left.select(*cols, F.lit(1).alias("_side"))
-              .unionByName(right.select(*cols, F.lit(-1).alias("_side"))))
-    diff = signed.groupBy(*cols).agg(F.sum("_side").alias("_n")).filter(F.col("_n") != 0)
+    texts = [F.col(c).cast("string") for c in left.columns if c != BUCKET_COL]
+    row = F.unhex(F.sha2(F.concat(*[F.coalesce(F.concat(F.length(t), F.lit(":"), t), F.lit("-")) for t in texts]), 256)).alias("_row")
+    signed = left.select(row, F.lit(1).alias("_side")).unionAll(right.select(row, F.lit(-1).alias("_side")))
+    diff = signed.groupBy("_row").agg(F.sum("_side").alias("_n")).filter(F.col("_n") != 0)
     return int(diff.agg(F.coalesce(F.sum(F.abs("_n")), F.lit(0))).first()[0])
 
 

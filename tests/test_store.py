@@ -172,3 +172,11 @@ def test_sound_rows_are_checked_in_one_job(spark):
     checks.raise_on_violations(checks.row_rule_breakers(rows, "blocks", checks.block_row_rules(), checks.block_key_text()))
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("check")) == 1
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_table_difference_sees_microseconds_nulls_and_moved_text(spark):
+    at = "timestamp_ntz'2024-01-01 00:00:00.00000"
+    a = spark.sql(f"SELECT * FROM VALUES (1, 'a', 'bc', {at}1'), (2, NULL, '-', {at}1'), (3, 'x', 'y', {at}1') AS t(n, s, u, at)")
+    b = spark.sql(f"SELECT * FROM VALUES (1, 'ab', 'c', {at}1'), (2, '-', NULL, {at}1'), (3, 'x', 'y', {at}2') AS t(n, s, u, at)")
+    assert table_difference(a, b) == 6 and table_difference(a, a) == 0
+    assert table_difference(a.unionByName(a), a) == 3
