@@ -46,18 +46,24 @@ def finalized_balances(transfers: DataFrame, blocks: DataFrame) -> DataFrame:
 def _running_totals(rows: DataFrame, account: list[str], names: list[str]) -> DataFrame:
     """Replace the columns ``names`` by their totals up to each row, per account in chain order.
 
-    A running sum is taken within pieces of the chain and added to the total of
-    the earlier pieces, so no task sees an account's whole history.
+    A running sum is taken within pieces of the chain, so no task sees an
+    account's whole history.  Each piece opens with a row of its own that holds the
+    total of the earlier pieces, so wide rows are sorted once and never joined.
+    Rows without an account or height are left out.
     """
+    rows = rows.dropna(subset=[*account, "_piece"])
     earlier = Window.partitionBy(*account).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
-    before = (rows.groupBy(*account, "_piece").agg(*[F.sum(n).alias(n) for n in names])
-              .select(*account, "_piece", *[F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(f"{n}_before")
-                                            for n in names]))
+    opening = (rows.groupBy(*account, "_piece").agg(*[F.sum(n).alias(n) for n in names])
+               .select(*account, "_piece", F.array(*[F.coalesce(F.sum(n).over(earlier), F.lit(0)).cast("decimal(38,0)")
+                                                     for n in names]).alias("_opening")))
     so_far = (Window.partitionBy(*account, "_piece")
-              .orderBy("block_number", "log_index", "tx_hash", F.desc("direction"))
+              .orderBy(F.col("_opening").isNull(), "block_number", "log_index", "tx_hash", F.desc("direction"))
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = rows.withColumns({n: F.sum(n).over(so_far) for n in names}).join(before, [*account, "_piece"])
-    return running.withColumns({n: (F.col(n) + F.col(f"{n}_before")).cast("decimal(38,0)") for n in names})
+    running = (rows.unionByName(opening, allowMissingColumns=True)
+               .withColumns({"_before": F.first("_opening").over(so_far)} | {n: F.sum(n).over(so_far) for n in names})
+               .filter(F.col("_opening").isNull()))
+    return (running.withColumns({n: (F.coalesce(n, F.lit(0)) + F.col("_before")[i]).cast("decimal(38,0)") for i, n in enumerate(names)})
+            .drop("_opening", "_before"))
 
 
 def account_statement(transfers: DataFrame, blocks: DataFrame, heights: int = STATEMENT_HEIGHTS) -> DataFrame:
@@ -65,34 +71,35 @@ def account_statement(transfers: DataFrame, blocks: DataFrame, heights: int = ST
 
     Each limb of the amounts is summed in a column of its own.  Any contract can
     emit an amount of any length, so tokens with amounts of more than
-    ``COLUMN_LIMBS`` limbs have a row for each limb instead.
+    ``COLUMN_LIMBS`` limbs have a row for each limb instead.  These few tokens are
+    broadcast: a shuffle by token would bring all rows of a busy one into one task.
     """
-    canon = transfers.filter("is_canonical").dropDuplicates(["tx_hash", "log_index"])
+    final = final_heights(blocks).withColumn("final", F.lit(True))
+    canon = transfers.filter("is_canonical").dropDuplicates(["tx_hash", "log_index"]).join(final, "block_number", "left")
     account, key = ["address", "token_address"], ["tx_hash", "log_index", "direction"]
     sign = F.when(F.col("direction") == "out", -1).otherwise(1)
-    rows = (_sides(canon, "tx_hash", "log_index", "block_number")
-            .withColumns({"_limbs": F.transform(decimal_limbs(F.col("value")), lambda x: (x * sign).cast("decimal(19,0)")),
+    rows = (_sides(canon, "tx_hash", "log_index", "block_number", F.coalesce("final", F.lit(False)).alias("final"))
+            .withColumns({"_limbs": F.transform(decimal_limbs(F.col("value")), lambda x: (x * sign).cast("decimal(18,0)")),
                           "_piece": F.floor(F.col("block_number") / heights)}))
     limbs = F.ceil(F.length("value") / SUM_LIMB_DIGITS).cast("int")
     wide = (transfers.filter("is_canonical").groupBy(F.lower("token_address").alias("token_address"))
             .agg(F.max(limbs).alias("_width")).filter(F.col("_width") > COLUMN_LIMBS))
+    wide = F.broadcast(wide)
 
     names = [f"_limb{i}" for i in range(COLUMN_LIMBS)]
     by_column = rows.join(wide, "token_address", "left_anti").withColumns(
-        {n: F.coalesce(F.get("_limbs", F.lit(i)), F.lit(0)).cast("decimal(19,0)") for i, n in enumerate(names)})
+        {n: F.coalesce(F.get("_limbs", F.lit(i)), F.lit(0)).cast("decimal(18,0)") for i, n in enumerate(names)})
     by_column = _running_totals(by_column, account, names).withColumn("_balance", F.array(*names))
 
-    padded = F.transform(F.sequence(F.lit(0), F.col("_width") - 1), lambda i: F.coalesce(F.get("_limbs", i), F.lit(0)).cast("decimal(19,0)"))
+    padded = F.transform(F.sequence(F.lit(0), F.col("_width") - 1), lambda i: F.coalesce(F.get("_limbs", i), F.lit(0)).cast("decimal(18,0)"))
     by_row = rows.join(wide, "token_address")
     spread = by_row.select(*account, *key, "block_number", "_piece", F.posexplode(padded).alias("_at", "_limb"))
     totals = (_running_totals(spread, [*account, "_at"], ["_limb"]).groupBy(*key)
               .agg(F.array_sort(F.collect_list(F.struct("_at", "_limb"))).alias("_totals")))
     by_row = by_row.join(totals, key).withColumn("_balance", F.col("_totals._limb"))
 
-    shown = [*account, "block_number", *key, "counterparty", "value", "_balance"]
+    shown = [*account, "block_number", *key, "counterparty", "value", "final", "_balance"]
     amount = F.when((F.col("direction") == "out") & (F.col("value") != "0"), F.concat(F.lit("-"), "value"))
     return (by_column.select(*shown).unionByName(by_row.select(*shown))
-            .join(final_heights(blocks).withColumn("final", F.lit(True)), "block_number", "left")
             .select("address", "token_address", "block_number", "tx_hash", "log_index", "direction", "counterparty",
-                    F.coalesce(amount, "value").alias("amount"), limb_sums_to_decimal(F.col("_balance")).alias("balance"),
-                    F.coalesce("final", F.lit(False)).alias("final")))
+                    F.coalesce(amount, "value").alias("amount"), limb_sums_to_decimal(F.col("_balance")).alias("balance"), "final"))

@@ -101,3 +101,10 @@ def test_statement_of_very_long_amounts(spark):
                    (addr("t"), addr("b"), 800): str(long - 5), (addr("t"), addr("a"), 800): str(5 - long),
                    (addr("t"), addr("a"), 1500): str(4 - long), (addr("t"), addr("b"), 1500): str(long - 4),
                    (addr("u"), addr("a"), 2200): "-3", (addr("u"), addr("b"), 2200): "3"}
+
+
+def test_statement_does_not_shuffle_a_busy_token_into_one_task(spark):
+    transfers = spark.createDataFrame([(hx("t"), 0, 1, addr("a"), addr("b"), "7", True, None, addr("t"))], TRANSFERS)
+    statement = accounts.account_statement(transfers, spark.createDataFrame([], BLOCKS))
+    plan = statement._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin [token_address" in plan and "SortMergeJoin [token_address" not in plan
