@@ -169,8 +169,9 @@ def ingest_range(store: ChainStore, feeds: Feeds, start: int, end: int | None,
     if ingest is not None:
         outcome.first, outcome.last, outcome.heights = first, last, ingest.select("number")
         outcome.blocks_ingested = ingest.count()
-        logs = block_logs(ingest, feeds.logs_between(first, last))
-        decoded = materialize(decode_erc20_transfers(logs), "ingest-decoded")
+        # Decoded logs are narrower than landed ones, so they are matched with their blocks after decoding.
+        logs = decode_erc20_transfers(feeds.logs_between(first, last))
+        decoded = materialize(block_logs(ingest, logs), "ingest-decoded")
         outcome.block_buckets = sorted(set(outcome.block_buckets) | set(store.buckets_between(first, last)))
         outcome.transfer_buckets = sorted(set(outcome.transfer_buckets) | set(store.buckets_between(first, last))
                                           | set(store.transfer_buckets(decoded)))

@@ -72,6 +72,11 @@ def with_bucket(df: DataFrame, height_col: str, bucket_size: int) -> DataFrame:
     return df.withColumn(BUCKET_COL, bucket_of(F.col(height_col), bucket_size))
 
 
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that joins with it cost nothing."""
+    return spark.range(1).filter(F.lit(False)).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+
+
 def one_of_each(rows: DataFrame, key: list[str]) -> DataFrame:
     """One row for each ``key``, with the rows of each bucket together.
 
@@ -136,7 +141,7 @@ class ChainStore:
             self.finish_interrupted_write()
         full = T.StructType(schema.fields + [T.StructField(BUCKET_COL, T.IntegerType())])
         if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], full)
+            return no_rows(self.spark, full)
         df = self.spark.read.schema(full).parquet(path).filter(F.col(height_col).isNotNull())
         if buckets is not None:
             df = df.filter(F.col(BUCKET_COL).isin(list(buckets)))
@@ -221,6 +226,8 @@ class ChainStore:
         bucket.  Stored hashes are lowercase (the store checks every row it
         writes), so equality on the raw column is exact.
         """
+        if not self._interrupted and not path_exists(self.spark, self.transfers_path):
+            return []
         keys = keys.select(F.lower("tx_hash").alias("tx_hash"), "log_index").distinct()
         txs = keys.select("tx_hash").distinct()
         some = txs.limit(PROBE_PUSHDOWN_KEYS + 1).collect()

@@ -180,3 +180,12 @@ def test_table_difference_sees_microseconds_nulls_and_moved_text(spark):
     b = spark.sql(f"SELECT * FROM VALUES (1, 'ab', 'c', {at}1'), (2, '-', NULL, {at}1'), (3, 'x', 'y', {at}2') AS t(n, s, u, at)")
     assert table_difference(a, b) == 6 and table_difference(a, a) == 0
     assert table_difference(a.unionByName(a), a) == 3
+
+
+def test_joins_with_a_store_without_tables_are_left_out(spark, tmp_root):
+    store = ChainStore(spark, f"{tmp_root}/no-tables-yet")
+    keys = spark.range(3).select(F.lit("0x" + "ab" * 32).alias("tx_hash"), F.col("id").cast("int").alias("log_index"))
+    joined = keys.join(store.transfers(), ["tx_hash", "log_index"], "full_outer")
+    assert "Join" not in joined._jdf.queryExecution().optimizedPlan().toString()
+    assert joined.count() == 3 and store.blocks().isEmpty() and store.transfer_buckets(keys) == []
+    assert store.blocks().dtypes == [(f.name, f.dataType.simpleString()) for f in BLOCKS] + [("height_bucket", "int")]
